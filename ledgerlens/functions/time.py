@@ -21,14 +21,8 @@ def parse_invoice_ts(text: Column | str, pattern: str = INVOICE_DATE_PATTERN) ->
     """
     text = F.col(text) if isinstance(text, str) else text
     parsed = F.to_timestamp_ntz(text, F.lit(pattern))
-    return (
-        F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(
-            parsed.isNull(),
-            F.raise_error(F.concat(F.lit("invoice date does not parse: "), text)),
-        )
-        .otherwise(parsed)
-    )
+    failure = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("invoice date does not parse: "), text)))
+    return F.coalesce(parsed, failure.cast("timestamp_ntz"))
 
 
 def ts_literal(value: str | dt.date | dt.datetime) -> Column:

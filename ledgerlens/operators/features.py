@@ -30,9 +30,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import exact_money, to_double_money, ts_literal, whole_days
+from ledgerlens.functions import exact_money, parse_invoice_ts, to_double_money, ts_literal, whole_days
+from ledgerlens.operators.cleaning import is_cancelled, is_guest, is_non_positive
 from ledgerlens.operators.periods import DEFAULT_CUTOFF, DEFAULT_RECENT_DAYS, window_start
 from ledgerlens.schema import FEATURE_COLUMNS
+from ledgerlens.session import materialize
 
 DEFAULT_MARGIN = 0.10
 DEFAULT_HORIZON_DAYS = 90
@@ -40,6 +42,22 @@ DEFAULT_HORIZON_DAYS = 90
 COMPACT_COLUMNS = ("customer_id", "invoice_no", "ts", "n_lines", "spend")
 
 
+def compact_raw_lines(raw: DataFrame) -> DataFrame:
+    """Raw invoice lines cleaned and collapsed like :func:`compact_lines`, parsing each date text once.
+
+    Lines are grouped on the date *text*, and the text is parsed after the
+    aggregate, so the parser runs once per invoice instead of once per line.
+    Every distinct text is still parsed, so text that does not parse still
+    fails the job.  Two spellings of one time give two rows, which is
+    harmless: everything downstream only adds the rows up.
+    """
+    usable = raw.where(~is_guest() & ~is_cancelled() & ~is_non_positive() & F.col("invoice_date").isNotNull())
+    grouped = usable.groupBy("customer_id", "invoice_no", "invoice_date").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum(exact_money()).alias("spend")
+    )
+    return grouped.select("customer_id", "invoice_no", parse_invoice_ts("invoice_date").alias("ts"), "n_lines", "spend")
+
+
 def compact_lines(clean: DataFrame) -> DataFrame:
     """Dated clean lines collapsed to (customer_id, invoice_no, ts) with ``n_lines`` and exact ``spend``.
 
@@ -59,6 +77,9 @@ def invoice_metrics(compact: DataFrame, cutoff: str, recent_start: Column) -> Da
         "customer_id",
         "invoice_no",
         "ts",
+        # Same column order as the compact aggregate, so both consumers of it
+        # plan the identical shuffle and Spark reuses it instead of rescanning.
+        "n_lines",
         "spend",
         (ts < ts_literal(cutoff)).alias("calib"),
         (ts >= ts_literal(cutoff)).alias("holdout"),
@@ -74,6 +95,7 @@ def invoice_metrics(compact: DataFrame, cutoff: str, recent_start: Column) -> Da
         F.sum(F.when(holdout, spend)).alias("holdout_spend"),
         F.max(F.when(calib, ts)).alias("last_calib_ts"),
         F.min(ts).alias("first_ts"),
+        F.sum("n_lines").alias("n_lines"),
     )
 
 
@@ -93,32 +115,42 @@ def customer_metrics(invoices: DataFrame) -> DataFrame:
         F.sum("holdout_spend").alias("holdout_spend"),
         F.max("last_calib_ts").alias("last_calib_ts"),
         F.min("first_ts").alias("first_ts"),
+        F.sum("n_lines").cast("long").alias("lines"),
     )
 
 
-def day_steps(events: DataFrame, weight: str | None = None) -> DataFrame:
+def day_steps(events: DataFrame, weight: str | None = None, total: str | None = None) -> DataFrame:
     """Per (customer_id, day) of dated events: first and last time, event count, and
     ``day_gap`` = whole days from the previous active day's last time to this
     day's first time (null on the customer's first day).
 
     Events on one day are less than 24 hours apart, so the ``day_gap`` values
-    are the only non-zero gaps between consecutive events.
+    are the only non-zero gaps between consecutive events.  ``weight`` names a
+    count column to add up instead of counting rows; ``total`` a column whose
+    daily sum is kept as ``day_total``.
     """
     n = F.sum(weight) if weight else F.count(F.lit(1))
+    extra = [F.sum(total).alias("day_total")] if total else []
     days = (
         events.groupBy("customer_id", F.to_date("ts").alias("day"))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), n.cast("long").alias("n"))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), n.cast("long").alias("n"), *extra)
     )
     by_day = Window.partitionBy("customer_id").orderBy("day")
     return days.withColumn("day_gap", whole_days(F.lag("last_ts").over(by_day), F.col("first_ts")))
 
 
 def line_gap_totals(compact: DataFrame) -> DataFrame:
-    """Per customer: ``gap_days`` (sum of whole-day gaps between consecutive lines) and ``n_lines``."""
+    """Per customer: ``gap_days`` (sum of whole-day gaps between consecutive lines),
+    ``n_lines``, ``active_days`` and ``dated_spend`` (exact spend of all dated lines)."""
     return (
-        day_steps(compact, weight="n_lines")
+        day_steps(compact, weight="n_lines", total="spend")
         .groupBy("customer_id")
-        .agg(F.sum("day_gap").alias("gap_days"), F.sum("n").alias("n_lines"))
+        .agg(
+            F.sum("day_gap").alias("gap_days"),
+            F.sum("n").alias("n_lines"),
+            F.count(F.lit(1)).alias("active_days"),
+            F.sum("day_total").alias("dated_spend"),
+        )
     )
 
 
@@ -145,8 +177,8 @@ def population_rates(customers: DataFrame) -> DataFrame:
 
 def heuristic_clv(aov: Column, rates: DataFrame, margin: float = DEFAULT_MARGIN) -> Column:
     """avg_order_value * purchase_frequency * (1 / churn_rate) * margin; null when churn is 0."""
-    freq = rates.select("purchase_frequency").scalar()
-    churn = rates.select("churn_rate").scalar()
+    r = rates.select(F.struct("purchase_frequency", "churn_rate")).scalar()
+    freq, churn = r.getField("purchase_frequency"), r.getField("churn_rate")
     return F.when(churn != 0, aov * freq * (F.lit(1.0) / churn) * F.lit(margin))
 
 
@@ -172,18 +204,34 @@ def customer_base(
     window, anchored on the latest sale; ``'calibration'`` reads only lines
     before the cutoff and anchors on the latest of those, so nothing at or
     after the cutoff can change a feature.
+
+    The result is materialized in the shared checkpoint folder: it is the
+    point where the line-level work ends, and both the features and the
+    population rates read it.
     """
     if history == "calibration":
         compact = compact.where(F.col("ts") < ts_literal(cutoff))
     elif history != "all":
         raise ValueError("history must be 'all' or 'calibration'")
-    snapshot = compact.agg(F.max(F.when(F.col("ts") < ts_literal(cutoff), F.col("ts")))).scalar()
-    latest = compact.agg(F.max("ts")).scalar()
+    anchors = time_anchor_values(compact, cutoff)
+    snapshot, latest = anchors.getField("snapshot_ts"), anchors.getField("max_ts")
     metrics = customer_metrics(invoice_metrics(compact, cutoff, window_start(latest, recent_days)))
     gaps = line_gap_totals(compact)
-    return metrics.join(gaps, "customer_id", "left").select(
+    base = metrics.join(gaps, "customer_id", "left").select(
         "*", snapshot.alias("snapshot_ts"), latest.alias("max_ts")
     )
+    return materialize(base)
+
+
+def time_anchor_values(compact: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Column:
+    """Scalar struct (snapshot_ts, max_ts): latest sale before the cutoff and latest sale."""
+    ts = F.col("ts")
+    return compact.agg(
+        F.struct(
+            F.max(F.when(ts < ts_literal(cutoff), ts)).alias("snapshot_ts"),
+            F.max(ts).alias("max_ts"),
+        )
+    ).scalar()
 
 
 def customer_features(

@@ -29,7 +29,7 @@ def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.compact_lines(clean_lines(spark, tables_dir))
+    return features.compact_raw_lines(raw_lines(spark, tables_dir))
 
 
 def feature_table(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF, **kwargs) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "ledgerlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -48,6 +48,20 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one expensive intermediate feeds several consumers (Spark
+    would otherwise recompute it for each, since column pruning makes the
+    copies differ).  The copy is reliable: losing an executor afterwards
+    does not send the job back to the raw input.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/ledgerlens/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/ledgerlens/{purpose}/{uuid.uuid4().hex}"
