@@ -156,7 +156,9 @@ def line_gap_totals(compact: DataFrame) -> DataFrame:
 
 def mean_gap(total: Column, count: Column) -> Column:
     """Mean of ``count - 1`` gaps summing to ``total``; null with fewer than two events."""
-    return F.when(count >= 2, total.cast("double") / (count - 1).cast("double"))
+    # A customer active on a single day has only the null first-day gap; its
+    # other gaps are all 0.
+    return F.when(count >= 2, F.coalesce(total, F.lit(0)).cast("double") / (count - 1).cast("double"))
 
 
 def population_rates(customers: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from ledgerlens.operators.features import DEFAULT_HORIZON_DAYS
 from ledgerlens.operators.periods import DEFAULT_CUTOFF, DEFAULT_RECENT_DAYS
 from ledgerlens.operators.ranking import preview, top_k
 from ledgerlens.schema import FEATURE_COLUMNS
-from ledgerlens.session import table_path
+from ledgerlens.session import run_dir, table_path
+from ledgerlens.sources.files import read_features, write_features
 from ledgerlens.sources.invoices import read_invoice_lines
 
 
@@ -220,3 +221,15 @@ def top_projected_customers(spark: SparkSession, tables_dir: str, k: int = 10) -
     feats = feature_table(spark, tables_dir, horizon_days=DEFAULT_HORIZON_DAYS).select("customer_id", "projected_clv")
     best = top_k(feats, [F.col("projected_clv").desc(), F.col("customer_id").asc()], k)
     return best.select("rank", "customer_id", "projected_clv")
+
+
+def export_customer_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the feature table from raw lines and write it as a CSV folder with a header.
+
+    Returns the table as read back from the written files, so the result is
+    exactly what a consumer of the export sees.  Without ``out_dir`` the
+    files go to a new folder under the session's shared folder.
+    """
+    out_dir = out_dir or run_dir(spark, "customer_features")
+    write_features(feature_table(spark, tables_dir), out_dir)
+    return read_features(spark, out_dir).select(*FEATURE_COLUMNS)
