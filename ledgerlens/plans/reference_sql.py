@@ -263,3 +263,226 @@ SELECT customer_id,
             THEN 'test' ELSE 'train' END AS split
 FROM valued
 """
+
+STANDARDIZE_FEATURES_SQL = f"""{_features()},
+split AS (
+    SELECT *, CASE WHEN ('0x' || substr(md5('42:' || customer_id::VARCHAR), 1, 8))::UBIGINT % 100 < 20
+                   THEN 'test' ELSE 'train' END AS split
+    FROM valued
+),
+stats AS (
+    SELECT {", ".join(f"avg({c}::DOUBLE) AS m_{c}, stddev_pop({c}::DOUBLE) AS s_{c}" for c in (
+        "recency_days", "frequency", "monetary", "avg_order_value", "customer_age_days",
+        "order_per_day", "recent_frequency", "recent_monetary"))}
+    FROM split WHERE split = 'train'
+)
+SELECT customer_id, split,
+       {", ".join(f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE ({c}::DOUBLE - m_{c}) / s_{c} END AS {c}" for c in (
+        "recency_days", "frequency", "monetary", "avg_order_value", "customer_age_days",
+        "order_per_day", "recent_frequency", "recent_monetary"))}
+FROM split, stats
+"""
+
+# -- prediction exports -------------------------------------------------------------
+
+TOP_PREDICTED_CUSTOMERS_SQL = """
+SELECT export_id, rank, customer_id, predicted_clv FROM (
+    SELECT export_id, customer_id, predicted_clv,
+           CAST(row_number() OVER (PARTITION BY export_id ORDER BY predicted_clv DESC, customer_id, row_no) AS INTEGER)
+               AS rank
+    FROM score_exports WHERE customer_id IS NOT NULL
+) WHERE rank <= 10
+"""
+
+FORMAT_PREDICTED_VALUE_SQL = """
+SELECT export_id, row_no, predicted_clv,
+       '£' || format('{:,.2f}', round(predicted_clv::DECIMAL(38,10), 2)) AS label
+FROM score_exports
+"""
+
+_RANGES = """
+ranges AS (
+    SELECT export_id,
+           CASE WHEN min(predicted_clv) = max(predicted_clv) THEN min(predicted_clv) - 0.5 ELSE min(predicted_clv) END AS lo,
+           CASE WHEN min(predicted_clv) = max(predicted_clv) THEN max(predicted_clv) + 0.5 ELSE max(predicted_clv) END AS hi
+    FROM score_exports GROUP BY export_id
+),
+widths AS (SELECT export_id, lo, (hi - lo) / 30.0 AS width FROM ranges)"""
+
+PREDICTED_VALUE_HISTOGRAM_SQL = f"""
+WITH {_RANGES},
+guess AS (
+    SELECT e.export_id, e.predicted_clv AS v, w.lo, w.width,
+           least(greatest(CAST(floor((e.predicted_clv - w.lo) / w.width) AS INTEGER) + 1, 1), 30) AS g
+    FROM score_exports e JOIN widths w USING (export_id)
+),
+placed AS (
+    SELECT export_id,
+           CASE WHEN v < lo + (g - 1)::DOUBLE * width THEN g - 1
+                WHEN g < 30 AND v >= lo + g::DOUBLE * width THEN g + 1
+                ELSE g END AS bin
+    FROM guess
+),
+counts AS (SELECT export_id, bin, count(*) AS n FROM placed GROUP BY export_id, bin),
+bins AS (SELECT w.export_id, w.lo, w.width, b.bin FROM widths w, range(1, 31) b(bin))
+SELECT b.export_id, CAST(b.bin AS INTEGER) AS bin,
+       b.lo + (b.bin - 1)::DOUBLE * b.width AS bin_lo,
+       b.lo + b.bin::DOUBLE * b.width AS bin_hi,
+       coalesce(c.n, 0)::BIGINT AS count
+FROM bins b LEFT JOIN counts c ON b.export_id = c.export_id AND b.bin = c.bin
+"""
+
+PREDICTED_VALUE_DENSITY_SQL = """
+WITH stats AS (
+    SELECT export_id, count(*) AS n, min(predicted_clv) AS lo, max(predicted_clv) AS hi,
+           stddev_samp(predicted_clv) AS sd
+    FROM score_exports GROUP BY export_id
+    HAVING count(*) >= 2 AND max(predicted_clv) > min(predicted_clv)
+),
+params AS (
+    SELECT *, sd * pow(n::DOUBLE, -0.2) AS h, (hi - lo) / 199.0 AS step FROM stats WHERE sd > 0
+),
+grid AS (SELECT p.*, g.point FROM params p, range(0, 200) g(point)),
+sums AS (
+    SELECT g.export_id, g.point,
+           sum(exp(-(((g.lo + g.point::DOUBLE * g.step) - e.predicted_clv) / g.h)
+                   * (((g.lo + g.point::DOUBLE * g.step) - e.predicted_clv) / g.h) / 2.0)) AS k
+    FROM grid g JOIN score_exports e USING (export_id)
+    GROUP BY g.export_id, g.point
+)
+SELECT s.export_id, CAST(s.point AS INTEGER) AS point, p.lo + s.point::DOUBLE * p.step AS x,
+       s.k / (p.n::DOUBLE * p.h * sqrt(2.0 * pi())) * (p.n::DOUBLE * (p.hi - p.lo) / 30.0) AS scaled
+FROM sums s JOIN params p USING (export_id)
+"""
+
+VALUE_VS_RECENCY_SQL = """
+SELECT export_id, row_no, customer_id, recency_days, predicted_clv, frequency, monetary FROM score_exports
+"""
+
+EXPORT_PREDICTION_SUMMARY_SQL = """
+SELECT export_id, max(model_name) AS model_name, count(*)::BIGINT AS rows,
+       count(DISTINCT customer_id)::BIGINT AS customers,
+       avg(predicted_clv) AS mean, stddev_samp(predicted_clv) AS std,
+       min(predicted_clv) AS min, max(predicted_clv) AS max,
+       avg(CASE WHEN predicted_clv < 0 THEN 1.0 ELSE 0.0 END) AS negative_share
+FROM score_exports GROUP BY export_id
+"""
+
+EXPORT_PREDICTIONS_CSV_SQL = """
+SELECT DISTINCT export_id, row_no, customer_id, recency_days, frequency, monetary, avg_order_value,
+       customer_age_days, order_per_day, recent_frequency, recent_monetary, predicted_clv
+FROM score_exports
+"""
+
+# -- profiles -------------------------------------------------------------------------
+
+NUMERIC_SUMMARY_INVOICE_LINES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count({c})::BIGINT AS count, avg({c}::DOUBLE) AS mean,
+       stddev_samp({c}::DOUBLE) AS std, min({c}::DOUBLE) AS min,
+       quantile_cont({c}::DOUBLE, 0.25) AS p25, quantile_cont({c}::DOUBLE, 0.5) AS p50,
+       quantile_cont({c}::DOUBLE, 0.75) AS p75, max({c}::DOUBLE) AS max
+FROM invoice_lines"""
+    for c in ("quantity", "unit_price", "customer_id")
+)
+
+_RAW_TYPES = (
+    ("invoice_no", "string"),
+    ("stock_code", "string"),
+    ("description", "string"),
+    ("quantity", "int"),
+    ("invoice_date", "string"),
+    ("unit_price", "double"),
+    ("customer_id", "bigint"),
+    ("country", "string"),
+    ("received_ts", "timestamp_ntz"),
+)
+
+COLUMN_PROFILE_INVOICE_LINES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{stage}' AS stage, '{c}' AS column_name, '{t}' AS data_type,
+       count({c})::BIGINT AS non_null, count(*)::BIGINT AS rows
+FROM invoice_lines {cond}"""
+    for stage, cond in (("raw", ""), ("with_customer", "WHERE customer_id IS NOT NULL"))
+    for c, t in _RAW_TYPES
+)
+
+_FEATURE_TYPES = (
+    ("customer_id", "bigint"),
+    ("recency_days", "bigint"),
+    ("frequency", "bigint"),
+    ("monetary", "double"),
+    ("avg_order_value", "double"),
+    ("heuristic_clv", "double"),
+    ("customer_age_days", "bigint"),
+    ("avg_days_between_orders", "double"),
+    ("recent_frequency", "bigint"),
+    ("recent_monetary", "double"),
+    ("order_per_day", "double"),
+    ("projected_clv", "double"),
+)
+
+COLUMN_PROFILE_CUSTOMER_FEATURES_SQL = f"""{_features()}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count({c})::BIGINT AS non_null, count(*)::BIGINT AS rows FROM valued"
+    for c, t in _FEATURE_TYPES
+)
+
+LINES_PER_COUNTRY_SQL = """
+SELECT country, count(*)::BIGINT AS lines FROM invoice_lines WHERE country IS NOT NULL
+GROUP BY country ORDER BY lines DESC, country
+"""
+
+LINES_PER_INVOICE_SQL = """
+SELECT invoice_no, count(*)::BIGINT AS lines FROM invoice_lines WHERE customer_id IS NOT NULL
+GROUP BY invoice_no ORDER BY lines DESC, invoice_no
+"""
+
+_CORR_COLUMNS = (
+    "recency_days", "frequency", "monetary", "avg_order_value", "customer_age_days",
+    "avg_days_between_orders", "heuristic_clv", "holdout_value",
+)
+
+FEATURE_CORRELATION_MATRIX_SQL = f"""{_features()},
+labelled AS (SELECT * FROM valued WHERE has_holdout),
+long AS (
+    {" UNION ALL ".join(f"SELECT customer_id, '{c}' AS col, {c}::DOUBLE AS v FROM labelled" for c in _CORR_COLUMNS)}
+),
+pairs AS (
+    SELECT a.col AS col_a, b.col AS col_b, a.v AS x, b.v AS y
+    FROM long a JOIN long b USING (customer_id)
+),
+stats AS (
+    SELECT col_a, col_b, regr_count(y, x) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy
+    FROM pairs GROUP BY col_a, col_b
+)
+SELECT col_a, col_b,
+       CASE WHEN n >= 2 AND sxx > 0 AND syy > 0
+            THEN CASE WHEN col_a = col_b THEN 1.0 ELSE sxy / sqrt(sxx * syy) END END AS corr
+FROM stats
+"""
+
+RESOLVE_WHAT_IF_ENTRIES_SQL = """
+WITH unique_entries AS (SELECT DISTINCT ON (entry_id) * FROM what_if_entries ORDER BY entry_id),
+filled AS (
+    SELECT entry_id,
+           coalesce(recency_days, 10) AS recency_days, coalesce(frequency, 10) AS frequency,
+           coalesce(monetary, 100.0) AS monetary, coalesce(avg_order_value, 100.0) AS avg_order_value,
+           coalesce(customer_age_days, 10) AS customer_age_days, coalesce(order_per_day, 100.0) AS order_per_day,
+           coalesce(recent_frequency, 10) AS recent_frequency, coalesce(recent_monetary, 100.0) AS recent_monetary
+    FROM unique_entries
+),
+judged AS (
+    SELECT *, (recency_days < 0 OR frequency < 0 OR monetary < 0 OR avg_order_value < 0 OR customer_age_days < 0
+               OR order_per_day < 0 OR recent_frequency < 0 OR recent_monetary < 0) AS negative
+    FROM filled
+)
+SELECT entry_id, CASE WHEN negative THEN 'rejected' ELSE 'accepted' END AS status,
+       CASE WHEN NOT negative THEN recency_days END::BIGINT AS recency_days,
+       CASE WHEN NOT negative THEN frequency END::BIGINT AS frequency,
+       CASE WHEN NOT negative THEN monetary END::DOUBLE AS monetary,
+       CASE WHEN NOT negative THEN avg_order_value END::DOUBLE AS avg_order_value,
+       CASE WHEN NOT negative THEN customer_age_days END::BIGINT AS customer_age_days,
+       CASE WHEN NOT negative THEN order_per_day END::DOUBLE AS order_per_day,
+       CASE WHEN NOT negative THEN recent_frequency END::BIGINT AS recent_frequency,
+       CASE WHEN NOT negative THEN recent_monetary END::DOUBLE AS recent_monetary
+FROM judged
+"""

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ledgerlens.plans import features as jobs
+from ledgerlens.plans import models, reports, scoring
 from ledgerlens.plans import reference_sql as sql
 
 from .compare import assert_same_rows, duckdb_result
@@ -45,6 +46,28 @@ PAIRS = [
     ("first_purchase", jobs.first_purchase, sql.FIRST_PURCHASE_SQL, False),
     ("holdout_value", jobs.holdout_value, sql.HOLDOUT_VALUE_SQL, False),
     ("mean_invoice_gap", jobs.mean_invoice_gap, sql.MEAN_INVOICE_GAP_SQL, False),
+    ("train_test_split_customers", models.train_test_split_customers, sql.TRAIN_TEST_SPLIT_CUSTOMERS_SQL, False),
+    ("impute_mean_gap", models.impute_mean_gap, sql.IMPUTE_MEAN_GAP_SQL, False),
+    ("standardize_features", models.standardize_features, sql.STANDARDIZE_FEATURES_SQL, False),
+    ("resolve_what_if_entries", scoring.resolve_what_if_entries, sql.RESOLVE_WHAT_IF_ENTRIES_SQL, False),
+    ("top_predicted_customers", reports.top_predicted_customers, sql.TOP_PREDICTED_CUSTOMERS_SQL, False),
+    ("format_predicted_value", reports.format_predicted_value, sql.FORMAT_PREDICTED_VALUE_SQL, False),
+    ("predicted_value_histogram", reports.predicted_value_histogram, sql.PREDICTED_VALUE_HISTOGRAM_SQL, False),
+    ("predicted_value_density", reports.predicted_value_density, sql.PREDICTED_VALUE_DENSITY_SQL, False),
+    ("value_vs_recency", reports.value_vs_recency, sql.VALUE_VS_RECENCY_SQL, False),
+    ("export_prediction_summary", reports.export_prediction_summary, sql.EXPORT_PREDICTION_SUMMARY_SQL, False),
+    ("export_predictions_csv", reports.export_predictions_csv, sql.EXPORT_PREDICTIONS_CSV_SQL, False),
+    ("numeric_summary_invoice_lines", reports.numeric_summary_invoice_lines, sql.NUMERIC_SUMMARY_INVOICE_LINES_SQL, False),
+    ("column_profile_invoice_lines", reports.column_profile_invoice_lines, sql.COLUMN_PROFILE_INVOICE_LINES_SQL, False),
+    (
+        "column_profile_customer_features",
+        reports.column_profile_customer_features,
+        sql.COLUMN_PROFILE_CUSTOMER_FEATURES_SQL,
+        False,
+    ),
+    ("lines_per_country", reports.lines_per_country, sql.LINES_PER_COUNTRY_SQL, True),
+    ("lines_per_invoice", reports.lines_per_invoice, sql.LINES_PER_INVOICE_SQL, True),
+    ("feature_correlation_matrix", reports.feature_correlation_matrix, sql.FEATURE_CORRELATION_MATRIX_SQL, False),
 ]
 
 
