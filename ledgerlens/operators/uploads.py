@@ -26,18 +26,26 @@ def max_header_width(uploads: DataFrame) -> int:
     return max(int(width or 1), 1)
 
 
-def _fields(line: Column, width: int) -> Column:
-    """A CSV line as an array of ``width`` text fields (missing fields null, extra fields dropped)."""
+def _fields(line: Column, width: int, fill: str | None = None) -> Column:
+    """A CSV line as an array of ``width`` text fields (extra fields dropped).
+
+    Missing and empty fields are null, or ``fill`` when given.  Header arrays
+    are filled with '' so that membership tests never meet a null, which
+    would make ``array_contains`` answer null instead of false.
+    """
     schema = ", ".join(f"f{i} string" for i in range(width))
     parsed = F.from_csv(line, schema, CSV_PARSE_OPTIONS)
-    return F.array(*[parsed.getField(f"f{i}") for i in range(width)])
+    fields = [parsed.getField(f"f{i}") for i in range(width)]
+    if fill is not None:
+        fields = [F.coalesce(f, F.lit(fill)) for f in fields]
+    return F.array(*fields)
 
 
 def _lines(uploads: DataFrame, width: int) -> DataFrame:
     lines = F.split(F.col("content"), "\r?\n")
     return uploads.select(
         "upload_id",
-        _fields(lines.getItem(0), width).alias("header"),
+        _fields(lines.getItem(0), width, fill="").alias("header"),
         F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda x: x != "").alias("data"),
     )
 
