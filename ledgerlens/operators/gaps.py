@@ -9,7 +9,7 @@ has to order a customer's full history (see ``features.day_steps``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.features import day_steps, mean_gap
@@ -26,28 +26,38 @@ def customer_timeline(clean: DataFrame) -> DataFrame:
     return dated.orderBy("customer_id", "ts")
 
 
-def purchase_gaps(clean: DataFrame) -> DataFrame:
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = 1024) -> DataFrame:
+    """Each row repeated ``count_col`` times (rows with a count below 1 disappear).
+
+    Two nested explodes of at most ``chunk`` and ``count / chunk`` elements
+    keep every generated array small, however large a count is.
+    """
+    n = F.col(count_col)
+    blocks = df.where(n > 0).withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))))
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_block") * chunk)
+    return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_block", "_copy")
+
+
+def purchase_gaps(compact: DataFrame) -> DataFrame:
     """(customer_id, ts, gap_days) for every dated clean line.
 
     gap_days is null on the customer's first line, the whole days since the
-    previous active day's last line on the first line of each later day, and 0
-    on every other line (lines sharing a time included).  Which of several
+    previous active day's last line on the first line of each later day, and
+    0 on every other line (lines sharing a time included).  Which of several
     tied lines carries the day's gap is arbitrary.
+
+    Only counts per (customer, time) are shuffled; the per-line rows are
+    generated afterwards from those counts, so no step orders or moves the
+    lines of a customer, a day or a minute together.
     """
-    dated = clean.where(F.col("ts").isNotNull()).select("customer_id", "ts")
-    steps = day_steps(dated).select("customer_id", "day", "first_ts", "day_gap")
-    # The one line that opens each active day gets that day's gap; lines at
-    # the same time are told apart by a row number within (customer, time),
-    # a group bounded by the lines one customer writes in one minute.
-    per_time = Window.partitionBy("customer_id", "ts").orderBy("ts")
-    numbered = dated.withColumn("day", F.to_date("ts")).withColumn("n", F.row_number().over(per_time))
-    joined = numbered.join(steps, ["customer_id", "day"], "inner")
-    opens_day = (F.col("ts") == F.col("first_ts")) & (F.col("n") == 1)
-    return joined.select(
-        "customer_id",
-        "ts",
-        F.when(opens_day, F.col("day_gap")).otherwise(F.lit(0)).cast("long").alias("gap_days"),
-    )
+    per_time = compact.groupBy("customer_id", "ts").agg(F.sum("n_lines").alias("n"))
+    steps = day_steps(per_time, weight="n").select("customer_id", "day", "first_ts", "day_gap")
+    marked = per_time.withColumn("day", F.to_date("ts")).join(steps, ["customer_id", "day"])
+    opens_day = F.col("ts") == F.col("first_ts")
+    zeros = marked.select("customer_id", "ts", (F.col("n") - F.when(opens_day, 1).otherwise(0)).alias("copies"))
+    firsts = marked.where(opens_day).select("customer_id", "ts", F.col("day_gap").cast("long").alias("gap_days"))
+    repeated = repeat_rows(zeros, "copies").select("customer_id", "ts", F.lit(0).cast("long").alias("gap_days"))
+    return firsts.unionByName(repeated)
 
 
 def distinct_invoices(clean: DataFrame) -> DataFrame:

@@ -161,8 +161,15 @@ def forest_estimator(
     min_leaf: int = 1,
     seed: int = 42,
     max_bins: int = 32,
+    histogram_mb: int = 512,
 ) -> RandomForestRegressor:
-    """Bootstrap random forest using every input at each split; ``max_depth=None`` means as deep as Spark allows."""
+    """Bootstrap random forest using every input at each split; ``max_depth=None`` means as deep as Spark allows.
+
+    ``histogram_mb`` bounds the split statistics gathered per pass: a larger
+    budget grows more nodes per pass over the data (fewer passes) without
+    changing the fitted trees.  Node ids are cached between levels, which
+    keeps deep trees from re-walking every tree for every row.
+    """
     return RandomForestRegressor(
         featuresCol=FEATURES_COL,
         labelCol=label,
@@ -175,6 +182,8 @@ def forest_estimator(
         bootstrap=True,
         maxBins=max_bins,
         seed=seed,
+        maxMemoryInMB=histogram_mb,
+        cacheNodeIds=True,
     )
 
 

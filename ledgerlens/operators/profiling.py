@@ -1,18 +1,19 @@
 """Table profiles: numeric summaries, column profiles, value counts and correlations.
 
 Each profile is one aggregate pass (or one grouped aggregate) whose small
-result is reshaped with ``stack``; no column is collected to the driver.
-Exact quartiles are computed over (value, count) pairs, so the quantile
-buffer holds one entry per distinct value, not per row; the approximate
-variant bounds memory by the sketch size for columns with unbounded
-distinct values.
+result is reshaped into rows; no column is collected to the driver.  Exact
+quartiles use a distributed selection whose tasks each hold a bounded
+number of distinct values; the approximate variant is a single sketch pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -30,30 +31,84 @@ def _moments(df: DataFrame, c: str) -> DataFrame:
     )
 
 
-def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], bucket_values: int = 1_000_000) -> list:
+    """Exact quantiles of a column, interpolating linearly at position p * (count - 1).
+
+    Distributed selection, with no task ever holding more than about
+    ``bucket_values`` distinct values:
+
+    1. the column is reduced to (distinct value, count) pairs;
+    2. approximate quantile edges over the distinct values cut them into
+       order-preserving buckets of about ``bucket_values`` values each;
+    3. a running count inside each bucket plus the bucket's offset (from the
+       per-bucket totals, one row per bucket) gives every distinct value its
+       range of ranks;
+    4. only the values covering the wanted ranks come back to the driver.
+    """
+    v = F.col(col).cast("double")
+    counts = df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    stats = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
+    total, distinct = stats["total"], stats["distinct"]
+    if not total:
+        return [None for _ in probs]
+    buckets = max(1, math.ceil(distinct / bucket_values))
+    if buckets > 1:
+        fractions = [i / buckets for i in range(1, buckets)]
+        edges = counts.agg(F.percentile_approx("v", fractions, max(10000, 20 * buckets))).first()[0]
+        splits = [-math.inf, *sorted(set(edges)), math.inf]
+        counts = Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(counts)
+    else:
+        counts = counts.withColumn("bucket", F.lit(0.0))
+    within = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("upto", F.sum("n").over(within))
+    totals = sorted((r["bucket"], r["bn"]) for r in counts.groupBy("bucket").agg(F.sum("n").alias("bn")).collect())
+    offsets, running = [], 0
+    for b, bn in totals:
+        offsets.append((float(b), int(running)))
+        running += bn
+    offset_df = df.sparkSession.createDataFrame(offsets, "bucket double, offset long")
+    # One row per bucket: bounded by distinct / bucket_values.
+    placed = ranked.join(F.broadcast(offset_df), "bucket").select(
+        "v", (F.col("offset") + F.col("upto") - F.col("n")).alias("first_rank"), (F.col("offset") + F.col("upto")).alias("end_rank")
+    )
+    wanted = set()
+    for p in probs:
+        pos = p * (total - 1)
+        wanted.update({math.floor(pos), min(math.floor(pos) + 1, total - 1)})
+    hit = F.lit(False)
+    for r in wanted:
+        hit = hit | ((F.col("first_rank") <= r) & (F.lit(r) < F.col("end_rank")))
+    found = [(row["first_rank"], row["end_rank"], row["v"]) for row in placed.where(hit).collect()]
+
+    def at(rank: int) -> float:
+        return next(val for lo, hi, val in found if lo <= rank < hi)
+
+    out = []
+    for p in probs:
+        pos = p * (total - 1)
+        k = math.floor(pos)
+        lo_v, hi_v = at(k), at(min(k + 1, total - 1))
+        out.append(lo_v + (hi_v - lo_v) * (pos - k))
+    return out
+
+
+def numeric_summary(df: DataFrame, cols: Sequence[str], bucket_values: int = 1_000_000) -> DataFrame:
     """count, mean, sample deviation, min, exact interpolated quartiles and max per column.
 
-    Quartiles interpolate linearly between order statistics at position
-    q * (count - 1).  Each column is first reduced to its distinct values
-    with their counts (a distributed grouped aggregate), and the weighted
-    ``percentile`` runs over those.
+    Moments come from one aggregate pass; quartiles from
+    :func:`exact_quantiles`, which never gathers a column in one place.
     """
     parts = []
     for c in cols:
-        v = F.col(c).cast("double")
-        moments = _moments(df, c)
-        counts = df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        q = counts.agg(F.percentile(F.col("v"), list(QUARTILES), F.col("n"))).scalar()
+        q = exact_quantiles(df, c, QUARTILES, bucket_values)
         parts.append(
-            moments.select(
+            _moments(df, c).select(
                 F.lit(c).alias("column_name"),
                 F.col("count").cast("long").alias("count"),
                 "mean",
                 "std",
                 "min",
-                q.getItem(0).alias("p25"),
-                q.getItem(1).alias("p50"),
-                q.getItem(2).alias("p75"),
+                *[F.lit(x).cast("double").alias(name) for x, name in zip(q, ("p25", "p50", "p75"))],
                 "max",
             )
         )

@@ -89,7 +89,7 @@ def customer_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole days since the customer's previous clean line, per line."""
-    return gaps.purchase_gaps(clean_lines(spark, tables_dir))
+    return gaps.purchase_gaps(compact(spark, tables_dir))
 
 
 def invoice_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(app_name: str = "ledgerlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "ledgerlens", cores: str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A local session with the settings the library assumes.
 
     Zone-less timestamps are compared as wall-clock values, so the session
@@ -20,6 +22,7 @@ def local_session(app_name: str = "ledgerlens", cores: str = "*", shuffle_partit
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

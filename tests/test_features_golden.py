@@ -99,7 +99,7 @@ def test_time_anchors(spark):
 
 def test_purchase_gaps_multiset(spark):
     clean = cleaning.clean_transactions(ledger_df(spark))
-    got = [(r.customer_id, str(r.ts), r.gap_days) for r in gaps.purchase_gaps(clean).collect()]
+    got = [(r.customer_id, str(r.ts), r.gap_days) for r in gaps.purchase_gaps(features.compact_lines(clean)).collect()]
     assert len(got) == 10
     # customer 1: null, 0 (same invoice), 49, 91 (to 6/1 00:00), 161; customer 3: null, 4, 292
     g1 = sorted(g for c, _, g in got if c == 1 and g is not None)
@@ -122,6 +122,12 @@ def test_calibration_only_ignores_later_lines(spark):
     assert row.customer_age_days == 139
 
 
+def test_repeat_rows_counts(spark):
+    df = spark.createDataFrame([(1, 0), (2, 1), (3, 5), (4, 2500)], "k int, c long")
+    got = {r.k: r["count"] for r in gaps.repeat_rows(df, "c", chunk=1000).groupBy("k").count().collect()}
+    assert got == {2: 1, 3: 5, 4: 2500}
+
+
 def test_partitioning_does_not_change_features(spark):
     clean = cleaning.clean_transactions(ledger_df(spark))
     a = features.customer_features(features.compact_lines(clean))
