@@ -199,6 +199,7 @@ def customer_base(
     cutoff: str = DEFAULT_CUTOFF,
     recent_days: int = DEFAULT_RECENT_DAYS,
     history: str = "all",
+    materialized: bool = True,
 ) -> DataFrame:
     """Every customer with any dated clean line: raw period metrics, gap totals and the two anchors.
 
@@ -209,7 +210,7 @@ def customer_base(
 
     The result is materialized in the shared checkpoint folder: it is the
     point where the line-level work ends, and both the features and the
-    population rates read it.
+    population rates read it.  ``materialized=False`` returns the lazy plan.
     """
     if history == "calibration":
         compact = compact.where(F.col("ts") < ts_literal(cutoff))
@@ -222,7 +223,7 @@ def customer_base(
     base = metrics.join(gaps, "customer_id", "left").select(
         "*", snapshot.alias("snapshot_ts"), latest.alias("max_ts")
     )
-    return materialize(base)
+    return materialize(base) if materialized else base
 
 
 def time_anchor_values(compact: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Column:
