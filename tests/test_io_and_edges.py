@@ -102,7 +102,7 @@ def test_tie_at_rank_ten_goes_to_lower_id(spark):
 
 def test_one_row_histogram_and_no_density(spark):
     df = spark.createDataFrame([(1, 5.0)], "export_id long, predicted_clv double")
-    hist = reports.equal_width_histogram(df, "predicted_clv", ["export_id"]).collect()
+    hist = sorted(reports.equal_width_histogram(df, "predicted_clv", ["export_id"]).collect(), key=lambda r: r.bin)
     assert len(hist) == 30 and sum(r["count"] for r in hist) == 1
     assert hist[0].bin_lo == 4.5 and max(r.bin_hi for r in hist) == pytest.approx(5.5)
     assert reports.density_curve(df, "predicted_clv", ["export_id"]).count() == 0
