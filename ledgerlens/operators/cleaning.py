@@ -45,6 +45,11 @@ def keep_positive_lines(tx: DataFrame) -> DataFrame:
     return tx.where(~is_non_positive())
 
 
+def add_line_total(tx: DataFrame) -> DataFrame:
+    """Add ``line_total = quantity * unit_price``."""
+    return tx.withColumn("line_total", line_total())
+
+
 def with_sale_time(tx: DataFrame, source: str = "invoice_date", target: str = "ts") -> DataFrame:
     """Add the parsed sale time; the job fails on text that does not parse."""
     return tx.withColumn(target, parse_invoice_ts(source))

@@ -275,6 +275,35 @@ def customer_features(
     return out.select(*FEATURE_COLUMNS, *extra)
 
 
+def fill_inactive(feat: DataFrame) -> DataFrame:
+    """Recent invoices and spend of 0 for customers with nothing in the window; gaps stay null."""
+    return feat.fillna({"recent_frequency": 0, "recent_monetary": 0.0})
+
+
+def enrich_customers(feat: DataFrame, *metrics: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Left-join per-customer metric tables (one row per customer each) onto a customer table."""
+    for m in metrics:
+        feat = feat.join(m, key, "left")
+    return feat
+
+
+def attach_holdout_label(feat: DataFrame, labels: DataFrame, how: str = "inner", key: str = "customer_id") -> DataFrame:
+    """Join observed later spend onto features: 'inner' keeps customers with a label,
+    'left' keeps all and labels the others 0."""
+    joined = feat.join(labels, key, how)
+    return joined.fillna({"holdout_value": 0.0}) if how == "left" else joined
+
+
+def with_globals(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Every column of a one-row table attached to each row of ``df``.
+
+    The row is read as a scalar subquery, computed once and inlined as a
+    value, so no join multiplies rows.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("g")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in one_row.columns])
+
+
 def holdout_training_set(
     compact: DataFrame, cutoff: str = DEFAULT_CUTOFF, how: str = "inner", **feature_args
 ) -> DataFrame:

@@ -220,9 +220,8 @@ def predict(model: PipelineModel, df: DataFrame, out_col: str = PREDICTION_COL)
     complete = F.lit(True)
     for c in inputs:
         complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    pred = F.when(complete, F.col(PREDICTION_COL))
-    out = scored.withColumn(out_col, pred) if out_col != PREDICTION_COL else scored.withColumn(PREDICTION_COL, pred)
-    return out.drop(FEATURES_COL)
+    scored = scored.withColumn(PREDICTION_COL, F.when(complete, F.col(PREDICTION_COL))).drop(FEATURES_COL)
+    return scored if out_col == PREDICTION_COL else scored.withColumnRenamed(PREDICTION_COL, out_col)
 
 
 def regression_metrics(scored: DataFrame, label: str, prediction: str = PREDICTION_COL) -> DataFrame:

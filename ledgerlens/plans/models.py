@@ -131,6 +131,31 @@ def compare_models(
     return models, table
 
 
+def train_value_model(
+    feat: DataFrame, preset: str = "projection", keep: str = "linear", trees: int = 100
+) -> tuple[PipelineModel, DataFrame]:
+    """Split a feature table, compare linear, ridge and forest, and return the kept model with the metrics.
+
+    ``keep='linear'`` keeps least squares whatever the metrics say;
+    ``'best'`` keeps the model with the highest test R^2.  Presets that
+    include the mean gap impute it with the training mean first.
+    """
+    inputs, label = M.PRESETS[preset]
+    train, test = M.train_test_split(feat.where(F.col(label).isNotNull()))
+    if "avg_days_between_orders" in inputs:
+        test = M.impute_mean(test, ["avg_days_between_orders"], fit_on=train)
+        train = M.impute_mean(train, ["avg_days_between_orders"])
+    models, metrics = compare_models(train, test, inputs, label, trees)
+    if keep == "linear":
+        return models["linear"], metrics
+    if keep != "best":
+        raise ValueError("keep must be 'linear' or 'best'")
+    rows = {r["model"]: r["r2"] for r in metrics.collect()}
+    order = ["linear", "ridge", "forest"]
+    best = max(order, key=lambda n: (rows[n] if rows[n] is not None else float("-inf"), -order.index(n)))
+    return models[best], metrics
+
+
 def train_clv_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the three models of projected value, report test metrics and save the linear model.
 

@@ -119,3 +119,28 @@ def test_histogram_edges(spark):
 def test_schema_is_declared(spark, sf01):
     raw = jobs.raw_lines(spark, sf01)
     assert [f.name for f in raw.schema.fields] == [f.name for f in INVOICE_LINES_SCHEMA.fields]
+
+
+def test_composable_operators(spark):
+    from ledgerlens.operators.features import attach_holdout_label, enrich_customers, fill_inactive, with_globals
+
+    feat = spark.createDataFrame([(1, None, None), (2, 3, 4.0)], "customer_id long, recent_frequency long, recent_monetary double")
+    filled = {r.customer_id: (r.recent_frequency, r.recent_monetary) for r in fill_inactive(feat).collect()}
+    assert filled == {1: (0, 0.0), 2: (3, 4.0)}
+    labels = spark.createDataFrame([(2, 9.0)], "customer_id long, holdout_value double")
+    assert attach_holdout_label(feat, labels).count() == 1
+    assert {r.customer_id: r.holdout_value for r in attach_holdout_label(feat, labels, "left").collect()} == {1: 0.0, 2: 9.0}
+    extra = spark.createDataFrame([(1, "a")], "customer_id long, tag string")
+    assert enrich_customers(feat, extra).where("tag is null").count() == 1
+    one = spark.createDataFrame([(7.5, 3)], "g double, h int")
+    rows = with_globals(feat, one).collect()
+    assert all(r.g == 7.5 and r.h == 3 for r in rows) and len(rows) == 2
+
+
+def test_train_value_model_keeps_requested(spark, sf01):
+    from ledgerlens.plans.models import train_value_model
+
+    feats = jobs.feature_table(spark, sf01)
+    model, metrics = train_value_model(feats, keep="best", trees=10)
+    assert {r.model for r in metrics.collect()} == {"linear", "ridge", "forest"}
+    assert model.stages[-1] is not None
