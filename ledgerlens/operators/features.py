@@ -223,7 +223,7 @@ def customer_base(
     base = metrics.join(gaps, "customer_id", "left").select(
         "*", snapshot.alias("snapshot_ts"), latest.alias("max_ts")
     )
-    return materialize(base) if materialized else base
+    return materialize(base, "customer_base") if materialized else base
 
 
 def time_anchor_values(compact: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Column:

@@ -51,18 +51,18 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
+    """Write ``df`` as a parquet table in the shared folder and continue from the written copy.
 
     Used where one expensive intermediate feeds several consumers (Spark
     would otherwise recompute it for each, since column pruning makes the
-    copies differ).  The copy is reliable: losing an executor afterwards
-    does not send the job back to the raw input.
+    copies differ).  The copy cuts the lineage: losing an executor
+    afterwards does not send the job back to the raw input, and readers of
+    the copy get column pruning and file statistics.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/ledgerlens/checkpoints")
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
