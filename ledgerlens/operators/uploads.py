@@ -90,9 +90,21 @@ def parse_uploads(
     """
     width = width or max_header_width(uploads)
     parsed = _lines(uploads, width).where(F.size(missing_inputs(F.col("header"), inputs)) == 0)
-    rows = parsed.select("upload_id", "header", F.posexplode("data").alias("pos", "line"))
-    fields = _fields(F.col("line"), width)
-    rows = rows.select("upload_id", "header", "line", (F.col("pos") + 1).cast("int").alias("row_no"), fields.alias("fields"))
+    schema = ", ".join(f"f{i} string" for i in range(width))
+    # Lines are parsed inside the array, before the explode: the generator
+    # then emits parsed rows, so later column lookups cannot re-run the parser.
+    items = F.transform(
+        "data", lambda x: F.struct(x.alias("line"), F.from_csv(x, schema, CSV_PARSE_OPTIONS).alias("cells"))
+    )
+    rows = parsed.select("upload_id", "header", F.posexplode(items).alias("pos", "item"))
+    fields = F.array(*[F.col("item.cells").getField(f"f{i}") for i in range(width)])
+    rows = rows.select(
+        "upload_id",
+        "header",
+        F.col("item.line").alias("line"),
+        (F.col("pos") + 1).cast("int").alias("row_no"),
+        fields.alias("fields"),
+    )
     ident = F.coalesce(*[_field(F.col("fields"), F.col("header"), c) for c in UPLOAD_ID_COLUMNS])
     typed = [
         (_whole_number(_field(F.col("fields"), F.col("header"), c)) if c in INTEGER_INPUTS
