@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.features import day_steps, mean_gap
+from ledgerlens.session import materialize
 
 
 def customer_timeline(clean: DataFrame) -> DataFrame:
@@ -48,9 +49,10 @@ def purchase_gaps(compact: DataFrame) -> DataFrame:
 
     Only counts per (customer, time) are shuffled; the per-line rows are
     generated afterwards from those counts, so no step orders or moves the
-    lines of a customer, a day or a minute together.
+    lines of a customer, a day or a minute together.  The counts are written
+    once to the shared folder because both sides of the day join read them.
     """
-    per_time = compact.groupBy("customer_id", "ts").agg(F.sum("n_lines").alias("n"))
+    per_time = materialize(compact.groupBy("customer_id", "ts").agg(F.sum("n_lines").alias("n")), "line_times")
     steps = day_steps(per_time, weight="n").select("customer_id", "day", "first_ts", "day_gap")
     marked = per_time.withColumn("day", F.to_date("ts")).join(steps, ["customer_id", "day"])
     opens_day = F.col("ts") == F.col("first_ts")
@@ -73,9 +75,10 @@ def invoice_gaps(clean: DataFrame) -> DataFrame:
     """(customer_id, invoice_no, ts, gap_days) per distinct invoice.
 
     Invoices are ordered by time, then invoice number; gap_days is null for
-    the customer's first invoice.
+    the customer's first invoice.  The distinct invoices are written once to
+    the shared folder, since three steps read them.
     """
-    invoices = distinct_invoices(clean)
+    invoices = materialize(distinct_invoices(clean), "distinct_invoices")
     firsts = invoices.groupBy("customer_id", F.to_date("ts").alias("day")).agg(
         F.min(F.struct("ts", "invoice_no")).alias("first_invoice")
     )

@@ -94,13 +94,12 @@ def purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invoice_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole days since the customer's previous invoice, per invoice."""
-    return gaps.invoice_gaps(clean_lines(spark, tables_dir))
+    return gaps.invoice_gaps(compact(spark, tables_dir))
 
 
 def mean_invoice_gap(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Mean whole-day gap between consecutive invoices, per calibration customer."""
-    clean = clean_lines(spark, tables_dir)
-    means = gaps.mean_invoice_gap(clean)
+    means = gaps.mean_invoice_gap(compact(spark, tables_dir))
     customers = feature_table(spark, tables_dir, cutoff).select("customer_id")
     return customers.join(means, "customer_id", "left").select("customer_id", "avg_days_between_invoices")
 
