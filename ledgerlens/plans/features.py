@@ -46,9 +46,18 @@ def clean_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_lines(spark, tables_dir)
 
 
-def quarantine_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw line cleaning drops, with the first rule it fails."""
-    return cleaning.quarantined_lines(raw_lines(spark, tables_dir))
+def quarantine_invoice_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every raw line cleaning drops, with the first rule it fails, written to its own table.
+
+    The audit table is parquet, partitioned by the failed rule; the result
+    is the table as read back.
+    """
+    out_dir = out_dir or run_dir(spark, "quarantined_lines")
+    cleaning.quarantined_lines(raw_lines(spark, tables_dir)).write.mode("overwrite").partitionBy("reason").parquet(out_dir)
+    back = spark.read.parquet(out_dir)
+    return back.select(
+        "invoice_no", "stock_code", "quantity", "invoice_date", "unit_price", "customer_id", "received_ts", "reason"
+    )
 
 
 def parse_invoice_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,20 @@ PREDICTIONS_SCHEMA = T.StructType(
 )
 
 
+# Lines are already CSV text: write them as they are.  The single column is
+# written with a separator and a quote character that CSV text does not use
+# (control characters 1 and 2), so no line is ever quoted, escaped or trimmed.
+LINE_WRITE_OPTIONS = {
+    "header": "false",
+    "sep": "\u0001",
+    "quote": "\u0002",
+    "escapeQuotes": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+}
+
+
 def publish_deployed_model(spark: SparkSession, tables_dir: str, model_dir: str) -> PipelineModel:
     """Fit the deployed model, save it under ``model_dir`` and return the copy loaded back."""
     model, _, _ = deployed_model(spark, tables_dir)
@@ -89,7 +103,8 @@ def score_uploads(model: PipelineModel, files: DataFrame, out_dir: str | None =
             .select("upload_id", "value")
             .write.mode("overwrite")
             .partitionBy("upload_id")
-            .text(f"{out_dir}/predictions")
+            .options(**LINE_WRITE_OPTIONS)
+            .csv(f"{out_dir}/predictions")
         )
         rejected = uploads.validate_uploads(files, width=width).where(~F.col("accepted"))
         rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")

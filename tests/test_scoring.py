@@ -75,3 +75,24 @@ def test_score_customer_features_writes_file(spark, sf01, scratch):
     assert len(rows) == feature_table(spark, sf01).count()
     back = spark.read.option("header", True).csv(os.path.join(out, "predictions"))
     assert back.columns[-1] == "predicted_clv" and back.count() == len(rows)
+
+
+def test_upload_prediction_files_keep_the_uploaded_text(spark, sf01, scratch):
+    import glob
+
+    out = os.path.join(scratch, "uploads")
+    rows = score_jobs.score_feature_uploads(spark, sf01, out).collect()
+    files = glob.glob(os.path.join(out, "predictions", "upload_id=*", "*.csv"))
+    src = {r.upload_id: r.content for r in spark.read.parquet(os.path.join(sf01, "feature_uploads.parquet")).collect()}
+    assert files and len(rows) > 0
+    for path in files:
+        uid = int(path.split("upload_id=")[1].split(os.sep)[0])
+        with open(path, encoding="utf-8") as f:
+            written = f.read().splitlines()
+        original = [ln for ln in src[uid].replace("\r\n", "\n").split("\n") if ln != ""]
+        assert len(written) == len(original)
+        assert written[0] == original[0] + ",predicted_clv"
+        assert all(w.startswith(o + ",") for w, o in zip(written[1:], original[1:]))
+    rejected = spark.read.parquet(os.path.join(out, "rejected")).collect()
+    assert all(len(r.missing) > 0 for r in rejected)
+    assert len(files) + len(rejected) == len(src)
