@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import exact_money, to_double_money, ts_literal
+from ledgerlens.functions import to_double_money, ts_literal
 
 DEFAULT_CUTOFF = "2011-06-01"
 DEFAULT_RECENT_DAYS = 30
@@ -73,20 +73,23 @@ def trailing_window(clean: DataFrame, days: int = DEFAULT_RECENT_DAYS) -> DataFr
     return clean.where(F.col("ts") >= start).select("invoice_no", "customer_id", "ts", "line_total")
 
 
-def period_summary(clean: DataFrame, cutoff: str = DEFAULT_CUTOFF, days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
+def period_summary(compact: DataFrame, cutoff: str = DEFAULT_CUTOFF, days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
     """Lines, invoices, customers and spend of calibration, holdout and the trailing window.
 
-    One pass: each dated line is tagged with the periods it belongs to
-    (holdout and recent overlap), then a single grouped aggregate counts
-    them.  An empty period still gets a row with zeros.
+    Reads compacted (customer, invoice, time) rows with their line counts and
+    exact spends.  Each row is tagged with the periods it belongs to (holdout
+    and recent overlap) and one grouped aggregate counts them; the distinct
+    counts are planned by Spark as a distributed distinct aggregation.  An
+    empty period still gets a row with zeros.
     """
     ts = F.col("ts")
     c = ts_literal(cutoff)
-    start = window_start(max_ts_value(clean), days)
-    tagged = clean.where(ts.isNotNull()).select(
+    start = window_start(max_ts_value(compact), days)
+    tagged = compact.where(ts.isNotNull()).select(
         "invoice_no",
         "customer_id",
-        exact_money().alias("spend"),
+        "n_lines",
+        "spend",
         F.explode(
             F.array_compact(
                 F.array(
@@ -98,12 +101,13 @@ def period_summary(clean: DataFrame, cutoff: str = DEFAULT_CUTOFF, days: int = D
         ).alias("period"),
     )
     counted = tagged.groupBy("period").agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("n_lines").alias("lines"),
         F.count_distinct("invoice_no").alias("invoices"),
         F.count_distinct("customer_id").alias("customers"),
         F.sum("spend").alias("spend"),
     )
-    periods = clean.sparkSession.createDataFrame([("calibration",), ("holdout",), ("recent",)], "period string")
+    periods = compact.sparkSession.createDataFrame([("calibration",), ("holdout",), ("recent",)], "period string")
+    # At most three rows on each side.
     return periods.join(F.broadcast(counted), "period", "left").select(
         "period",
         F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),

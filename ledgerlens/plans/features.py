@@ -80,12 +80,12 @@ def trailing_window_lines(spark: SparkSession, tables_dir: str, days: int = DEFA
 
 def time_anchors(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Latest calibration sale time and latest clean sale time."""
-    return periods.time_anchors(clean_lines(spark, tables_dir), cutoff)
+    return periods.time_anchors(compact(spark, tables_dir), cutoff)
 
 
 def period_summary(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Lines, invoices, customers and spend per period."""
-    return periods.period_summary(clean_lines(spark, tables_dir), cutoff)
+    return periods.period_summary(compact(spark, tables_dir), cutoff)
 
 
 # -- sequences --------------------------------------------------------------
