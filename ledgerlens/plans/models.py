@@ -165,7 +165,7 @@ def train_clv_model(spark: SparkSession, tables_dir: str, model_dir: str | None
     train, test = split_features(spark, tables_dir)
     models, metrics = compare_models(train, test)
     save_model(models["linear"], f"{model_dir}/model")
-    metrics.write.mode("overwrite").parquet(f"{model_dir}/metrics")
+    metrics.write.parquet(f"{model_dir}/metrics")
     return spark.read.parquet(f"{model_dir}/metrics").select("model", "n_train", "n_test", "r2", "mse")
 
 

@@ -101,13 +101,12 @@ def score_uploads(model: PipelineModel, files: DataFrame, out_dir: str | None =
             .repartition("upload_id")
             .sortWithinPartitions("upload_id", "line_no")
             .select("upload_id", "value")
-            .write.mode("overwrite")
-            .partitionBy("upload_id")
+            .write.partitionBy("upload_id")
             .options(**LINE_WRITE_OPTIONS)
             .csv(f"{out_dir}/predictions")
         )
         rejected = uploads.validate_uploads(files, width=width).where(~F.col("accepted"))
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+        rejected.write.parquet(f"{out_dir}/rejected")
     return scored.select("upload_id", "row_no", "customer_id", "predicted_clv")
 
 

@@ -27,8 +27,11 @@ def _plain_columns(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as a UTF-8 CSV folder with a header row and no index column."""
-    writer = _plain_columns(df).write.mode("overwrite").options(**CSV_OPTIONS)
+    """Write ``df`` as a UTF-8 CSV folder with a header row and no index column.
+
+    The folder must not exist yet: nothing already there is replaced.
+    """
+    writer = _plain_columns(df).write.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -13,8 +13,8 @@ from ledgerlens.operators.modeling import model_inputs
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Persist the fitted pipeline (and with it its ordered inputs)."""
-    model.write().overwrite().save(path)
+    """Persist the fitted pipeline (and with it its ordered inputs) to a new folder."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> tuple[PipelineModel, list[str]]:

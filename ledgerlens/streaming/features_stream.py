@@ -7,11 +7,12 @@ same functions the batch job uses, merged into the previous version by
 ``customer_id`` and published as a new version.
 
 Exactly once: Spark's checkpoint records which files make up each batch; a
-batch replayed after a failure rewrites the same batch folder, so no line is
-counted twice or lost.  Late lines (sold long before they arrive) are just
-more rows: nothing is dropped by event time, and the features that depend
-on the global anchors (snapshot, latest sale) are recomputed on every
-refresh.  The state is one row per (customer, invoice, time), not per line.
+batch replayed after a failure writes a second attempt of the same batch,
+and readers keep one attempt per batch, so no line is counted twice or
+lost.  Late lines (sold long before they arrive) are just more rows:
+nothing is dropped by event time, and the features that depend on the
+global anchors (snapshot, latest sale) are recomputed on every refresh.
+The state is one row per (customer, invoice, time), not per line.
 """
 
 from __future__ import annotations
@@ -22,21 +23,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.features import compact_raw_lines, customer_features
 from ledgerlens.schema import FEATURE_COLUMNS, FEATURE_TABLE_SCHEMA, INVOICE_LINES_SCHEMA
+from ledgerlens.streaming.attempts import attempt_path, one_attempt_per_batch
 
 
 def current_feature_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest published version of a streamed feature table, or None before the first batch.
 
-    Versions are partitions ``version=<batch id>``; only the newest one is read.
+    Versions are partitions ``batch_id=<id>``; only the newest one is read.
     """
     try:
         versions = spark.read.parquet(table_dir)
     except Exception:
         return None
-    latest = versions.agg(F.max("version")).first()[0]
+    latest = versions.agg(F.max("batch_id")).first()[0]
     if latest is None:
         return None
-    return versions.where(F.col("version") == latest).select(*FEATURE_COLUMNS)
+    return one_attempt_per_batch(versions.where(F.col("batch_id") == latest)).select(*FEATURE_COLUMNS)
 
 
 def upsert_by_key(current: DataFrame | None, fresh: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -49,11 +51,11 @@ def upsert_by_key(current: DataFrame | None, fresh: DataFrame, key: str = "custo
 def refresh_batch(batch: DataFrame, batch_id: int, state_dir: str, table_dir: str, **feature_args) -> None:
     """Fold one micro-batch of raw lines into the state and publish the refreshed table."""
     spark = batch.sparkSession
-    compact_raw_lines(batch).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
-    state = spark.read.parquet(state_dir).drop("batch_id")
+    compact_raw_lines(batch).write.parquet(attempt_path(state_dir, batch_id))
+    state = one_attempt_per_batch(spark.read.parquet(state_dir)).drop("batch_id", "attempt")
     fresh = customer_features(state, **feature_args)
     merged = upsert_by_key(current_feature_table(spark, table_dir), fresh)
-    merged.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+    merged.write.parquet(attempt_path(table_dir, batch_id))
 
 
 def start_feature_refresh(

@@ -1,8 +1,9 @@
 """Score uploads and what-if entries continuously as they arrive.
 
 The model is fitted once, before the stream starts, and passed in.  Every
-micro-batch writes its outputs under its own batch id, so a batch replayed
-after a failure replaces its own earlier output instead of adding to it.
+micro-batch writes its outputs into a new attempt folder under its batch
+id; readers keep one attempt per batch, so a batch replayed after a failure
+is counted once (see ``attempts``).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import scoring, uploads
 from ledgerlens.schema import FEATURE_UPLOADS_SCHEMA, WHAT_IF_SCHEMA
+from ledgerlens.streaming.attempts import attempt_path, read_batches
 
 UPLOAD_SCORES_SCHEMA = T.StructType(
     [
@@ -29,20 +31,9 @@ WHAT_IF_SCORES_SCHEMA = T.StructType(
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*schema.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
     """Rows written by batches before ``batch_id`` (a replayed batch must not see its own output)."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
+    return read_batches(spark, path, schema, before=batch_id)
 
 
 # -- uploads ----------------------------------------------------------------------
@@ -53,12 +44,12 @@ def score_upload_batch(model: PipelineModel, batch: DataFrame, batch_id: int, ou
     spark = batch.sparkSession
     width = uploads.max_header_width(batch)
     verdicts = uploads.validate_uploads(batch, width=width)
-    verdicts.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
+    verdicts.where(~F.col("accepted")).write.parquet(attempt_path(f"{out_dir}/rejected", batch_id))
     done = _earlier_batches(spark, f"{out_dir}/scores", batch_id, UPLOAD_SCORES_SCHEMA).select("upload_id").distinct()
     fresh = batch.join(done, "upload_id", "left_anti")
     rows = uploads.parse_uploads(fresh, width=width)
     scored = scoring.score_customers(model, rows).select(*UPLOAD_SCORES_SCHEMA.fieldNames())
-    scored.write.mode("overwrite").parquet(f"{out_dir}/scores/batch_id={batch_id}")
+    scored.write.parquet(attempt_path(f"{out_dir}/scores", batch_id))
 
 
 def start_upload_scoring(
@@ -78,7 +69,7 @@ def start_upload_scoring(
 
 def upload_scores(spark: SparkSession, work_dir: str) -> DataFrame:
     """Every score written so far by the upload stream."""
-    return _read_or_empty(spark, f"{work_dir}/out/scores", UPLOAD_SCORES_SCHEMA)
+    return read_batches(spark, f"{work_dir}/out/scores", UPLOAD_SCORES_SCHEMA)
 
 
 # -- what-if entries ----------------------------------------------------------------
@@ -98,10 +89,9 @@ def score_what_if_batch(model: PipelineModel, batch: DataFrame, batch_id: int, o
         resolved.where(F.col("status") == "rejected")
         .join(reasons, "entry_id")
         .select("entry_id", "reason")
-        .write.mode("overwrite")
-        .parquet(f"{out_dir}/rejected/batch_id={batch_id}")
+        .write.parquet(attempt_path(f"{out_dir}/rejected", batch_id))
     )
-    scoring.score_scenarios(model, resolved).write.mode("overwrite").parquet(f"{out_dir}/scores/batch_id={batch_id}")
+    scoring.score_scenarios(model, resolved).write.parquet(attempt_path(f"{out_dir}/scores", batch_id))
 
 
 def start_what_if_scoring(
@@ -121,7 +111,7 @@ def start_what_if_scoring(
 
 def what_if_scores(spark: SparkSession, work_dir: str) -> DataFrame:
     """Every score written so far by the what-if stream."""
-    return _read_or_empty(spark, f"{work_dir}/out/scores", WHAT_IF_SCORES_SCHEMA)
+    return read_batches(spark, f"{work_dir}/out/scores", WHAT_IF_SCORES_SCHEMA)
 
 
 def run_to_completion(query: StreamingQuery) -> None:

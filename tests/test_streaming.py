@@ -68,3 +68,15 @@ def test_upload_stream_does_not_rescore(spark, sf01, scratch):
     assert_same_rows(scores.toPandas(), batch.toPandas())
     rejected = spark.read.parquet(os.path.join(work, "out", "rejected"))
     assert rejected.where(F.size("missing") > 0).count() == rejected.count()
+
+
+def test_replayed_batch_counts_once(spark, scratch):
+    state, table = os.path.join(scratch, "state"), os.path.join(scratch, "table")
+    first, second = ledger_df(spark, LEDGER[:8]), ledger_df(spark, LEDGER[8:])
+    features_stream.refresh_batch(first, 0, state, table)
+    features_stream.refresh_batch(second, 1, state, table)
+    # Batch 1 runs again, as after a failure before Spark recorded it as done.
+    features_stream.refresh_batch(second, 1, state, table)
+    got = features_stream.current_feature_table(spark, table)
+    batch = features.customer_features(features.compact_lines(cleaning.clean_transactions(ledger_df(spark, LEDGER))))
+    assert_same_rows(got.toPandas(), batch.toPandas())
