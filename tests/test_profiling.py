@@ -52,3 +52,18 @@ def test_column_profile_and_value_counts(spark):
     assert prof[("all", "k")].non_null == 4 and prof[("all", "k")].rows == 5
     counts = [(r.k, r["count"]) for r in profiling.value_counts(df, "k").collect()]
     assert counts == [("a", 2), ("a ", 1), ("b", 1)]
+
+
+def test_approx_quartiles_within_one_percent_rank(spark):
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.exponential(50, 20000), rng.integers(0, 10, 5000)])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)] * 7, "x double")
+    row = profiling.approx_numeric_summary(df, ["x"]).first()
+    s = np.sort(values)
+    n = len(s)
+    for q, name in zip((0.25, 0.5, 0.75), ("p25", "p50", "p75")):
+        lo, hi = np.searchsorted(s, row[name], "left"), np.searchsorted(s, row[name], "right")
+        target = q * n
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n, (name, lo, hi, target)
+    assert row["count"] == n and row["min"] == s[0] and row["max"] == s[-1]
+    assert row["mean"] == pytest.approx(values.mean(), rel=1e-9)
