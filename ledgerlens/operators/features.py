@@ -245,14 +245,17 @@ def customer_features(
     horizon_days: int = DEFAULT_HORIZON_DAYS,
     history: str = "all",
     extra: tuple[str, ...] = (),
+    materialized: bool = True,
 ) -> DataFrame:
     """The twelve-column feature table, one row per customer with a calibration line.
 
     ``compact`` is the output of :func:`compact_lines` (or any rows with the
     same columns, such as streaming state).  ``extra`` names additional raw
-    metrics to keep, e.g. ``holdout_spend``.
+    metrics to keep, e.g. ``holdout_spend``.  ``materialized=False`` keeps
+    the whole plan lazy, which pays off when a caller selects only columns
+    that need neither the gaps nor the population rates.
     """
-    base = customer_base(compact, cutoff, recent_days, history).where(F.col("has_calib") == 1)
+    base = customer_base(compact, cutoff, recent_days, history, materialized).where(F.col("has_calib") == 1)
     monetary = to_double_money(F.col("calib_spend"))
     aov = F.try_divide(F.col("monetary"), F.col("frequency").cast("double"))
     staged = base.select(

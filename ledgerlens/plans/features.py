@@ -226,7 +226,11 @@ def feature_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFra
 
 def top_projected_customers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k customers with the highest projected 90-day value, ties to the lower id."""
-    feats = feature_table(spark, tables_dir, horizon_days=DEFAULT_HORIZON_DAYS).select("customer_id", "projected_clv")
+    # Only projected value is needed, so the plan stays lazy: no population
+    # rates are computed and the per-customer table is not written out.
+    feats = feature_table(spark, tables_dir, horizon_days=DEFAULT_HORIZON_DAYS, materialized=False).select(
+        "customer_id", "projected_clv"
+    )
     best = top_k(feats, [F.col("projected_clv").desc(), F.col("customer_id").asc()], k)
     return best.select("rank", "customer_id", "projected_clv")
 
