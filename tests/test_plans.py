@@ -54,3 +54,9 @@ def test_gap_plans_have_no_window_over_lines(spark, sf01):
     # The only window orders a customer's active days.
     windows = [line for line in plan.splitlines() if line.startswith("Arguments") and "windowspecdefinition" in line]
     assert windows and all("customer_id" in w and "day" in w for w in windows)
+
+
+def test_flagship_top_k_avoids_a_full_sort(spark, sf01):
+    plan = plan_text(jobs.top_projected_customers(spark, sf01))
+    assert "TakeOrderedAndProject" in plan
+    assert not any(node in plan for node in PYTHON_NODES)
