@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of a group that one task numbers, on average.
-PART_ROWS = 50_000
+PART_ROWS = 20_000
 
 
 def number_within(rows: DataFrame, group: str, keys: DataFrame, key: Column, number: str, order: list[Column]) -> DataFrame:

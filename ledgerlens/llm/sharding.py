@@ -9,7 +9,6 @@ subtrees that they belong to.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,13 +37,26 @@ def grown(tree: list[Shard], weight: float = 1.0) -> list[Shard]:
     return [*tree, Shard(*(max((shard[k] for shard in tree), default=-1) + 1 for k in range(3)), weight)]
 
 
-def _earliest(key: Column, level: str, children: Iterable[tuple[int, float]]) -> Column:
+def _branches(shards: list[Shard], level: int = 0) -> Column:
+    """The children at a level as an array of structs: name, weight and, above the last level, the children below."""
+    children: dict[int, list[Shard]] = {}
+    for shard in shards:
+        children.setdefault(shard[level], []).append(shard)
+    nodes = []
+    for child, rest in sorted(children.items()):
+        below = [_branches(rest, level + 1).alias("below")] if level < 2 else []
+        nodes.append(F.struct(F.lit(child).alias("child"), F.lit(float(sum(s.weight for s in rest))).alias("weight"), *below))
+    return F.array(*nodes)
+
+
+def _earliest(key: Column, level: int, children: Column) -> Column:
     """The child with the earliest draw; equal draws go to the smaller number."""
-    draws = []
-    for child, weight in sorted(children):
-        even = (F.shiftrightunsigned(F.xxhash64(F.lit(f"{level} {child}"), key), 11) + F.lit(0.5)) / float(1 << 53)
-        draws.append(F.struct((-F.log(even) / F.lit(float(weight))).alias("time"), F.lit(child).alias("child")))
-    return (F.least(*draws) if len(draws) > 1 else draws[0])["child"]
+
+    def draw(node: Column) -> Column:
+        even = (F.shiftrightunsigned(F.xxhash64(F.lit(level), node["child"], key), 11) + F.lit(0.5)) / float(1 << 53)
+        return F.struct((-F.log(even) / node["weight"]).alias("time"), node["child"].alias("child"), node.alias("node"))
+
+    return F.array_min(F.transform(children, draw))["node"]
 
 
 def shard_of(key: Column, tree: list[Shard]) -> Column:
@@ -52,21 +64,9 @@ def shard_of(key: Column, tree: list[Shard]) -> Column:
     tree = [shard for shard in tree if shard.weight > 0]
     if not tree:
         raise ValueError("the tree has no shard with a weight above 0")
-
-    def descend(level: int, shards: list[Shard]) -> Column:
-        below: dict[int, list[Shard]] = {}
-        for shard in shards:
-            below.setdefault(shard[level], []).append(shard)
-        winner = _earliest(key, Shard._fields[level], ((child, sum(s.weight for s in rest)) for child, rest in below.items()))
-        if level == 2:
-            return winner
-        branch = None
-        for child, rest in below.items():
-            chosen = descend(level + 1, rest)
-            branch = F.when(winner == child, chosen) if branch is None else branch.when(winner == child, chosen)
-        return branch
-
-    return descend(0, tree)
+    region = _earliest(key, 0, _branches(tree))
+    rack = _earliest(key, 1, region["below"])
+    return _earliest(key, 2, rack["below"])["child"]
 
 
 def shard_documents(docs: DataFrame, tree: list[Shard]) -> DataFrame:
