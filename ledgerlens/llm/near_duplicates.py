@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = members.join(groups, "hub").select("hub", "id", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     dealt = dealt.select("hub", "id", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
-    more = dealt.join(full, "id").groupBy("hub", "x", "y").applyInPandas(_links_between(percent), "a long, b long")
+    more = materialize(dealt.join(full, "id").groupBy("hub", "x", "y").applyInPandas(_links_between(percent), "a long, b long"), "more-links")
     joined = components(found.select(F.col("id").alias("a"), F.col("hub").alias("b")).union(more))
 
     group = same.join(joined.withColumnRenamed("node", "id"), "id", "left").select("first", "second", "n", F.coalesce("component", "id").alias("component_id"))
