@@ -53,8 +53,9 @@ def quarantine_invoice_lines(spark: SparkSession, tables_dir: str, out_dir: str
     is the table as read back.
     """
     out_dir = out_dir or run_dir(spark, "quarantined_lines")
-    cleaning.quarantined_lines(raw_lines(spark, tables_dir)).write.partitionBy("reason").parquet(out_dir)
-    back = spark.read.parquet(out_dir)
+    dropped = cleaning.quarantined_lines(raw_lines(spark, tables_dir))
+    dropped.write.partitionBy("reason").parquet(out_dir)
+    back = spark.read.schema(dropped.schema).parquet(out_dir)
     return back.select(
         "invoice_no", "stock_code", "quantity", "invoice_date", "unit_price", "customer_id", "received_ts", "reason"
     )

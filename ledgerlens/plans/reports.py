@@ -85,6 +85,8 @@ def read_export_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """The export files read back with their declared types."""
     schema_cols = {f.name: f for f in SCORE_EXPORTS_SCHEMA.fields}
     file_schema = T.StructType([schema_cols[c] for c in EXPORT_FILE_COLUMNS])
+    if spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True).load(out_dir).drop("content").isEmpty():
+        return spark.createDataFrame([], T.StructType([schema_cols["export_id"], *file_schema.fields]))
     back = read_csv(spark, out_dir, file_schema)
     return back.select(F.col("export_id").cast("long").alias("export_id"), *EXPORT_FILE_COLUMNS)
 

@@ -46,8 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
         return path.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="ledgerlens-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        return path
+        spark.sparkContext.setCheckpointDir(path)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.schema import FEATURE_TABLE_SCHEMA
+from ledgerlens.schema import FEATURE_TABLE_SCHEMA, MODEL_INPUTS
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 
@@ -47,32 +47,49 @@ def write_predictions(scored: DataFrame, path: str) -> None:
     write_csv(scored, path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV folder with a header.
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, optional: Sequence[str] = ()
+) -> DataFrame:
+    """Read CSV files with a header.
 
     With a schema, declared columns are cast by name and any other column in
-    the file is kept as text.
+    the file is kept as text.  A column in ``optional`` may be missing.
     """
     raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    if schema is None:
-        return raw
-    declared = {f.name: f.dataType for f in schema.fields}
-    missing = [n for n in declared if n not in raw.columns]
+    return raw if schema is None else cast_columns(raw, schema, optional)
+
+
+def cast_columns(raw: DataFrame, schema: T.StructType, optional: Sequence[str] = ()) -> DataFrame:
+    """Text columns cast by name to ``schema``, then any extra columns unchanged.
+
+    Text that cannot be read as the declared type fails the job.
+    """
+    missing = [f.name for f in schema.fields if f.name not in raw.columns and f.name not in optional]
     if missing:
         raise ValueError(f"file lacks columns: {missing}")
+    found = [f for f in schema.fields if f.name in raw.columns]
+    names = {f.name for f in found}
     return raw.select(
-        *[_cast_text(F.col(n), declared[n]).alias(n) for n in declared],
-        *[c for c in raw.columns if c not in declared],
+        *[_cast_text(F.col(f.name), f.dataType).alias(f.name) for f in found],
+        *[c for c in raw.columns if c not in names],
     )
 
 
-def _cast_text(c, dtype: T.DataType):
+def _cast_text(c: Column, dtype: T.DataType) -> Column:
+    kind = dtype.simpleString()
+    read = c.try_cast(kind)
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         # Whole numbers may be written with a trailing ".0".
-        return c.try_cast("decimal(38,6)").try_cast(dtype.simpleString())
-    return c.try_cast(dtype.simpleString())
+        number = c.try_cast("decimal(38,6)")
+        read = F.when(number == F.floor(number), number.try_cast(kind))
+    failure = F.raise_error(F.concat(F.lit(f"not a value of type {kind}: "), c)).cast(kind)
+    return F.when(F.trim(c) != "", F.coalesce(read, failure)) if kind != "string" else c
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported or uploaded feature CSV; columns in any order, extras kept."""
-    return read_csv(spark, path, FEATURE_TABLE_SCHEMA)
+    """Read an exported or uploaded feature CSV; columns in any order, extras kept.
+
+    Only the model's inputs have to be there.
+    """
+    optional = [name for name in FEATURE_TABLE_SCHEMA.fieldNames() if name not in MODEL_INPUTS]
+    return read_csv(spark, path, FEATURE_TABLE_SCHEMA, optional)

@@ -12,6 +12,19 @@ from ledgerlens.schema import (
     SCORE_EXPORTS_SCHEMA,
     WHAT_IF_SCHEMA,
 )
+from ledgerlens.sources.files import cast_columns, read_csv
+
+#: Headers of the shop system's invoice export.
+SHOP_HEADERS = {
+    "InvoiceNo": "invoice_no",
+    "StockCode": "stock_code",
+    "Description": "description",
+    "Quantity": "quantity",
+    "InvoiceDate": "invoice_date",
+    "UnitPrice": "unit_price",
+    "CustomerID": "customer_id",
+    "Country": "country",
+}
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -33,26 +46,27 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """Scan ``path`` and conform it to ``schema``.
 
     Parquet is read with its own footer types and cast by name, so columns
-    may come in any order; CSV is read with the declared schema (no
-    inference) and a header.
+    may come in any order; CSV is read as text with a header and cast by
+    name too.
     """
     if fmt == "parquet":
         return _conform(spark.read.parquet(path), schema)
     if fmt == "csv":
-        raw = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("mode", "FAILFAST")
-            .schema(schema)
-            .csv(path)
-        )
-        return _conform(raw, schema)
+        return _conform(cast_columns(read_csv(spark, path), schema), schema)
     raise ValueError(f"unsupported format: {fmt}")
 
 
 def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw invoice lines: one row per line, invoice date still text."""
-    return read_table(spark, path, INVOICE_LINES_SCHEMA, fmt)
+    """Raw invoice lines: one row per line, invoice date still text.
+
+    CSV files may have the shop system's own headers and lack the arrival time.
+    """
+    if fmt != "csv":
+        return read_table(spark, path, INVOICE_LINES_SCHEMA, fmt)
+    raw = read_csv(spark, path).withColumnsRenamed(SHOP_HEADERS)
+    if "received_ts" not in raw.columns:
+        raw = raw.withColumn("received_ts", F.lit(None).cast("string"))
+    return _conform(cast_columns(raw, INVOICE_LINES_SCHEMA), INVOICE_LINES_SCHEMA)
 
 
 def read_feature_uploads(spark: SparkSession, path: str) -> DataFrame:

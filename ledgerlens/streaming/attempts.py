@@ -1,39 +1,48 @@
 """Idempotent micro-batch outputs without deleting anything.
 
 Each run of a micro-batch writes into its own new folder
-``<root>/batch_id=<id>/attempt=<token>``.  A batch that Spark replays after
-a failure therefore adds a second, identical attempt instead of replacing
-the first, and readers keep exactly one attempt per batch (the smallest
-token), so every batch counts once.  Spark's file commit protocol makes an
-attempt visible only when it is complete.
+``<root>/batch_id=<id>/attempt=<token>``, and once all of it is there, a row
+in the record ``<root>-finished``.  A batch that Spark replays after a failure
+adds a second attempt instead of replacing the first.  Readers take only
+recorded attempts, and one for each batch, so neither a run that died half
+way nor a replay changes what they see.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+FINISHED_SCHEMA = "batch_id long, attempt string"
 
-def attempt_path(root: str, batch_id: int) -> str:
-    """A new folder for one run of batch ``batch_id``."""
-    return f"{root}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
 
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one run of batch ``batch_id`` and record that it is complete."""
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
+    record = df.sparkSession.createDataFrame([(batch_id, attempt)], FINISHED_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{root}-finished")
 
-def one_attempt_per_batch(df: DataFrame) -> DataFrame:
-    """Rows of the first attempt of every batch; the batch and attempt columns are kept."""
-    firsts = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return df.join(firsts, ["batch_id", "attempt"])
 
-
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All batches written under ``root`` (optionally only those before a batch id), one attempt each."""
+def finished_batches(spark: SparkSession, root: str) -> DataFrame:
+    """``batch_id`` and the one ``attempt`` to read, for every complete batch; no rows before the first."""
     try:
-        df = spark.read.parquet(root)
-    except Exception:
+        record = spark.read.schema(FINISHED_SCHEMA).parquet(f"{root}-finished")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], FINISHED_SCHEMA)
+    return record.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, batches: DataFrame | None = None) -> DataFrame:
+    """Rows of the complete batches under ``root``, or of those in ``batches``, a part of ``finished_batches``."""
+    batches = finished_batches(spark, root) if batches is None else batches
+    if batches.isEmpty():
         return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return one_attempt_per_batch(df).select(*schema.fieldNames())
+    whole = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+    return spark.read.schema(whole).parquet(root).join(batches, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.features import compact_raw_lines, customer_features
-from ledgerlens.schema import FEATURE_COLUMNS, FEATURE_TABLE_SCHEMA, INVOICE_LINES_SCHEMA
-from ledgerlens.streaming.attempts import attempt_path, one_attempt_per_batch
+from ledgerlens.schema import FEATURE_TABLE_SCHEMA, INVOICE_LINES_SCHEMA
+from ledgerlens.streaming.attempts import finished_batches, read_batches, write_batch
 
 
 def current_feature_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -31,14 +31,11 @@ def current_feature_table(spark: SparkSession, table_dir: str) -> DataFrame | No
 
     Versions are partitions ``batch_id=<id>``; only the newest one is read.
     """
-    try:
-        versions = spark.read.parquet(table_dir)
-    except Exception:
-        return None
-    latest = versions.agg(F.max("batch_id")).first()[0]
+    batches = finished_batches(spark, table_dir)
+    latest = batches.agg(F.max("batch_id")).first()[0]
     if latest is None:
         return None
-    return one_attempt_per_batch(versions.where(F.col("batch_id") == latest)).select(*FEATURE_COLUMNS)
+    return read_batches(spark, table_dir, FEATURE_TABLE_SCHEMA, batches.where(F.col("batch_id") == latest))
 
 
 def upsert_by_key(current: DataFrame | None, fresh: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -51,11 +48,11 @@ def upsert_by_key(current: DataFrame | None, fresh: DataFrame, key: str = "custo
 def refresh_batch(batch: DataFrame, batch_id: int, state_dir: str, table_dir: str, **feature_args) -> None:
     """Fold one micro-batch of raw lines into the state and publish the refreshed table."""
     spark = batch.sparkSession
-    compact_raw_lines(batch).write.parquet(attempt_path(state_dir, batch_id))
-    state = one_attempt_per_batch(spark.read.parquet(state_dir)).drop("batch_id", "attempt")
-    fresh = customer_features(state, **feature_args)
+    compact = compact_raw_lines(batch)
+    write_batch(compact, state_dir, batch_id)
+    fresh = customer_features(read_batches(spark, state_dir, compact.schema), **feature_args)
     merged = upsert_by_key(current_feature_table(spark, table_dir), fresh)
-    merged.write.parquet(attempt_path(table_dir, batch_id))
+    write_batch(merged, table_dir, batch_id)
 
 
 def start_feature_refresh(
@@ -80,15 +77,3 @@ def start_feature_refresh(
     ).option("checkpointLocation", f"{work_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def refresh_until_caught_up(
-    spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Run the refresh over everything that has landed, then return the published table."""
-    query = start_feature_refresh(spark, landing_dir, work_dir, files_per_batch)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    table = current_feature_table(spark, f"{work_dir}/table")
-    return table if table is not None else spark.createDataFrame([], FEATURE_TABLE_SCHEMA)

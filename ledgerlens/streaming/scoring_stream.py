@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import scoring, uploads
 from ledgerlens.schema import FEATURE_UPLOADS_SCHEMA, WHAT_IF_SCHEMA
-from ledgerlens.streaming.attempts import attempt_path, read_batches
+from ledgerlens.streaming.attempts import finished_batches, read_batches, write_batch
 
 UPLOAD_SCORES_SCHEMA = T.StructType(
     [
@@ -33,7 +33,7 @@ WHAT_IF_SCORES_SCHEMA = T.StructType(
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
     """Rows written by batches before ``batch_id`` (a replayed batch must not see its own output)."""
-    return read_batches(spark, path, schema, before=batch_id)
+    return read_batches(spark, path, schema, finished_batches(spark, path).where(F.col("batch_id") < batch_id))
 
 
 # -- uploads ----------------------------------------------------------------------
@@ -42,14 +42,15 @@ def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.St
 def score_upload_batch(model: PipelineModel, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Score one micro-batch of uploads; rejected uploads go to ``rejected`` with their missing names."""
     spark = batch.sparkSession
+    batch = batch.dropDuplicates(["upload_id"])  # an upload may land twice before the stream sees it
     width = uploads.max_header_width(batch)
     verdicts = uploads.validate_uploads(batch, width=width)
-    verdicts.where(~F.col("accepted")).write.parquet(attempt_path(f"{out_dir}/rejected", batch_id))
+    write_batch(verdicts.where(~F.col("accepted")), f"{out_dir}/rejected", batch_id)
     done = _earlier_batches(spark, f"{out_dir}/scores", batch_id, UPLOAD_SCORES_SCHEMA).select("upload_id").distinct()
     fresh = batch.join(done, "upload_id", "left_anti")
     rows = uploads.parse_uploads(fresh, width=width)
     scored = scoring.score_customers(model, rows).select(*UPLOAD_SCORES_SCHEMA.fieldNames())
-    scored.write.parquet(attempt_path(f"{out_dir}/scores", batch_id))
+    write_batch(scored, f"{out_dir}/scores", batch_id)
 
 
 def start_upload_scoring(
@@ -85,13 +86,9 @@ def score_what_if_batch(model: PipelineModel, batch: DataFrame, batch_id: int, o
     fresh = batch.join(seen_scored.unionByName(seen_rejected).distinct(), "entry_id", "left_anti")
     resolved = scoring.resolve_what_if(fresh)
     reasons = fresh.dropDuplicates(["entry_id"]).select("entry_id", scoring.rejection_reason(fresh).alias("reason"))
-    (
-        resolved.where(F.col("status") == "rejected")
-        .join(reasons, "entry_id")
-        .select("entry_id", "reason")
-        .write.parquet(attempt_path(f"{out_dir}/rejected", batch_id))
-    )
-    scoring.score_scenarios(model, resolved).write.parquet(attempt_path(f"{out_dir}/scores", batch_id))
+    rejected = resolved.where(F.col("status") == "rejected").join(reasons, "entry_id").select("entry_id", "reason")
+    write_batch(rejected, f"{out_dir}/rejected", batch_id)
+    write_batch(scoring.score_scenarios(model, resolved), f"{out_dir}/scores", batch_id)
 
 
 def start_what_if_scoring(

@@ -9,8 +9,6 @@ from ledgerlens.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("ledgerlens-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerlens-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

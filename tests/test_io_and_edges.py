@@ -2,6 +2,8 @@
 
 import glob
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from ledgerlens.operators import cleaning, features, reports
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.plans import features as jobs
 from ledgerlens.plans import reports as report_jobs
-from ledgerlens.schema import FEATURE_COLUMNS, INVOICE_LINES_SCHEMA
+from ledgerlens.schema import FEATURE_COLUMNS, INVOICE_LINES_SCHEMA, MODEL_INPUTS
 from ledgerlens.sources.files import read_features, write_features
 from ledgerlens.sources.invoices import read_invoice_lines
 
@@ -25,16 +27,48 @@ def feats_of(spark, rows):
 def test_csv_invoice_lines_with_quotes_and_float_ids(spark, scratch):
     path = os.path.join(scratch, "lines.csv")
     with open(path, "w", encoding="utf-8") as f:
-        # Made-up lines for the test: a description with commas and quotes.
-        f.write("invoice_no,stock_code,description,quantity,invoice_date,unit_price,customer_id,country,received_ts\n")
-        f.write('536365,85123A,"WHITE HANGING HEART, ""T-LIGHT"" HOLDER",6,12/1/2010 8:26,2.55,17850,United Kingdom,\n')
+        # Made-up lines for the test: the shop's headers in another order, and commas and quotes in a text.
+        f.write("StockCode,InvoiceNo,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n")
+        f.write('70001B,900001,"BLUE TIN, ""SMALL"" SIZE",6,12/1/2010 8:26,2.55,77.0,Norway\n')
     df = read_invoice_lines(spark, path, fmt="csv")
     row = df.first()
-    assert row.description == 'WHITE HANGING HEART, "T-LIGHT" HOLDER'
-    assert row.customer_id == 17850 and row.quantity == 6
+    assert row.description == 'BLUE TIN, "SMALL" SIZE'
+    assert (row.invoice_no, row.stock_code, row.customer_id, row.quantity) == ("900001", "70001B", 77, 6)
     assert str(cleaning.clean_transactions(df).first().ts) == "2010-12-01 08:26:00"
 
 
+def test_uploaded_features_need_only_the_model_inputs(spark, scratch):
+    path = os.path.join(scratch, "upload.csv")
+    for value, fails in (("12.0", False), ("12.7", True), ("many", True)):
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(",".join(MODEL_INPUTS) + "\n" + ",".join([value] + ["1"] * (len(MODEL_INPUTS) - 1)) + "\n")
+        if fails:
+            with pytest.raises(Exception, match="not a value"):
+                read_features(spark, path).collect()
+        else:
+            assert read_features(spark, path).first()[MODEL_INPUTS[0]] == 12
+
+
+def test_nothing_to_write_gives_no_rows(spark, sf001, scratch):
+    lines = spark.read.parquet(os.path.join(sf001, "invoice_lines.parquet"))
+    lines.where("customer_id is not null and invoice_no not like 'C%' and quantity * unit_price > 0").write.parquet(
+        os.path.join(scratch, "invoice_lines.parquet")
+    )
+    spark.read.parquet(os.path.join(sf001, "score_exports.parquet")).limit(0).write.parquet(
+        os.path.join(scratch, "score_exports.parquet")
+    )
+    assert jobs.quarantine_invoice_lines(spark, scratch).count() == 0
+    assert report_jobs.export_predictions_csv(spark, scratch).count() == 0
+
+
+def test_a_plain_session_needs_no_checkpoint_folder(sf001):
+    code = (
+        "from ledgerlens.session import local_session; from ledgerlens.plans import features;"
+        f"assert features.customer_frequency(local_session(), {sf001!r}).count()"
+    )
+    subprocess.run([sys.executable, "-c", code], check=True, timeout=300)
+
+
 def test_feature_csv_round_trip(spark, sf01, scratch):
     feats = jobs.feature_table(spark, sf01)
     write_features(feats, os.path.join(scratch, "f"))

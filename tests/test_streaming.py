@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, features
 from ledgerlens.plans import models as jobs
-from ledgerlens.streaming import features_stream, scoring_stream
+from ledgerlens.streaming import attempts, features_stream, scoring_stream
 
 from .compare import assert_same_rows
 from .test_features_golden import LEDGER, ledger_df
@@ -80,3 +80,23 @@ def test_replayed_batch_counts_once(spark, scratch):
     got = features_stream.current_feature_table(spark, table)
     batch = features.customer_features(features.compact_lines(cleaning.clean_transactions(ledger_df(spark, LEDGER))))
     assert_same_rows(got.toPandas(), batch.toPandas())
+
+
+def test_unfinished_attempts_do_not_count(spark, scratch):
+    root = os.path.join(scratch, "scores")
+    rows = spark.range(10)
+    assert attempts.read_batches(spark, root, rows.schema).count() == 0
+    # A run that died half way leaves a folder with a few rows and no record.
+    rows.limit(3).write.parquet(f"{root}/batch_id=0/attempt=a0")
+    assert attempts.read_batches(spark, root, rows.schema).count() == 0
+    attempts.write_batch(rows, root, 0)
+    attempts.write_batch(rows, root, 0)
+    assert sorted(r.id for r in attempts.read_batches(spark, root, rows.schema).collect()) == list(range(10))
+
+
+def test_an_upload_landed_twice_at_once_is_scored_once(spark, sf01, scratch):
+    model, _, _ = jobs.deployed_model(spark, sf01)
+    files = spark.read.parquet(os.path.join(sf01, "feature_uploads.parquet")).where("upload_id <= 5")
+    scoring_stream.score_upload_batch(model, files.union(files), 0, os.path.join(scratch, "out"))
+    keys = scoring_stream.upload_scores(spark, scratch).select("upload_id", "row_no")
+    assert keys.count() == keys.distinct().count() > 0
