@@ -2,7 +2,8 @@
 
 Every job takes a session and the folder holding the input tables, reads
 ``invoice_lines.parquet`` from it with the declared schema and returns a
-lazy DataFrame; nothing runs until the caller acts on the result.
+DataFrame.  Jobs that need an intermediate table write it while they are
+being built; the rest runs when the caller acts on the result.
 """
 
 from __future__ import annotations
