@@ -11,8 +11,6 @@ copies costs links in proportion to its size, and no link between pieces is lost
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
