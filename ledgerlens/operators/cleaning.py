@@ -2,8 +2,8 @@
 
 A line is usable for customer value when it has a customer, is not a
 cancellation and has a positive total.  All rules are row-local filters, so
-cleaning runs in the scan stage with no shuffle, and the filters on raw
-columns are pushed into the parquet reader.
+cleaning runs in the scan stage with no shuffle.  Date text is checked on every
+line, dropped ones too: text in an unknown format means that the export changed.
 """
 
 from __future__ import annotations
@@ -50,19 +50,21 @@ def add_line_total(tx: DataFrame) -> DataFrame:
     return tx.withColumn("line_total", line_total())
 
 
-def with_sale_time(tx: DataFrame, source: str = "invoice_date", target: str = "ts") -> DataFrame:
-    """Add the parsed sale time; the job fails on text that does not parse."""
-    return tx.withColumn(target, parse_invoice_ts(source))
+def is_usable() -> Column:
+    """The line has a customer, is not cancelled and has a positive total."""
+    return ~is_guest() & ~is_cancelled() & ~is_non_positive()
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Usable sale lines with sale time ``ts`` and ``line_total`` added.
 
     Repeated lines stay repeated: nothing identifies a line, so a line keyed
-    twice cannot be told from two equal sales.
+    twice cannot be told from two equal sales.  Date text that does not parse
+    fails the job on any line.
     """
-    kept = raw.transform(drop_anonymous).transform(drop_cancellations).transform(keep_positive_lines)
-    return kept.select(
+    # Kept lines parse their date below.  For the others this is false, or fails on bad text.
+    undated = F.col("invoice_date").isNotNull() & parse_invoice_ts("invoice_date").isNull()
+    return raw.where(F.when(is_usable(), F.lit(True)).otherwise(undated)).select(
         "invoice_no",
         "stock_code",
         "description",

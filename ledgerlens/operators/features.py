@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import exact_money, parse_invoice_ts, to_double_money, ts_literal, whole_days
-from ledgerlens.operators.cleaning import is_cancelled, is_guest, is_non_positive
+from ledgerlens.operators.cleaning import is_usable
 from ledgerlens.operators.periods import DEFAULT_CUTOFF, DEFAULT_RECENT_DAYS, window_start
 from ledgerlens.schema import FEATURE_COLUMNS
 from ledgerlens.session import materialize
@@ -47,15 +47,17 @@ def compact_raw_lines(raw: DataFrame) -> DataFrame:
 
     Lines are grouped on the date *text*, and the text is parsed after the
     aggregate, so the parser runs once per invoice instead of once per line.
-    Every distinct text is still parsed, so text that does not parse still
-    fails the job.  Two spellings of one time give two rows, which is
-    harmless: everything downstream only adds the rows up.
+    Every distinct text is still parsed, those of unusable lines too, so text
+    that does not parse fails the job.  Two spellings of one time give two rows,
+    which is harmless: everything downstream only adds the rows up.
     """
-    usable = raw.where(~is_guest() & ~is_cancelled() & ~is_non_positive() & F.col("invoice_date").isNotNull())
-    grouped = usable.groupBy("customer_id", "invoice_no", "invoice_date").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum(exact_money()).alias("spend")
+    grouped = raw.where(F.col("invoice_date").isNotNull()).groupBy("customer_id", "invoice_no", "invoice_date").agg(
+        F.count_if(is_usable()).alias("n_lines"), F.sum(F.when(is_usable(), exact_money())).alias("spend")
     )
-    return grouped.select("customer_id", "invoice_no", parse_invoice_ts("invoice_date").alias("ts"), "n_lines", "spend")
+    ts = parse_invoice_ts("invoice_date")
+    # One condition, so that it is not split and its first half moved to the single lines.
+    usable = grouped.where(F.when(ts.isNotNull(), F.col("n_lines") > 0))
+    return usable.select("customer_id", "invoice_no", ts.alias("ts"), "n_lines", "spend")
 
 
 def compact_lines(clean: DataFrame) -> DataFrame:
@@ -199,18 +201,14 @@ def customer_base(
     cutoff: str = DEFAULT_CUTOFF,
     recent_days: int = DEFAULT_RECENT_DAYS,
     history: str = "all",
-    materialized: bool = True,
+    gaps: bool = True,
 ) -> DataFrame:
-    """Every customer with any dated clean line: raw period metrics, gap totals and the two anchors.
+    """Every customer with any dated clean line: raw period metrics, the two anchors and, with ``gaps``, gap totals.
 
     ``history='all'`` reads every line for tenure, gaps and the recent
     window, anchored on the latest sale; ``'calibration'`` reads only lines
     before the cutoff and anchors on the latest of those, so nothing at or
     after the cutoff can change a feature.
-
-    The result is materialized in the shared checkpoint folder: it is the
-    point where the line-level work ends, and both the features and the
-    population rates read it.  ``materialized=False`` returns the lazy plan.
     """
     if history == "calibration":
         compact = compact.where(F.col("ts") < ts_literal(cutoff))
@@ -219,11 +217,9 @@ def customer_base(
     anchors = time_anchor_values(compact, cutoff)
     snapshot, latest = anchors.getField("snapshot_ts"), anchors.getField("max_ts")
     metrics = customer_metrics(invoice_metrics(compact, cutoff, window_start(latest, recent_days)))
-    gaps = line_gap_totals(compact)
-    base = metrics.join(gaps, "customer_id", "left").select(
-        "*", snapshot.alias("snapshot_ts"), latest.alias("max_ts")
-    )
-    return materialize(base, "customer_base") if materialized else base
+    if gaps:
+        metrics = metrics.join(line_gap_totals(compact).drop("n_lines"), "customer_id", "left")
+    return metrics.select("*", snapshot.alias("snapshot_ts"), latest.alias("max_ts"))
 
 
 def time_anchor_values(compact: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Column:
@@ -245,17 +241,22 @@ def customer_features(
     horizon_days: int = DEFAULT_HORIZON_DAYS,
     history: str = "all",
     extra: tuple[str, ...] = (),
-    materialized: bool = True,
+    columns: tuple[str, ...] = FEATURE_COLUMNS,
 ) -> DataFrame:
     """The twelve-column feature table, one row per customer with a calibration line.
 
     ``compact`` is the output of :func:`compact_lines` (or any rows with the
-    same columns, such as streaming state).  ``extra`` names additional raw
-    metrics to keep, e.g. ``holdout_spend``.  ``materialized=False`` keeps
-    the whole plan lazy, which pays off when a caller selects only columns
-    that need neither the gaps nor the population rates.
+    same columns, such as streaming state).  It is read several times, so hand
+    over a written table.  ``columns`` names the features wanted; gaps and
+    population rates are only worked out if asked for.  ``extra`` names
+    additional raw metrics to keep, e.g. ``holdout_spend``.
     """
-    base = customer_base(compact, cutoff, recent_days, history, materialized).where(F.col("has_calib") == 1)
+    gaps, rated = "avg_days_between_orders" in columns, "heuristic_clv" in columns
+    base = customer_base(compact, cutoff, recent_days, history, gaps)
+    if rated:
+        # The rates and the rows both read the per-customer metrics.
+        base = materialize(base, "customer_base")
+    base = base.where(F.col("has_calib") == 1)
     monetary = to_double_money(F.col("calib_spend"))
     aov = F.try_divide(F.col("monetary"), F.col("frequency").cast("double"))
     staged = base.select(
@@ -264,18 +265,16 @@ def customer_features(
         "frequency",
         monetary.alias("monetary"),
         whole_days(F.col("first_ts"), F.col("max_ts")).alias("customer_age_days"),
-        mean_gap(F.col("gap_days"), F.col("n_lines")).alias("avg_days_between_orders"),
+        *([mean_gap(F.col("gap_days"), F.col("lines")).alias("avg_days_between_orders")] if gaps else []),
         "recent_frequency",
         F.coalesce(to_double_money(F.col("recent_spend")), F.lit(0.0)).alias("recent_monetary"),
         *extra,
     ).withColumn("avg_order_value", aov)
-    rates = population_rates(staged)
-    per_day = order_per_day(F.col("frequency"), F.col("customer_age_days"))
-    out = staged.withColumn("heuristic_clv", heuristic_clv(F.col("avg_order_value"), rates, margin)).withColumn(
-        "order_per_day", per_day
-    )
+    out = staged.withColumn("order_per_day", order_per_day(F.col("frequency"), F.col("customer_age_days")))
+    if rated:
+        out = out.withColumn("heuristic_clv", heuristic_clv(F.col("avg_order_value"), population_rates(staged), margin))
     out = out.withColumn("projected_clv", projected_clv(F.col("avg_order_value"), F.col("order_per_day"), horizon_days))
-    return out.select(*FEATURE_COLUMNS, *extra)
+    return out.select(*columns, *extra)
 
 
 def fill_inactive(feat: DataFrame) -> DataFrame:

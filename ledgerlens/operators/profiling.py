@@ -8,65 +8,57 @@ number of distinct values; the approximate variant is a single sketch pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 SUMMARY_COLUMNS = ("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
-def _moments(df: DataFrame, c: str) -> DataFrame:
-    v = F.col(c).cast("double")
-    return df.agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-    )
+def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, v, n): how often each value occurs in each column, from one pass."""
+    named = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
+    values = df.select(F.inline(named)).where("v is not null")
+    return values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], bucket_values: int = 1_000_000) -> list:
-    """Exact quantiles of a column, interpolating linearly at position p * (count - 1).
+def exact_quantiles(counts: DataFrame, probs: Sequence[float], bucket_values: int = 1_000_000) -> list:
+    """Exact quantiles, interpolating linearly at position p * (count - 1).
 
+    ``counts`` has each distinct value ``v`` and how often it occurs, ``n``.
     Distributed selection, with no task ever holding more than about
     ``bucket_values`` distinct values:
 
-    1. the column is reduced to (distinct value, count) pairs;
-    2. approximate quantile edges over the distinct values cut them into
+    1. approximate quantile edges over the distinct values cut them into
        order-preserving buckets of about ``bucket_values`` values each;
-    3. a running count inside each bucket plus the bucket's offset (from the
+    2. a running count inside each bucket plus the bucket's offset (from the
        per-bucket totals, one row per bucket) gives every distinct value its
        range of ranks;
-    4. only the values covering the wanted ranks come back to the driver.
+    3. only the values covering the wanted ranks come back to the driver.
     """
-    v = F.col(col).cast("double")
-    counts = df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
     stats = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
     total, distinct = stats["total"], stats["distinct"]
     if not total:
         return [None for _ in probs]
-    buckets = max(1, math.ceil(distinct / bucket_values))
-    if buckets > 1:
-        fractions = [i / buckets for i in range(1, buckets)]
-        edges = counts.agg(F.percentile_approx("v", fractions, max(10000, 20 * buckets))).first()[0]
-        splits = [-math.inf, *sorted(set(edges)), math.inf]
-        counts = Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(counts)
-    else:
-        counts = counts.withColumn("bucket", F.lit(0.0))
+    buckets = max(2, math.ceil(distinct / bucket_values))
+    fractions = [i / buckets for i in range(1, buckets)]
+    edges = counts.agg(F.percentile_approx("v", fractions, max(10000, 20 * buckets))).first()[0]
+    splits = [-math.inf, *sorted(set(edges)), math.inf]
+    counts = Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(counts.select("v", "n"))
     within = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.withColumn("upto", F.sum("n").over(within))
     totals = sorted((r["bucket"], r["bn"]) for r in counts.groupBy("bucket").agg(F.sum("n").alias("bn")).collect())
     offsets, running = [], 0
     for b, bn in totals:
-        offsets.append((float(b), int(running)))
+        offsets.append((b, int(running)))
         running += bn
-    offset_df = df.sparkSession.createDataFrame(offsets, "bucket double, offset long")
+    offset_df = counts.sparkSession.createDataFrame(offsets, "bucket double, offset long")
     # One row per bucket: bounded by distinct / bucket_values.
     placed = ranked.join(F.broadcast(offset_df), "bucket").select(
         "v", (F.col("offset") + F.col("upto") - F.col("n")).alias("first_rank"), (F.col("offset") + F.col("upto")).alias("end_rank")
@@ -95,27 +87,19 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], bucket_valu
 def numeric_summary(df: DataFrame, cols: Sequence[str], bucket_values: int = 1_000_000) -> DataFrame:
     """count, mean, sample deviation, min, exact interpolated quartiles and max per column.
 
-    Moments come from one aggregate pass; quartiles from
-    :func:`exact_quantiles`, which never gathers a column in one place.
+    ``df`` is read twice: for the distinct values of all columns, which are
+    written for :func:`exact_quantiles`, and for everything else.
     """
-    parts = []
+    counts = materialize(distinct_counts(df, cols), "distinct_values")
+    quartiles = {c: exact_quantiles(counts.where(F.col("column_name") == c), QUARTILES, bucket_values) for c in cols}
+    aggs, rows = [], []
     for c in cols:
-        q = exact_quantiles(df, c, QUARTILES, bucket_values)
-        parts.append(
-            _moments(df, c).select(
-                F.lit(c).alias("column_name"),
-                F.col("count").cast("long").alias("count"),
-                "mean",
-                "std",
-                "min",
-                *[F.lit(x).cast("double").alias(name) for x, name in zip(q, ("p25", "p50", "p75"))],
-                "max",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        v = F.col(c).cast("double")
+        moments = {"count": F.count(v), "mean": F.avg(v), "std": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)}
+        found = [F.lit(q).cast("double").alias(name) for q, name in zip(quartiles[c], ("p25", "p50", "p75"))]
+        aggs.append(F.struct(F.lit(c).alias("column_name"), *[m.alias(name) for name, m in moments.items()], *found).alias(c))
+        rows.append(F.col(c))
+    return df.agg(*aggs).select(F.inline(F.array(*rows))).select(*SUMMARY_COLUMNS)
 
 
 def approx_numeric_summary(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:

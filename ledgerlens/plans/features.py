@@ -17,7 +17,7 @@ from ledgerlens.operators.features import DEFAULT_HORIZON_DAYS
 from ledgerlens.operators.periods import DEFAULT_CUTOFF, DEFAULT_RECENT_DAYS
 from ledgerlens.operators.ranking import preview, top_k
 from ledgerlens.schema import FEATURE_COLUMNS
-from ledgerlens.session import run_dir, table_path
+from ledgerlens.session import materialize, run_dir, table_path
 from ledgerlens.sources.files import read_features, write_features
 from ledgerlens.sources.invoices import read_invoice_lines
 
@@ -34,9 +34,14 @@ def compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.compact_raw_lines(raw_lines(spark, tables_dir))
 
 
+def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines collapsed to invoices and written once, for jobs that read them several times."""
+    return materialize(compact(spark, tables_dir), "invoice_totals")
+
+
 def feature_table(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF, **kwargs) -> DataFrame:
-    """The customer feature table built from the raw lines in ``tables_dir``."""
-    return features.customer_features(compact(spark, tables_dir), cutoff, **kwargs)
+    """The customer feature table built from the raw lines in ``tables_dir``, which are read once."""
+    return features.customer_features(invoice_totals(spark, tables_dir), cutoff, **kwargs)
 
 
 # -- cleaning ---------------------------------------------------------------
@@ -87,7 +92,7 @@ def time_anchors(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUT
 
 def period_summary(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Lines, invoices, customers and spend per period."""
-    return periods.period_summary(compact(spark, tables_dir), cutoff)
+    return periods.period_summary(invoice_totals(spark, tables_dir), cutoff)
 
 
 # -- sequences --------------------------------------------------------------
@@ -110,8 +115,9 @@ def invoice_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_invoice_gap(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Mean whole-day gap between consecutive invoices, per calibration customer."""
-    means = gaps.mean_invoice_gap(compact(spark, tables_dir))
-    customers = feature_table(spark, tables_dir, cutoff).select("customer_id")
+    totals = invoice_totals(spark, tables_dir)
+    means = gaps.mean_invoice_gap(totals)
+    customers = totals.where(F.col("ts") < ts_literal(cutoff)).select("customer_id").distinct()
     return customers.join(means, "customer_id", "left").select("customer_id", "avg_days_between_invoices")
 
 
@@ -119,7 +125,7 @@ def mean_invoice_gap(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT
 
 
 def _feature_columns(spark: SparkSession, tables_dir: str, *cols: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    return feature_table(spark, tables_dir, cutoff).select("customer_id", *cols)
+    return feature_table(spark, tables_dir, cutoff, columns=("customer_id", *cols))
 
 
 def customer_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,8 +200,7 @@ def holdout_value(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CU
 
 def population_rates(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Purchase frequency, repeat rate and churn rate over calibration customers."""
-    customers = feature_table(spark, tables_dir, cutoff).select("frequency")
-    return features.population_rates(customers)
+    return features.population_rates(feature_table(spark, tables_dir, cutoff, columns=("frequency",)))
 
 
 # -- feature tables ---------------------------------------------------------
@@ -213,12 +218,12 @@ def calibration_only_features(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def build_holdout_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features plus observed later spend, for customers who bought in both periods."""
-    return features.holdout_training_set(compact(spark, tables_dir), how="inner")
+    return features.holdout_training_set(invoice_totals(spark, tables_dir), how="inner")
 
 
 def holdout_training_set_with_zeros(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features plus observed later spend, 0 for calibration customers who did not return."""
-    return features.holdout_training_set(compact(spark, tables_dir), how="left")
+    return features.holdout_training_set(invoice_totals(spark, tables_dir), how="left")
 
 
 def feature_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -228,11 +233,7 @@ def feature_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFra
 
 def top_projected_customers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k customers with the highest projected 90-day value, ties to the lower id."""
-    # Only projected value is needed, so the plan stays lazy: no population
-    # rates are computed and the per-customer table is not written out.
-    feats = feature_table(spark, tables_dir, horizon_days=DEFAULT_HORIZON_DAYS, materialized=False).select(
-        "customer_id", "projected_clv"
-    )
+    feats = feature_table(spark, tables_dir, horizon_days=DEFAULT_HORIZON_DAYS, columns=("customer_id", "projected_clv"))
     best = top_k(feats, [F.col("projected_clv").desc(), F.col("customer_id").asc()], k)
     return best.select("rank", "customer_id", "projected_clv")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import modeling as M
 from ledgerlens.operators import reports
 from ledgerlens.operators.features import holdout_training_set
-from ledgerlens.plans.features import compact, feature_table
+from ledgerlens.plans.features import feature_table, invoice_totals
 from ledgerlens.schema import MODEL_INPUTS
 from ledgerlens.session import run_dir
 from ledgerlens.sources.model_store import save_model
@@ -196,7 +196,7 @@ def train_heuristic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_holdout_value_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares of observed later spend on the six forecasting features, with test R^2 and MSE."""
     inputs, label = M.PRESETS["holdout"]
-    labelled = holdout_training_set(compact(spark, tables_dir), how="inner")
+    labelled = holdout_training_set(invoice_totals(spark, tables_dir), how="inner")
     train, test = M.train_test_split(labelled)
     train_i = M.impute_mean(train, ["avg_days_between_orders"])
     test_i = M.impute_mean(test, ["avg_days_between_orders"], fit_on=train)

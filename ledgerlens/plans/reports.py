@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ledgerlens.operators import profiling, reports
 from ledgerlens.operators.features import holdout_training_set
 from ledgerlens.operators.ranking import top_k_per_group
-from ledgerlens.plans.features import compact, feature_table, raw_lines
+from ledgerlens.plans.features import feature_table, invoice_totals, raw_lines
 from ledgerlens.schema import CORRELATION_COLUMNS, FEATURE_COLUMNS, MODEL_INPUTS, SCORE_EXPORTS_SCHEMA
 from ledgerlens.session import run_dir, table_path
 from ledgerlens.sources.files import read_csv, write_csv
@@ -136,7 +136,7 @@ def lines_per_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlations among six features, the heuristic value and observed later spend."""
-    labelled = holdout_training_set(compact(spark, tables_dir), how="inner")
+    labelled = holdout_training_set(invoice_totals(spark, tables_dir), how="inner")
     return profiling.correlation_matrix(labelled, CORRELATION_COLUMNS)
 
 

@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from ledgerlens.operators import features, scoring, uploads
+from ledgerlens.operators import scoring, uploads
 from ledgerlens.plans import features as jobs
 from ledgerlens.plans import models
 from ledgerlens.plans import reports
@@ -19,22 +19,26 @@ def plan_text(df):
     return out.getvalue()
 
 
-def test_feature_base_reads_lines_once(spark, sf01):
-    base = features.customer_base(jobs.compact(spark, sf01), materialized=False)
-    base.collect()  # the final adaptive plan shows the reused shuffle
-    plan = plan_text(base)
-    head = plan.split("\n\n")[0]
-    assert "== Final Plan ==" in head
-    final = head.split("== Initial Plan ==")[0]
-    assert final.count("Scan parquet") == 1
-    assert "ReusedExchange" in final
-    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
-    assert pushed and all("IsNotNull(customer_id)" in p and "IsNotNull(invoice_date)" in p for p in pushed)
+def test_invoice_totals_read_few_columns_once(spark, sf01):
+    plan = plan_text(jobs.compact(spark, sf01))
+    assert plan.split("\n\n")[0].count("Scan parquet") == 1
+    assert "IsNotNull(invoice_date)" in plan
     read = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert "description" not in read and "country" not in read and "stock_code" not in read
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_features_read_raw_lines_only_for_the_totals(spark, sf01):
+    for plan in (plan_text(jobs.feature_table(spark, sf01)), plan_text(jobs.top_projected_customers(spark, sf01)), plan_text(jobs.mean_invoice_gap(spark, sf01))):
+        # Subqueries are part of the text.
+        assert "Scan parquet" in plan and "invoice_lines.parquet" not in plan
+
+
+def test_single_features_skip_gaps_and_rates(spark, sf01):
+    plan = plan_text(jobs.customer_frequency(spark, sf01))
+    assert "Window" not in plan and "Join" not in plan
+
+
 def test_top_k_per_export_limits_before_shuffle(spark, sf01):
     plan = plan_text(reports.top_predicted_customers(spark, sf01))
     assert "WindowGroupLimit" in plan

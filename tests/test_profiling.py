@@ -11,17 +11,18 @@ def test_exact_quantiles_match_numpy_across_bucket_sizes(spark):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.integers(-50, 50, 3000), rng.normal(0, 1, 500).round(4), [7.0] * 800])
     rows = [(float(v),) for v in values] + [(None,)] * 5
-    df = spark.createDataFrame(rows, "x double")
+    counts = profiling.distinct_counts(spark.createDataFrame(rows, "x double"), ["x"])
     probs = (0.0, 0.25, 0.5, 0.75, 0.99, 1.0)
     want = np.quantile(values, probs)
     for bucket_values in (10**6, 400, 37):
-        got = profiling.exact_quantiles(df, "x", probs, bucket_values)
+        got = profiling.exact_quantiles(counts, probs, bucket_values)
         assert np.allclose(got, want, rtol=1e-12, atol=1e-12), bucket_values
 
 
 def test_exact_quantiles_small_inputs(spark):
-    assert profiling.exact_quantiles(spark.createDataFrame([(None,)], "x double"), "x", (0.5,)) == [None]
-    assert profiling.exact_quantiles(spark.createDataFrame([(4.0,)], "x double"), "x", (0.25, 0.75)) == [4.0, 4.0]
+    counted = lambda value: profiling.distinct_counts(spark.createDataFrame([(value,)], "x double"), ["x"])
+    assert profiling.exact_quantiles(counted(None), (0.5,)) == [None]
+    assert profiling.exact_quantiles(counted(4.0), (0.25, 0.75)) == [4.0, 4.0]
 
 
 def test_numeric_summary_matches_pandas(spark):
