@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int = 10, rank_col: str = "rank") -> DataFrame:
     """The k first rows by ``order`` with a 1-based rank.
@@ -37,3 +39,20 @@ def top_k_per_group(
 def preview(df: DataFrame, order_by: Sequence[str | Column], n: int = 5) -> DataFrame:
     """The first n rows in the given order, as a quick look at a table."""
     return df.orderBy(*order_by).limit(n)
+
+
+def number_in_order(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add each row's place in the order of the whole table, gapless from 0.
+
+    Rows are written in ranges of the order, numbered within their range and
+    shifted by the sizes of the ranges before it, so no task sorts the whole
+    table.  ``order`` has to tell all rows apart.
+    """
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    # One row per range.
+    sizes = sorted((row["_range"], row["count"]) for row in ranges.groupBy("_range").count().collect())
+    starts = [(number, sum(size for _, size in sizes[:k])) for k, (number, _) in enumerate(sizes)]
+    offsets = df.sparkSession.createDataFrame(starts, "_range int, _start long")
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    placed = ranges.withColumn(name, within).join(F.broadcast(offsets), "_range")
+    return placed.withColumn(name, F.col(name) + F.col("_start")).drop("_range", "_start")

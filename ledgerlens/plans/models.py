@@ -16,7 +16,7 @@ from ledgerlens.operators import reports
 from ledgerlens.operators.features import holdout_training_set
 from ledgerlens.plans.features import feature_table, invoice_totals
 from ledgerlens.schema import MODEL_INPUTS
-from ledgerlens.session import run_dir
+from ledgerlens.session import materialize, run_dir
 from ledgerlens.sources.model_store import save_model
 
 PROJECTION_INPUTS, PROJECTION_LABEL = M.PRESETS["projection"]
@@ -181,27 +181,37 @@ def select_best_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
     return metrics.select("*", (F.col("model") == best).alias("selected"))
 
 
+def _imputed_split(feats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(train, test) rows with missing mean gaps replaced by the training mean."""
+    train, test = M.train_test_split(feats)
+    gap = ["avg_days_between_orders"]
+    return M.impute_mean(train, gap), M.impute_mean(test, gap, fit_on=train)
+
+
+def heuristic_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(train, test) rows for models of the heuristic value."""
+    return _imputed_split(feature_table(spark, tables_dir).where(F.col("heuristic_clv").isNotNull()))
+
+
+def holdout_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(train, test) rows for models of observed later spend."""
+    return _imputed_split(materialize(holdout_training_set(invoice_totals(spark, tables_dir), how="inner"), "holdout_rows"))
+
+
 def train_heuristic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares of the heuristic value on the other ten features, gaps imputed by the training mean."""
     inputs, label = M.PRESETS["heuristic"]
-    feats = feature_table(spark, tables_dir).where(F.col(label).isNotNull())
-    train, test = M.train_test_split(feats)
-    train_i = M.impute_mean(train, ["avg_days_between_orders"])
-    test_i = M.impute_mean(test, ["avg_days_between_orders"], fit_on=train)
-    model = M.fit_linear(train_i, inputs, label)
-    m = M.regression_metrics(M.predict(model, test_i), label)
+    train, test = heuristic_split(spark, tables_dir)
+    m = M.regression_metrics(M.predict(M.fit_linear(train, inputs, label), test), label)
     return m.select(F.lit(train.count()).cast("long").alias("n_train"), F.col("n").alias("n_test"), "mse", "r2")
 
 
 def fit_holdout_value_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares of observed later spend on the six forecasting features, with test R^2 and MSE."""
     inputs, label = M.PRESETS["holdout"]
-    labelled = holdout_training_set(invoice_totals(spark, tables_dir), how="inner")
-    train, test = M.train_test_split(labelled)
-    train_i = M.impute_mean(train, ["avg_days_between_orders"])
-    test_i = M.impute_mean(test, ["avg_days_between_orders"], fit_on=train)
-    model = M.fit_linear(train_i, inputs, label)
-    m = M.regression_metrics(M.predict(model, test_i), label).first()
+    train, test = holdout_split(spark, tables_dir)
+    model = M.fit_linear(train, inputs, label)
+    m = M.regression_metrics(M.predict(model, test), label).first()
     lr = model.stages[-1]
     rows = [(n, float(v)) for n, v in zip(inputs, lr.coefficients.toArray())]
     rows += [("intercept", float(lr.intercept)), ("test_r2", m["r2"]), ("test_mse", m["mse"])]
@@ -220,28 +230,57 @@ def residual_histogram(spark: SparkSession, tables_dir: str, bins: int = 30) ->
     return reports.equal_width_histogram(resid, "residual", bins=bins, lo_col="lo", hi_col="hi")
 
 
-def select_clv_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model selection on the heuristic label: impute, split, fit least squares and a tuned forest.
+def model_report(model: PipelineModel, train: DataFrame, test: DataFrame, label: str, out_dir: str, bins: int = 30) -> DataFrame:
+    """(part, name, value) rows on a fitted model: test metrics, residuals, and every importance or coefficient.
 
-    One row per model with test metrics; the forest row names its tuned
-    settings and both rows carry the model's top feature (largest absolute
-    coefficient for least squares, largest importance for the forest).
+    Label and prediction of every test row, and a histogram of the residuals,
+    are written to ``out_dir``.
     """
+    spark = train.sparkSession
+    scored = M.predict(model, test)
+    reports.actual_vs_predicted(scored, label).write.parquet(f"{out_dir}/predictions")
+    judged = spark.read.parquet(f"{out_dir}/predictions")
+    reports.equal_width_histogram(judged, "residual", bins=bins).write.parquet(f"{out_dir}/residual_histogram")
+
+    metrics = M.regression_metrics(judged, "actual", "predicted").first()
+    r = F.col("residual")
+    residual = judged.agg(F.avg(r).alias("mean"), F.stddev_pop(r).alias("std"), F.min(r).alias("min"), F.max(r).alias("max")).first()
+    rows = [("metric", name, value) for name, value in (("n_train", train.count()), ("n_test", metrics["n"]), ("r2", metrics["r2"]), ("mse", metrics["mse"]))]
+    rows += [("residual", name, value) for name, value in residual.asDict().items()]
+    fitted = model.stages[-1]
+    if hasattr(fitted, "featureImportances"):
+        rows += [("importance", name, value) for name, value in zip(M.model_inputs(model), fitted.featureImportances.toArray())]
+    else:
+        rows += [("coefficient", name, value) for name, value in zip(M.model_inputs(model), fitted.coefficients.toArray())]
+        rows.append(("coefficient", "intercept", fitted.intercept))
+    return spark.createDataFrame([(part, name, None if value is None else float(value)) for part, name, value in rows], "part string, name string, value double")
+
+
+def forest_diagnostics_report(spark: SparkSession, tables_dir: str, trees: int = 100, out_dir: str | None = None) -> DataFrame:
+    """Test metrics, residuals and every importance of a forest of the heuristic value; no rows without a label."""
     inputs, label = M.PRESETS["heuristic"]
-    feats = feature_table(spark, tables_dir).where(F.col(label).isNotNull())
-    train, test = M.train_test_split(feats)
-    train_i = M.impute_mean(train, ["avg_days_between_orders"])
-    test_i = M.impute_mean(test, ["avg_days_between_orders"], fit_on=train)
-    n_train = train_i.count()
-    linear = M.fit_linear(train_i, inputs, label)
-    forest, results = M.tune_forest(train_i, inputs, label, trees=(100, 200), depths=(5, 10, None), min_leaves=(1, 2))
-    lin_row = _metrics_row("linear", linear, test_i, label, n_train)
-    rf_row = _metrics_row("tuned_forest", forest, test_i, label, n_train)
-    coefs = M.linear_coefficients(linear).where(F.col("term") != "intercept")
-    top_coef = coefs.orderBy(F.abs("coefficient").desc(), "term").first()["term"]
-    top_imp = M.feature_importances(forest).first()["feature"]
-    rf = forest.stages[-1]
-    settings = f"trees={rf.getNumTrees},max_depth={rf.getOrDefault('maxDepth')},min_leaf={rf.getOrDefault('minInstancesPerNode')}"
-    return lin_row.select("*", F.lit(top_coef).alias("top_feature"), F.lit(None).cast("string").alias("settings")).unionByName(
-        rf_row.select("*", F.lit(top_imp).alias("top_feature"), F.lit(settings).alias("settings"))
-    )
+    train, test = heuristic_split(spark, tables_dir)
+    if train.isEmpty():
+        return spark.createDataFrame([], "part string, name string, value double")
+    return model_report(M.fit_forest(train, inputs, label, trees=trees), train, test, label, out_dir or run_dir(spark, "forest_report"))
+
+
+def select_clv_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Model selection on the heuristic label: least squares against a forest tuned by cross-validation.
+
+    For each model the rows of :func:`model_report`, and for the forest the settings chosen.
+    """
+    out_dir = out_dir or run_dir(spark, "model_selection")
+    inputs, label = M.PRESETS["heuristic"]
+    train, test = heuristic_split(spark, tables_dir)
+    linear = M.fit_linear(train, inputs, label)
+    forest, _ = M.tune_forest(train, inputs, label)
+    tuned = forest.stages[-1]
+    settings = {"trees": tuned.getNumTrees, "max_depth": tuned.getOrDefault("maxDepth"), "min_leaf": tuned.getOrDefault("minInstancesPerNode")}
+    chosen = spark.createDataFrame([("setting", name, float(value)) for name, value in settings.items()], "part string, name string, value double")
+    found = {
+        "linear": model_report(linear, train, test, label, f"{out_dir}/linear"),
+        "tuned_forest": model_report(forest, train, test, label, f"{out_dir}/tuned_forest").union(chosen),
+    }
+    one, other = (rows.select(F.lit(name).alias("model"), "*") for name, rows in found.items())
+    return one.union(other)
