@@ -45,6 +45,7 @@ def _lines(uploads: DataFrame, width: int) -> DataFrame:
     lines = F.split(F.col("content"), "\r?\n")
     return uploads.select(
         "upload_id",
+        lines.getItem(0).alias("header_line"),
         _fields(lines.getItem(0), width, fill="").alias("header"),
         F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda x: x != "").alias("data"),
     )
@@ -55,8 +56,10 @@ def missing_inputs(header: Column, required: Sequence[str] = MODEL_INPUTS) -> Co
     return F.filter(F.array(*[F.lit(c) for c in required]), lambda name: ~F.array_contains(header, name))
 
 
-def validate_uploads(uploads: DataFrame, required: Sequence[str] = MODEL_INPUTS, width: int | None = None) -> DataFrame:
-    """Per upload: accepted, the missing required names and the number of non-empty data lines."""
+def validate_uploads(
+    uploads: DataFrame, required: Sequence[str] = MODEL_INPUTS, width: int | None = None, keep_header: bool = False
+) -> DataFrame:
+    """Per upload: accepted, the missing required names, the number of non-empty data lines and, if asked, the header."""
     width = width or max_header_width(uploads)
     parsed = _lines(uploads, width)
     missing = missing_inputs(F.col("header"), required)
@@ -65,6 +68,7 @@ def validate_uploads(uploads: DataFrame, required: Sequence[str] = MODEL_INPUTS,
         (F.size(missing) == 0).alias("accepted"),
         missing.alias("missing"),
         F.size("data").cast("long").alias("data_rows"),
+        *(["header_line"] if keep_header else []),
     )
 
 
@@ -113,8 +117,3 @@ def parse_uploads(
     ]
     extra = ["line"] if keep_line else []
     return rows.select("upload_id", "row_no", _whole_number(ident).alias("customer_id"), *typed, *extra)
-
-
-def upload_header_lines(uploads: DataFrame) -> DataFrame:
-    """(upload_id, header line text) of each upload."""
-    return uploads.select("upload_id", F.split(F.col("content"), "\r?\n").getItem(0).alias("header_line"))

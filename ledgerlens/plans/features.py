@@ -19,7 +19,7 @@ from ledgerlens.operators.ranking import preview, top_k
 from ledgerlens.schema import FEATURE_COLUMNS
 from ledgerlens.session import materialize, run_dir, table_path
 from ledgerlens.sources.files import read_features, write_features
-from ledgerlens.sources.invoices import read_invoice_lines
+from ledgerlens.sources.invoices import SHOP_HEADERS, read_invoice_lines
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,6 +52,17 @@ def clean_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_lines(spark, tables_dir)
 
 
+def import_invoices(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load the shop system's invoice CSV into a typed table, and return the table.
+
+    Columns are matched by header.  A quantity, price or customer id that is no
+    number fails the job; all text stays as it is.
+    """
+    out_dir = out_dir or run_dir(spark, "imported_lines")
+    read_invoice_lines(spark, csv_path, "csv").select(*SHOP_HEADERS.values()).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def quarantine_invoice_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every raw line cleaning drops, with the first rule it fails, written to its own table.
 

@@ -22,14 +22,16 @@ from ledgerlens.sources.model_store import save_model
 PROJECTION_INPUTS, PROJECTION_LABEL = M.PRESETS["projection"]
 
 
-def split_features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(train, test) feature rows."""
-    return M.train_test_split(feature_table(spark, tables_dir))
+def split_features(spark: SparkSession, tables_dir: str, feats: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(train, test) rows with the inputs and label of the projection model, from ``feats`` or the raw lines."""
+    if feats is None:
+        feats = materialize(feature_table(spark, tables_dir, columns=("customer_id", *PROJECTION_INPUTS, PROJECTION_LABEL)), "model_rows")
+    return M.train_test_split(feats)
 
 
-def deployed_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
+def deployed_model(spark: SparkSession, tables_dir: str, feats: DataFrame | None = None) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """The deployed linear model fitted on training customers, with the train and test rows."""
-    train, test = split_features(spark, tables_dir)
+    train, test = split_features(spark, tables_dir, feats)
     return M.fit_linear(train, PROJECTION_INPUTS, PROJECTION_LABEL), train, test
 
 

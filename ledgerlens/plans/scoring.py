@@ -17,7 +17,7 @@ from ledgerlens.operators import scoring, uploads
 from ledgerlens.plans.features import feature_table
 from ledgerlens.plans.models import deployed_model
 from ledgerlens.schema import INTEGER_INPUTS, MODEL_INPUTS
-from ledgerlens.session import run_dir, table_path
+from ledgerlens.session import materialize, run_dir, table_path
 from ledgerlens.sources.files import read_csv, read_features, write_features, write_predictions
 from ledgerlens.sources.invoices import read_feature_uploads, read_what_if_entries
 from ledgerlens.sources.model_store import load_model, save_model
@@ -43,9 +43,12 @@ LINE_WRITE_OPTIONS = {
 }
 
 
-def publish_deployed_model(spark: SparkSession, tables_dir: str, model_dir: str) -> PipelineModel:
-    """Fit the deployed model, save it under ``model_dir`` and return the copy loaded back."""
-    model, _, _ = deployed_model(spark, tables_dir)
+def publish_deployed_model(spark: SparkSession, tables_dir: str, model_dir: str, feats: DataFrame | None = None) -> PipelineModel:
+    """Fit the deployed model, save it under ``model_dir`` and return the copy loaded back.
+
+    ``feats`` is the feature table, if the caller has it already.
+    """
+    model, _, _ = deployed_model(spark, tables_dir, feats)
     save_model(model, model_dir)
     loaded, _ = load_model(model_dir)
     return loaded
@@ -54,14 +57,15 @@ def publish_deployed_model(spark: SparkSession, tables_dir: str, model_dir: str)
 def score_customer_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every customer of the exported feature table and write the predictions file.
 
-    The feature table is exported as CSV and read back by column name, the
-    saved model is loaded with its ordered inputs, and the predictions are
-    written as UTF-8 CSV with a header; the result is that file read back.
+    The feature table is exported as CSV and read back by column name.  The
+    model is fitted on it, saved and loaded with its ordered inputs, and the
+    predictions are written as UTF-8 CSV with a header; the result is that file
+    read back.
     """
     out_dir = out_dir or run_dir(spark, "scored_features")
     write_features(feature_table(spark, tables_dir), f"{out_dir}/features")
-    model = publish_deployed_model(spark, tables_dir, f"{out_dir}/model")
     feats = read_features(spark, f"{out_dir}/features")
+    model = publish_deployed_model(spark, tables_dir, f"{out_dir}/model", feats)
     scored = scoring.score_customers(model, feats.select("customer_id", *MODEL_INPUTS))
     write_predictions(scored, f"{out_dir}/predictions")
     return read_csv(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA).select(*PREDICTIONS_SCHEMA.fieldNames())
@@ -85,17 +89,17 @@ def score_uploads(model: PipelineModel, files: DataFrame, out_dir: str | None =
     uploads, with their missing names, are written to ``rejected``.
     """
     width = uploads.max_header_width(files)
-    rows = uploads.parse_uploads(files, width=width, keep_line=True)
-    scored = scoring.score_customers(model, rows)
+    scored = scoring.score_customers(model, uploads.parse_uploads(files, width=width, keep_line=True))
     if out_dir is not None:
+        spark = files.sparkSession
+        scored.write.parquet(f"{out_dir}/rows")
+        scored = spark.read.schema(scored.schema).parquet(f"{out_dir}/rows")
+        checked = materialize(uploads.validate_uploads(files, width=width, keep_header=True), "checked_uploads")
+        checked.where(~F.col("accepted")).drop("header_line").write.parquet(f"{out_dir}/rejected")
+
         text_pred = F.coalesce(F.col("predicted_clv").cast("string"), F.lit(""))
         body = scored.select("upload_id", F.col("row_no").alias("line_no"), F.concat("line", F.lit(","), text_pred).alias("value"))
-        accepted = uploads.validate_uploads(files, width=width).where("accepted").select("upload_id")
-        head = (
-            uploads.upload_header_lines(files)
-            .join(accepted, "upload_id")
-            .select("upload_id", F.lit(0).alias("line_no"), F.concat("header_line", F.lit(",predicted_clv")).alias("value"))
-        )
+        head = checked.where("accepted").select("upload_id", F.lit(0).alias("line_no"), F.concat("header_line", F.lit(",predicted_clv")).alias("value"))
         (
             head.unionByName(body)
             .repartition("upload_id")
@@ -105,8 +109,6 @@ def score_uploads(model: PipelineModel, files: DataFrame, out_dir: str | None =
             .options(**LINE_WRITE_OPTIONS)
             .csv(f"{out_dir}/predictions")
         )
-        rejected = uploads.validate_uploads(files, width=width).where(~F.col("accepted"))
-        rejected.write.parquet(f"{out_dir}/rejected")
     return scored.select("upload_id", "row_no", "customer_id", "predicted_clv")
 
 
@@ -116,6 +118,30 @@ def read_upload_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     return text.select("upload_id", "value")
 
 
+def rescore_files(model: PipelineModel, files_dir: str, out_dir: str) -> DataFrame:
+    """Score saved prediction files again and tell how far each file's predictions have moved.
+
+    ``files_dir`` has a folder ``export_id=N`` for each export with its CSV
+    file.  Columns are matched by each file's own header.  Files that lack a
+    model input or the old prediction are written to ``rejected`` in
+    ``out_dir``, with the missing names, and left out.
+    """
+    spark, columns = SparkSession.active(), (*MODEL_INPUTS, "predicted_clv")
+    found = spark.read.text(files_dir, wholetext=True)
+    files = found.select(F.col("export_id").cast("long").alias("upload_id"), F.col("value").alias("content"))
+    width = uploads.max_header_width(files)
+    uploads.validate_uploads(files, columns, width).where(~F.col("accepted")).write.parquet(f"{out_dir}/rejected")
+    scored = scoring.score_customers(model, uploads.parse_uploads(files, columns, width), "rescored")
+    change = F.abs(F.col("rescored") - F.col("predicted_clv"))
+    return scored.groupBy(F.col("upload_id").alias("export_id")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("predicted_clv").alias("exported_mean"),
+        F.avg("rescored").alias("rescored_mean"),
+        F.avg(change).alias("mean_abs_change"),
+        F.max(change).alias("max_abs_change"),
+    )
+
+
 def score_feature_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse, validate and score every uploaded feature file, one predictions file per accepted upload."""
     out_dir = out_dir or run_dir(spark, "scored_uploads")

@@ -48,14 +48,15 @@ def write_predictions(scored: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, optional: Sequence[str] = ()
+    spark: SparkSession, path: str, schema: T.StructType | None = None, optional: Sequence[str] = (), multiline: bool = False
 ) -> DataFrame:
     """Read CSV files with a header.
 
     With a schema, declared columns are cast by name and any other column in
-    the file is kept as text.  A column in ``optional`` may be missing.
+    the file is kept as text.  A column in ``optional`` may be missing.  With
+    ``multiline``, quoted fields may hold line breaks; each file is then one task.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", multiline).csv(path)
     return raw if schema is None else cast_columns(raw, schema, optional)
 
 

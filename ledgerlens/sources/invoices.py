@@ -60,10 +60,12 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
     """Raw invoice lines: one row per line, invoice date still text.
 
     CSV files may have the shop system's own headers and lack the arrival time.
+    Their fields may hold line breaks; empty ones are null.
     """
     if fmt != "csv":
         return read_table(spark, path, INVOICE_LINES_SCHEMA, fmt)
-    raw = read_csv(spark, path).withColumnsRenamed(SHOP_HEADERS)
+    raw = read_csv(spark, path, multiline=True).withColumnsRenamed(SHOP_HEADERS)
+    raw = raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
     if "received_ts" not in raw.columns:
         raw = raw.withColumn("received_ts", F.lit(None).cast("string"))
     return _conform(cast_columns(raw, INVOICE_LINES_SCHEMA), INVOICE_LINES_SCHEMA)
