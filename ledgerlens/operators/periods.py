@@ -29,11 +29,6 @@ def time_anchors(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     )
 
 
-def snapshot_value(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Column:
-    """The latest calibration sale time as a scalar expression."""
-    return time_anchors(lines, cutoff).select("snapshot_ts").scalar()
-
-
 def max_ts_value(lines: DataFrame) -> Column:
     """The latest sale time as a scalar expression."""
     return lines.agg(F.max("ts")).scalar()
@@ -60,13 +55,6 @@ def split_by_cutoff(clean: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame
     )
 
 
-def calibration_and_holdout(clean: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
-    """The two periods as separate DataFrames (two filters on one lazy plan)."""
-    ts = F.col("ts")
-    c = ts_literal(cutoff)
-    return clean.where(ts < c), clean.where(ts >= c)
-
-
 def trailing_window(clean: DataFrame, days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
     """Clean lines at most ``days`` before the latest sale time, edge included."""
     start = window_start(max_ts_value(clean), days)

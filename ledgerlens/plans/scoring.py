@@ -112,12 +112,6 @@ def score_uploads(model: PipelineModel, files: DataFrame, out_dir: str | None =
     return scored.select("upload_id", "row_no", "customer_id", "predicted_clv")
 
 
-def read_upload_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The per-upload predictions files written by :func:`score_uploads`, one line per row."""
-    text = spark.read.text(f"{out_dir}/predictions")
-    return text.select("upload_id", "value")
-
-
 def rescore_files(model: PipelineModel, files_dir: str, out_dir: str) -> DataFrame:
     """Score saved prediction files again and tell how far each file's predictions have moved.
 

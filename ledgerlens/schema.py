@@ -113,7 +113,6 @@ HOLDOUT_INPUTS = (
     "customer_age_days",
     "avg_days_between_orders",
 )
-HOLDOUT_TABLE_COLUMNS = FEATURE_COLUMNS[:8] + ("holdout_value",)
 
 # Features whose pairwise correlations the exploration report shows.
 CORRELATION_COLUMNS = HOLDOUT_INPUTS + ("heuristic_clv", "holdout_value")

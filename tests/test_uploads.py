@@ -1,7 +1,6 @@
 """Upload validation and parsing against a plain Python reading of the same CSV text."""
 
 import csv
-import io
 import os
 
 import pytest
