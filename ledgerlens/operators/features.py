@@ -21,8 +21,9 @@ Plan, from the bottom up:
 4. The global times (latest calibration sale, latest sale) and the
    population rates are one-row aggregates used as scalar subqueries.
 
-The same functions accept the compacted rows that the streaming job keeps as
-state, because every step only adds counts and spends.
+The streaming job uses the same functions on compacted rows that it keeps as
+state, because every step only adds counts and spends.  It updates what depends
+on a customer's own lines (``customer_history``) and works out the rest on reading.
 """
 
 from __future__ import annotations
@@ -152,6 +153,7 @@ def line_gap_totals(compact: DataFrame) -> DataFrame:
             F.sum("n").alias("n_lines"),
             F.count(F.lit(1)).alias("active_days"),
             F.sum("day_total").alias("dated_spend"),
+            F.max("last_ts").alias("last_ts"),
         )
     )
 
@@ -222,6 +224,26 @@ def customer_base(
     return metrics.select("*", snapshot.alias("snapshot_ts"), latest.alias("max_ts"))
 
 
+def customer_history(compact: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """What :func:`customer_base` holds of a customer whatever the others buy: all but the recent window and the anchors."""
+    never = F.lit(None).cast("timestamp_ntz")
+    metrics = customer_metrics(invoice_metrics(compact, cutoff, never)).drop("recent_frequency", "recent_spend")
+    return metrics.join(line_gap_totals(compact).drop("n_lines"), "customer_id", "left")
+
+
+def base_from_history(history: DataFrame, compact: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
+    """:func:`customer_base` from the :func:`customer_history` of all customers.
+
+    Of ``compact`` only the rows of the recent window are needed.
+    """
+    anchors = history.agg(F.struct(F.max("last_calib_ts").alias("snapshot_ts"), F.max("last_ts").alias("max_ts"))).scalar()
+    latest = anchors.getField("max_ts")
+    invoices = compact.where(F.col("ts") >= window_start(latest, recent_days)).groupBy("customer_id", "invoice_no").agg(F.sum("spend").alias("spend"))
+    recent = invoices.groupBy("customer_id").agg(F.count("invoice_no").alias("recent_frequency"), F.sum("spend").alias("recent_spend"))
+    joined = history.join(recent, "customer_id", "left").fillna(0, ["recent_frequency"])
+    return joined.select("*", anchors.getField("snapshot_ts").alias("snapshot_ts"), latest.alias("max_ts"))
+
+
 def time_anchor_values(compact: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Column:
     """Scalar struct (snapshot_ts, max_ts): latest sale before the cutoff and latest sale."""
     ts = F.col("ts")
@@ -251,8 +273,19 @@ def customer_features(
     population rates are only worked out if asked for.  ``extra`` names
     additional raw metrics to keep, e.g. ``holdout_spend``.
     """
+    base = customer_base(compact, cutoff, recent_days, history, "avg_days_between_orders" in columns)
+    return derive_features(base, margin, horizon_days, extra, columns)
+
+
+def derive_features(
+    base: DataFrame,
+    margin: float = DEFAULT_MARGIN,
+    horizon_days: int = DEFAULT_HORIZON_DAYS,
+    extra: tuple[str, ...] = (),
+    columns: tuple[str, ...] = FEATURE_COLUMNS,
+) -> DataFrame:
+    """The features of :func:`customer_features` from the metrics of :func:`customer_base`."""
     gaps, rated = "avg_days_between_orders" in columns, "heuristic_clv" in columns
-    base = customer_base(compact, cutoff, recent_days, history, gaps)
     if rated:
         # The rates and the rows both read the per-customer metrics.
         base = materialize(base, "customer_base")

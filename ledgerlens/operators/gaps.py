@@ -31,10 +31,15 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 1024) -> DataFrame:
     """Each row repeated ``count_col`` times (rows with a count below 1 disappear).
 
     Two nested explodes of at most ``chunk`` and ``count / chunk`` elements
-    keep every generated array small, however large a count is.
+    keep every generated array small, however large a count is.  Between them
+    the blocks are dealt out anew, so many large counts in one partition do not
+    make one task write all the copies.  The number of partitions is given,
+    because adaptive execution would merge them by the size before the copying.
     """
     n = F.col(count_col)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = df.where(n > 0).withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))))
+    blocks = blocks.repartition(partitions, *blocks.columns)
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_block") * chunk)
     return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_block", "_copy")
 

@@ -1,18 +1,17 @@
 """Keep the customer feature table current while invoice lines land as files.
 
-Each micro-batch of raw lines is compacted to (customer, invoice, sale
-time) rows with line counts and exact spends, and written under its batch
-id.  The feature table is then re-derived from all compacted rows with the
-same functions the batch job uses, merged into the previous version by
-``customer_id`` and published as a new version.
+Each micro-batch of raw lines is compacted to (customer, invoice, sale time)
+rows with line counts and exact spends, and written under its batch id.  Then
+the histories of the customers in the batch, and of no others, are worked out
+anew from all their compacted rows and written beside the older ones.  Features
+also depend on times and rates of all customers; these are applied when the
+table is read, with the functions that the batch job uses.
 
 Exactly once: Spark's checkpoint records which files make up each batch; a
 batch replayed after a failure writes a second attempt of the same batch,
 and readers keep one attempt per batch, so no line is counted twice or
 lost.  Late lines (sold long before they arrive) are just more rows:
-nothing is dropped by event time, and the features that depend on the
-global anchors (snapshot, latest sale) are recomputed on every refresh.
-The state is one row per (customer, invoice, time), not per line.
+nothing is dropped by event time.
 """
 
 from __future__ import annotations
@@ -21,38 +20,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.operators.features import compact_raw_lines, customer_features
-from ledgerlens.schema import FEATURE_TABLE_SCHEMA, INVOICE_LINES_SCHEMA
+from ledgerlens.operators.features import base_from_history, compact_raw_lines, customer_history, derive_features
+from ledgerlens.operators.periods import DEFAULT_CUTOFF, DEFAULT_RECENT_DAYS
+from ledgerlens.schema import INVOICE_LINES_SCHEMA
+from ledgerlens.session import materialize
 from ledgerlens.streaming.attempts import finished_batches, read_batches, write_batch
 
 
-def current_feature_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest published version of a streamed feature table, or None before the first batch.
+def _compacted(spark: SparkSession, work_dir: str, batches: DataFrame | None = None) -> DataFrame:
+    """Compacted rows of all batches so far, or of ``batches``."""
+    schema = compact_raw_lines(spark.createDataFrame([], INVOICE_LINES_SCHEMA)).schema
+    return read_batches(spark, f"{work_dir}/state", schema, batches)
 
-    Versions are partitions ``batch_id=<id>``; only the newest one is read.
-    """
-    batches = finished_batches(spark, table_dir)
-    latest = batches.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return None
-    return read_batches(spark, table_dir, FEATURE_TABLE_SCHEMA, batches.where(F.col("batch_id") == latest))
+
+def _with_batch(history: DataFrame, batch_id: int) -> DataFrame:
+    return history.withColumn("updated_by", F.lit(batch_id).cast("long"))
 
 
-def upsert_by_key(current: DataFrame | None, fresh: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Rows of ``current`` whose key has no fresh row, plus every fresh row."""
-    if current is None:
-        return fresh
-    return current.join(fresh.select(key), key, "left_anti").unionByName(fresh)
+def current_feature_table(
+    spark: SparkSession, work_dir: str, recent_days: int = DEFAULT_RECENT_DAYS, **feature_args
+) -> DataFrame:
+    """The feature table over every line read so far; no rows before the first batch.
+
+    Each customer's newest history counts.  ``feature_args`` go to ``derive_features``.
+    """
+    compact = _compacted(spark, work_dir)
+    schema = _with_batch(customer_history(compact), 0).schema
+    histories = read_batches(spark, f"{work_dir}/customers", schema)
+    newest = histories.groupBy("customer_id").agg(F.max_by(F.struct(*histories.columns), "updated_by").alias("newest"))
+    return derive_features(base_from_history(newest.select("newest.*"), compact, recent_days), **feature_args)
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, state_dir: str, table_dir: str, **feature_args) -> None:
-    """Fold one micro-batch of raw lines into the state and publish the refreshed table."""
+def refresh_batch(batch: DataFrame, batch_id: int, work_dir: str, cutoff: str = DEFAULT_CUTOFF) -> None:
+    """Add one micro-batch of raw lines to the state and update the histories of its customers."""
     spark = batch.sparkSession
-    compact = compact_raw_lines(batch)
-    write_batch(compact, state_dir, batch_id)
-    fresh = customer_features(read_batches(spark, state_dir, compact.schema), **feature_args)
-    merged = upsert_by_key(current_feature_table(spark, table_dir), fresh)
-    write_batch(merged, table_dir, batch_id)
+    write_batch(compact_raw_lines(batch), f"{work_dir}/state", batch_id)
+    own = finished_batches(spark, f"{work_dir}/state").where(F.col("batch_id") == batch_id)
+    customers = _compacted(spark, work_dir, own).select("customer_id").distinct()
+    rows = materialize(_compacted(spark, work_dir).join(customers, "customer_id", "left_semi"), "batch_customers")
+    write_batch(_with_batch(customer_history(rows, cutoff), batch_id), f"{work_dir}/customers", batch_id)
 
 
 def start_feature_refresh(
@@ -61,19 +67,20 @@ def start_feature_refresh(
     work_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    **feature_args,
+    cutoff: str = DEFAULT_CUTOFF,
 ) -> StreamingQuery:
     """Start the refresh over parquet files landing in ``landing_dir``.
 
-    ``work_dir`` holds the checkpoint, the compacted state and the published
-    table; restarting with the same ``work_dir`` resumes where it stopped.
+    ``work_dir`` holds the checkpoint, the compacted state and the customers'
+    histories; restarting with the same ``work_dir`` and ``cutoff`` resumes where
+    it stopped.
     """
     reader = spark.readStream.schema(INVOICE_LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(landing_dir)
-    writer = lines.writeStream.foreachBatch(
-        lambda df, bid: refresh_batch(df, bid, f"{work_dir}/state", f"{work_dir}/table", **feature_args)
-    ).option("checkpointLocation", f"{work_dir}/checkpoint")
+    writer = lines.writeStream.foreachBatch(lambda df, bid: refresh_batch(df, bid, work_dir, cutoff)).option(
+        "checkpointLocation", f"{work_dir}/checkpoint"
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

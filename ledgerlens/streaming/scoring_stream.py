@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import scoring, uploads
 from ledgerlens.schema import FEATURE_UPLOADS_SCHEMA, WHAT_IF_SCHEMA
+from ledgerlens.session import materialize
 from ledgerlens.streaming.attempts import finished_batches, read_batches, write_batch
 
 UPLOAD_SCORES_SCHEMA = T.StructType(
@@ -31,9 +32,15 @@ WHAT_IF_SCORES_SCHEMA = T.StructType(
 )
 
 
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (a replayed batch must not see its own output)."""
-    return read_batches(spark, path, schema, finished_batches(spark, path).where(F.col("batch_id") < batch_id))
+def _unhandled(batch: DataFrame, key: str, out_dir: str, batch_id: int) -> DataFrame:
+    """One row of ``batch`` for each ``key`` that no earlier batch has handled.
+
+    Handled keys are a table of their own, so a batch does not read the scores written so far.  Only earlier batches
+    count: one that runs again must not see its own keys.
+    """
+    spark, path = batch.sparkSession, f"{out_dir}/handled"
+    earlier = finished_batches(spark, path).where(F.col("batch_id") < batch_id)
+    return batch.dropDuplicates([key]).join(read_batches(spark, path, batch.select(key).schema, earlier), key, "left_anti")
 
 
 # -- uploads ----------------------------------------------------------------------
@@ -41,16 +48,13 @@ def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.St
 
 def score_upload_batch(model: PipelineModel, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Score one micro-batch of uploads; rejected uploads go to ``rejected`` with their missing names."""
-    spark = batch.sparkSession
-    batch = batch.dropDuplicates(["upload_id"])  # an upload may land twice before the stream sees it
-    width = uploads.max_header_width(batch)
-    verdicts = uploads.validate_uploads(batch, width=width)
+    fresh = materialize(_unhandled(batch, "upload_id", out_dir, batch_id), "fresh_uploads")
+    width = uploads.max_header_width(fresh)
+    verdicts = uploads.validate_uploads(fresh, width=width)
     write_batch(verdicts.where(~F.col("accepted")), f"{out_dir}/rejected", batch_id)
-    done = _earlier_batches(spark, f"{out_dir}/scores", batch_id, UPLOAD_SCORES_SCHEMA).select("upload_id").distinct()
-    fresh = batch.join(done, "upload_id", "left_anti")
-    rows = uploads.parse_uploads(fresh, width=width)
-    scored = scoring.score_customers(model, rows).select(*UPLOAD_SCORES_SCHEMA.fieldNames())
-    write_batch(scored, f"{out_dir}/scores", batch_id)
+    scored = scoring.score_customers(model, uploads.parse_uploads(fresh, width=width))
+    write_batch(scored.select(*UPLOAD_SCORES_SCHEMA.fieldNames()), f"{out_dir}/scores", batch_id)
+    write_batch(fresh.select("upload_id"), f"{out_dir}/handled", batch_id)
 
 
 def start_upload_scoring(
@@ -78,17 +82,12 @@ def upload_scores(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def score_what_if_batch(model: PipelineModel, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Score one micro-batch of entries, skipping entries an earlier batch already handled."""
-    spark = batch.sparkSession
-    seen_scored = _earlier_batches(spark, f"{out_dir}/scores", batch_id, WHAT_IF_SCORES_SCHEMA).select("entry_id")
-    seen_rejected = _earlier_batches(
-        spark, f"{out_dir}/rejected", batch_id, T.StructType([T.StructField("entry_id", T.LongType())])
-    )
-    fresh = batch.join(seen_scored.unionByName(seen_rejected).distinct(), "entry_id", "left_anti")
+    fresh = materialize(_unhandled(batch, "entry_id", out_dir, batch_id), "fresh_entries")
     resolved = scoring.resolve_what_if(fresh)
-    reasons = fresh.dropDuplicates(["entry_id"]).select("entry_id", scoring.rejection_reason(fresh).alias("reason"))
-    rejected = resolved.where(F.col("status") == "rejected").join(reasons, "entry_id").select("entry_id", "reason")
-    write_batch(rejected, f"{out_dir}/rejected", batch_id)
+    reason = scoring.rejection_reason(fresh)
+    write_batch(fresh.select("entry_id", reason.alias("reason")).where("reason is not null"), f"{out_dir}/rejected", batch_id)
     write_batch(scoring.score_scenarios(model, resolved), f"{out_dir}/scores", batch_id)
+    write_batch(fresh.select("entry_id"), f"{out_dir}/handled", batch_id)
 
 
 def start_what_if_scoring(

@@ -23,12 +23,12 @@ def test_feature_refresh_resumes_without_double_counting(spark, scratch):
     ledger_df(spark, late).coalesce(1).write.mode("append").parquet(landing)
     q = features_stream.start_feature_refresh(spark, landing, work, files_per_batch=1)
     scoring_stream.run_to_completion(q)
-    streamed = features_stream.current_feature_table(spark, os.path.join(work, "table"))
+    streamed = features_stream.current_feature_table(spark, work)
     batch = features.customer_features(features.compact_lines(cleaning.clean_transactions(ledger_df(spark, rows))))
     assert_same_rows(streamed.toPandas(), batch.toPandas())
     # Running again with nothing new changes nothing.
     scoring_stream.run_to_completion(features_stream.start_feature_refresh(spark, landing, work))
-    again = features_stream.current_feature_table(spark, os.path.join(work, "table"))
+    again = features_stream.current_feature_table(spark, work)
     assert_same_rows(again.toPandas(), batch.toPandas())
 
 
@@ -71,17 +71,28 @@ def test_upload_stream_does_not_rescore(spark, sf01, scratch):
 
 
 def test_replayed_batch_counts_once(spark, scratch):
-    state, table = os.path.join(scratch, "state"), os.path.join(scratch, "table")
+    assert features_stream.current_feature_table(spark, scratch).count() == 0
     first, second = ledger_df(spark, LEDGER[:8]), ledger_df(spark, LEDGER[8:])
-    features_stream.refresh_batch(first, 0, state, table)
-    features_stream.refresh_batch(second, 1, state, table)
+    features_stream.refresh_batch(first, 0, scratch)
+    features_stream.refresh_batch(second, 1, scratch)
     # Batch 1 runs again, as after a failure before Spark recorded it as done.
-    features_stream.refresh_batch(second, 1, state, table)
-    got = features_stream.current_feature_table(spark, table)
+    features_stream.refresh_batch(second, 1, scratch)
+    got = features_stream.current_feature_table(spark, scratch)
     batch = features.customer_features(features.compact_lines(cleaning.clean_transactions(ledger_df(spark, LEDGER))))
     assert_same_rows(got.toPandas(), batch.toPandas())
 
 
+def test_a_batch_updates_only_its_own_customers(spark, scratch):
+    features_stream.refresh_batch(ledger_df(spark, LEDGER), 0, scratch)
+    line = LEDGER[0]
+    features_stream.refresh_batch(ledger_df(spark, [line]), 1, scratch)
+    updated = spark.read.parquet(os.path.join(scratch, "customers")).where("updated_by = 1").collect()
+    assert [row.customer_id for row in updated] == [line[4]]
+    got = features_stream.current_feature_table(spark, scratch)
+    batch = features.customer_features(features.compact_raw_lines(ledger_df(spark, [*LEDGER, line])))
+    assert_same_rows(got.toPandas(), batch.toPandas())
+
+
 def test_unfinished_attempts_do_not_count(spark, scratch):
     root = os.path.join(scratch, "scores")
     rows = spark.range(10)
