@@ -40,8 +40,6 @@ from ledgerlens.session import materialize
 DEFAULT_MARGIN = 0.10
 DEFAULT_HORIZON_DAYS = 90
 
-COMPACT_COLUMNS = ("customer_id", "invoice_no", "ts", "n_lines", "spend")
-
 
 def compact_raw_lines(raw: DataFrame) -> DataFrame:
     """Raw invoice lines cleaned and collapsed like :func:`compact_lines`, parsing each date text once.

@@ -66,25 +66,28 @@ def fit_ridge_clv(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> D
     return M.standardized_coefficients(model, train)
 
 
-def fit_forest_clv(spark: SparkSession, tables_dir: str, trees: int = 100) -> DataFrame:
-    """Impurity feature importances of a 100-tree forest of projected value, with its test metrics."""
+def fit_forest_clv(spark: SparkSession, tables_dir: str, **forest) -> DataFrame:
+    """Impurity feature importances of a forest of projected value, with its test metrics.
+
+    ``forest`` holds settings of ``modeling.fit_forest``.
+    """
     train, test = split_features(spark, tables_dir)
-    model = M.fit_forest(train, PROJECTION_INPUTS, PROJECTION_LABEL, trees=trees)
+    model = M.fit_forest(train, PROJECTION_INPUTS, PROJECTION_LABEL, **forest)
     metrics = M.regression_metrics(M.predict(model, test), PROJECTION_LABEL).first()
     return M.feature_importances(model).select(
         "feature", "importance", F.lit(metrics["r2"]).alias("test_r2"), F.lit(metrics["mse"]).alias("test_mse")
     )
 
 
-def tune_clv_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tune_clv_forest(spark: SparkSession, tables_dir: str, **grid) -> DataFrame:
     """Three-fold grid search over trees, depth and leaf size, scored by R^2.
 
     One row per candidate with its mean fold R^2; the best candidate is
     refitted on all training customers and its test metrics are attached to
-    its row.
+    its row.  ``grid`` replaces the candidates of ``modeling.tune_forest``.
     """
     train, test = split_features(spark, tables_dir)
-    best, results = M.tune_forest(train, PROJECTION_INPUTS, PROJECTION_LABEL)
+    best, results = M.tune_forest(train, PROJECTION_INPUTS, PROJECTION_LABEL, **grid)
     metrics = M.regression_metrics(M.predict(best, test), PROJECTION_LABEL).first()
     top = results.orderBy(F.col("mean_cv_r2").desc(), "trees", "max_depth", "min_leaf").first()
     is_best = (
@@ -117,14 +120,18 @@ def linear_test_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_models(
-    train: DataFrame, test: DataFrame, features=PROJECTION_INPUTS, label: str = PROJECTION_LABEL, trees: int = 100
+    train: DataFrame, test: DataFrame, features=PROJECTION_INPUTS, label: str = PROJECTION_LABEL, **forest
 ) -> tuple[dict[str, PipelineModel], DataFrame]:
-    """Fit linear, ridge and forest on one split; one metrics row per model."""
+    """Fit linear, ridge and forest on one split; one metrics row per model.
+
+    ``forest`` holds settings of ``modeling.fit_forest``.  The forest's trees are held by Spark's driver and grow with
+    the training rows: with very many customers, give ``max_depth`` or ``min_leaf``.
+    """
     n_train = train.count()
     models = {
         "linear": M.fit_linear(train, features, label),
         "ridge": M.fit_ridge(train, features, label),
-        "forest": M.fit_forest(train, features, label, trees=trees),
+        "forest": M.fit_forest(train, features, label, **forest),
     }
     rows = [_metrics_row(name, model, test, label, n_train) for name, model in models.items()]
     table = rows[0]
@@ -133,8 +140,14 @@ def compare_models(
     return models, table
 
 
+def best_model(metrics: DataFrame) -> str:
+    """The name of the model with the highest test R^2; ties go to the simpler one."""
+    simplest_first = F.array_position(F.array(*map(F.lit, ("linear", "ridge", "forest"))), F.col("model"))
+    return metrics.orderBy(F.desc_nulls_last("r2"), simplest_first).first()["model"]
+
+
 def train_value_model(
-    feat: DataFrame, preset: str = "projection", keep: str = "linear", trees: int = 100
+    feat: DataFrame, preset: str = "projection", keep: str = "linear", **forest
 ) -> tuple[PipelineModel, DataFrame]:
     """Split a feature table, compare linear, ridge and forest, and return the kept model with the metrics.
 
@@ -147,38 +160,33 @@ def train_value_model(
     if "avg_days_between_orders" in inputs:
         test = M.impute_mean(test, ["avg_days_between_orders"], fit_on=train)
         train = M.impute_mean(train, ["avg_days_between_orders"])
-    models, metrics = compare_models(train, test, inputs, label, trees)
+    models, metrics = compare_models(train, test, inputs, label, **forest)
     if keep == "linear":
         return models["linear"], metrics
     if keep != "best":
         raise ValueError("keep must be 'linear' or 'best'")
-    rows = {r["model"]: r["r2"] for r in metrics.collect()}
-    order = ["linear", "ridge", "forest"]
-    best = max(order, key=lambda n: (rows[n] if rows[n] is not None else float("-inf"), -order.index(n)))
-    return models[best], metrics
+    return models[best_model(metrics)], metrics
 
 
-def train_clv_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def train_clv_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None, **forest) -> DataFrame:
     """Fit the three models of projected value, report test metrics and save the linear model.
 
     The metrics table is written next to the saved model and returned as read back.
     """
     model_dir = model_dir or run_dir(spark, "clv_model")
     train, test = split_features(spark, tables_dir)
-    models, metrics = compare_models(train, test)
+    models, metrics = compare_models(train, test, **forest)
     save_model(models["linear"], f"{model_dir}/model")
     metrics.write.parquet(f"{model_dir}/metrics")
     return spark.read.parquet(f"{model_dir}/metrics").select("model", "n_train", "n_test", "r2", "mse")
 
 
-def select_best_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def select_best_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None, **forest) -> DataFrame:
     """Fit the three models on one split and keep the one with the highest test R^2 (ties: simpler model)."""
     model_dir = model_dir or run_dir(spark, "best_model")
     train, test = split_features(spark, tables_dir)
-    models, metrics = compare_models(train, test)
-    rows = {r["model"]: r for r in metrics.collect()}
-    order = ["linear", "ridge", "forest"]
-    best = max(order, key=lambda name: (rows[name]["r2"] if rows[name]["r2"] is not None else float("-inf"), -order.index(name)))
+    models, metrics = compare_models(train, test, **forest)
+    best = best_model(metrics)
     save_model(models[best], f"{model_dir}/model")
     return metrics.select("*", (F.col("model") == best).alias("selected"))
 
@@ -267,16 +275,17 @@ def forest_diagnostics_report(spark: SparkSession, tables_dir: str, trees: int =
     return model_report(M.fit_forest(train, inputs, label, trees=trees), train, test, label, out_dir or run_dir(spark, "forest_report"))
 
 
-def select_clv_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def select_clv_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **grid) -> DataFrame:
     """Model selection on the heuristic label: least squares against a forest tuned by cross-validation.
 
-    For each model the rows of :func:`model_report`, and for the forest the settings chosen.
+    For each model the rows of :func:`model_report`, and for the forest the settings chosen.  ``grid`` replaces the
+    candidates of ``modeling.tune_forest``.
     """
     out_dir = out_dir or run_dir(spark, "model_selection")
     inputs, label = M.PRESETS["heuristic"]
     train, test = heuristic_split(spark, tables_dir)
     linear = M.fit_linear(train, inputs, label)
-    forest, _ = M.tune_forest(train, inputs, label)
+    forest, _ = M.tune_forest(train, inputs, label, **grid)
     tuned = forest.stages[-1]
     settings = {"trees": tuned.getNumTrees, "max_depth": tuned.getOrDefault("maxDepth"), "min_leaf": tuned.getOrDefault("minInstancesPerNode")}
     chosen = spark.createDataFrame([("setting", name, float(value)) for name, value in settings.items()], "part string, name string, value double")

@@ -58,6 +58,12 @@ def feats(spark):
 def test_clean_lines(spark):
     clean = cleaning.clean_transactions(ledger_df(spark))
     assert clean.count() == 10
+    steps = [cleaning.drop_anonymous, cleaning.drop_cancellations, cleaning.add_line_total, cleaning.keep_positive_lines]
+    one_by_one = ledger_df(spark)
+    for step in steps:
+        one_by_one = one_by_one.transform(step)
+    lines = lambda df: sorted(df.select("invoice_no", "line_total").collect())
+    assert lines(one_by_one) == lines(clean)
     assert set(clean.columns) >= {"ts", "line_total"}
 
 

@@ -8,6 +8,7 @@ from ledgerlens.operators import modeling as M
 from ledgerlens.plans import models as jobs
 from ledgerlens.plans.features import feature_table
 from ledgerlens.schema import MODEL_INPUTS
+from ledgerlens.sources.model_store import load_model
 
 
 @pytest.fixture(scope="module")
@@ -105,9 +106,54 @@ def test_coefficients_are_ordered(spark, sf01):
     assert len(coefs) == len(MODEL_INPUTS) + 1
 
 
-def test_holdout_model_reports_terms(spark, sf01):
-    terms = {r.term for r in jobs.fit_holdout_value_linear(spark, sf01).collect()}
-    assert {"intercept", "test_r2", "test_mse", "avg_days_between_orders"} <= terms
+def _least_squares(train, test, cols, label):
+    """Coefficients with the intercept last, and R^2 on the test rows."""
+    weights = np.linalg.lstsq(np.c_[_design(train, cols), np.ones(len(train))], train[label].to_numpy(float), rcond=None)[0]
+    actual, found = test[label].to_numpy(float), np.c_[_design(test, cols), np.ones(len(test))] @ weights
+    return weights, 1 - ((actual - found) ** 2).mean() / actual.var()
+
+
+def test_holdout_coefficients_match_least_squares(spark, sf01):
+    inputs, label = M.PRESETS["holdout"]
+    train, test = (rows.toPandas() for rows in jobs.holdout_split(spark, sf01))
+    weights, r2 = _least_squares(train, test, inputs, label)
+    terms = {r.term: r.value for r in jobs.fit_holdout_value_linear(spark, sf01).collect()}
+    assert [terms[name] for name in (*inputs, "intercept")] == pytest.approx(list(weights), rel=1e-5, abs=1e-6)
+    assert terms["test_r2"] == pytest.approx(r2, rel=1e-6)
+
+
+def test_training_saves_the_linear_model(spark, sf01, split, scratch):
+    train, test = split
+    rows = {r.model: r for r in jobs.train_clv_model(spark, sf01, f"{scratch}/clv", trees=5, max_depth=4).collect()}
+    assert set(rows) == {"linear", "ridge", "forest"}
+    assert {(r.n_train, r.n_test) for r in rows.values()} == {(len(train), len(test))}
+    r2 = _least_squares(train, test, MODEL_INPUTS, "projected_clv")[1]
+    assert rows["linear"].r2 == pytest.approx(r2, rel=1e-6)
+    saved = M.predict(load_model(f"{scratch}/clv/model")[0], spark.createDataFrame(test))
+    assert M.regression_metrics(saved, "projected_clv").first()["r2"] == pytest.approx(r2, rel=1e-6)
+
+
+def test_the_best_model_is_saved(spark, sf01, split, scratch):
+    rows = jobs.select_best_model(spark, sf01, f"{scratch}/best", trees=5, max_depth=4).collect()
+    (best,) = [r for r in rows if r.selected]
+    assert best.r2 == max(r.r2 for r in rows)
+    saved = M.predict(load_model(f"{scratch}/best/model")[0], spark.createDataFrame(split[1]))
+    assert M.regression_metrics(saved, "projected_clv").first()["r2"] == pytest.approx(best.r2)
+
+
+def test_equal_models_leave_the_simpler_one(spark):
+    metrics = spark.createDataFrame([("forest", 0.5), ("ridge", 0.5), ("linear", None)], "model string, r2 double")
+    assert jobs.best_model(metrics) == "ridge"
+
+
+def test_model_selection_reports_both_models(spark, sf01):
+    report = jobs.select_clv_model(spark, sf01, trees=(4, 8), depths=(4,), min_leaves=(1,))
+    got = {(r.model, r.part, r.name): r.value for r in report.collect()}
+    importances = [value for (_, part, _), value in got.items() if part == "importance"]
+    assert len(importances) == 10 and sum(importances) == pytest.approx(1)
+    assert sum(part == "coefficient" for _, part, _ in got) == 11
+    assert got["linear", "metric", "r2"] == pytest.approx(1.0, abs=1e-6)
+    assert got["tuned_forest", "setting", "trees"] in (4, 8)
 
 
 def test_residual_histogram_counts_test_customers(spark, sf01):
