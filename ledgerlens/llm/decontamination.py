@@ -6,6 +6,10 @@ they span.  Every document is read in overlapping windows; a window whose latent
 vector has a high cosine with an item's is a candidate.  Candidates are confirmed
 by the longest common subsequence of words, with a lower bar if the window also
 holds the item's answer.
+
+Items with hardly any word that is rare in the corpus are told apart by pairs of adjacent
+words.  They have indexes of their own, so rare words of other items near a copy
+cannot outweigh it.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import text as tx
@@ -24,15 +28,25 @@ STEP = 16
 WINDOW_STEPS = 4
 #: Items that one index holds; tasks keep an index in memory.  Larger benchmarks take an index for each so many.
 INDEX_ITEMS = 20_000
+#: Items with fewer different words that are rare in the corpus are found by their word pairs.
+LEAST_RARE = 1
+#: Numbers in the largest array of one comparison.
+CELLS = 1 << 21
 
 
 class Index(NamedTuple):
-    """Items as word numbers in ``words``, the number of words in each one's answer, and latent vectors of both."""
+    """Items as word numbers in ``words``, the number of words in each one's answer, and latent vectors of items and terms.
+
+    Terms are runs of ``width`` words; ``terms`` holds their keys in order.  Windows have ``steps`` steps or more.
+    """
 
     ids: np.ndarray
     items: list[np.ndarray]
     answers: np.ndarray
     words: np.ndarray
+    steps: int
+    width: int
+    terms: np.ndarray
     directions: np.ndarray
     vectors: np.ndarray
 
@@ -49,6 +63,11 @@ def _items(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     return found, np.array(answers, int)
 
 
+def _terms(text: np.ndarray, keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and key of every run of ``width`` words inside a text."""
+    return (np.arange(len(keys)), keys) if width == 1 else tx.windows(text, keys, width)
+
+
 def _document_counts(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
     """In how many documents each word occurs, and the number of documents."""
 
@@ -101,11 +120,32 @@ def randomised_directions(rows: DataFrame, words: int, rank: int, passes: int =
     return found.astype(np.float32)
 
 
+def _latent(spark: SparkSession, numbered: list[np.ndarray], weights: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Latent vectors of the terms that ``weights`` are for, and of items given as term numbers."""
+    vectors = []
+    for item in numbered:
+        term, n = np.unique(item, return_counts=True)
+        value = n * weights[term]
+        vectors.append((term.tolist(), (value / np.linalg.norm(value)).tolist()))
+    table = spark.createDataFrame(vectors, "word array<long>, value array<double>").repartition(max(1, len(vectors) // 2000))
+    directions = randomised_directions(table, len(weights), min(rank, len(weights), len(numbered))) * weights[:, None].astype(np.float32)
+    latent = np.stack([directions[item].sum(axis=0) for item in numbered])
+    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    return directions, latent
+
+
+def _numbered(terms: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """All distinct terms in order, and each item's terms as places there."""
+    distinct, places = np.unique(np.concatenate(terms), return_inverse=True)
+    return distinct, np.split(places, np.cumsum([len(item) for item in terms])[:-1])
+
+
 def fit_index(docs: DataFrame, items: DataFrame, rank: int = 32, common: float = 0.02) -> list[Index]:
     """Indexes over all rows of ``items`` (item_id, text) that have a word.
 
-    Words in more than the share ``common`` of documents tell nothing about a passage and get no weight, unless an item
-    has no other words.  The benchmark comes to the driver, ``INDEX_ITEMS`` rows at a time.
+    Words in more than the share ``common`` of documents tell little about a passage and get no weight.  Items with
+    fewer than ``LEAST_RARE`` other words go to an index of word pairs (or of words, if they are single words), weighted by how few of these items
+    have them.  The benchmark comes to the driver, ``INDEX_ITEMS`` rows at a time.
     """
     spark, indexes = docs.sparkSession, []
     usable = items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
@@ -116,25 +156,27 @@ def fit_index(docs: DataFrame, items: DataFrame, rank: int = 32, common: float =
         filled = [i for i, words in enumerate(keys) if len(words)]
         if not filled:
             continue
-        words, places = np.unique(np.concatenate([keys[i] for i in filled]), return_inverse=True)
-        numbered = np.split(places, np.cumsum([len(keys[i]) for i in filled])[:-1])
+        words, numbered = _numbered([keys[i] for i in filled])
         counts, size = _document_counts(docs, words)
-        weights = np.log((size + 1) / (counts + 0.5)).clip(0.01)
         rare = counts <= max(common * size, 3)
-        weights = np.where(rare, weights, 0.0)
-        for item in numbered:
-            if not weights[item].any():
-                weights[item] = 0.01
-        vectors = []
-        for item in numbered:
-            word, n = np.unique(item, return_counts=True)
-            value = n * weights[word]
-            vectors.append((word.tolist(), (value / np.linalg.norm(value)).tolist()))
-        table = spark.createDataFrame(vectors, "word array<long>, value array<double>").repartition(max(1, len(vectors) // 2000))
-        directions = randomised_directions(table, len(words), min(rank, len(words), len(numbered))) * weights[:, None].astype(np.float32)
-        latent = np.stack([directions[item].sum(axis=0) for item in numbered])
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        indexes.append(Index(rows["item_id"].to_numpy()[filled], numbered, answers[filled], words, directions, latent))
+        telling = np.array([len(np.unique(item[rare[item]])) for item in numbered])
+        ids = rows["item_id"].to_numpy()
+        plain, single = telling < LEAST_RARE, np.array([len(item) == 1 for item in numbered])
+        for width, by_corpus, chosen in ((1, True, ~plain), (2, False, plain & ~single), (1, False, plain & single)):
+            places = np.array(filled)[chosen]
+            if not len(places):
+                continue
+            own = [keys[i] for i in places]
+            known, items_words = _numbered(own)
+            terms, numbers = _numbered([_terms(np.zeros(len(item), int), item, width)[1] for item in own])
+            if by_corpus:
+                at = np.searchsorted(words, terms)
+                weights = np.where(rare[at], np.log((size + 1) / (counts[at] + 0.5)).clip(0.01), 0.0)
+            else:
+                holders = np.bincount(np.concatenate([np.unique(item) for item in numbers]), minlength=len(terms))
+                weights = np.log1p(len(own) / holders)
+            steps = WINDOW_STEPS if by_corpus else 1
+            indexes.append(Index(ids[places], items_words, answers[places], known, steps, width, terms, *_latent(spark, numbers, weights, rank)))
     return indexes
 
 
@@ -147,52 +189,79 @@ def common_words(one: np.ndarray, other: np.ndarray) -> int:
     return int(best[-1])
 
 
-def _search(run: tx.Run, index: Index, known: tx.Lookup, cosine: float, overlap: float, with_answer: float) -> Iterator[tuple[int, int, float, float, bool]]:
+def _candidates(index: Index, totals: np.ndarray, low: np.ndarray, high: np.ndarray, spots: np.ndarray, span: int, cosine: float, share: float) -> Iterator[tuple[int, int, float]]:
+    """Window, item and cosine where both are alike and a ``share`` of the item's words lies near the window.
+
+    Near is from ``low`` to before ``high``, and as far beyond as the item is long.  ``spots`` has every known word's
+    number times ``span`` plus its place, in order.
+    """
+    lengths = np.array([len(item) for item in index.items])
+    begins, flat = np.cumsum(lengths) - lengths, np.concatenate(index.items)
+    block = max(1, CELLS // len(lengths))
+    for start in range(0, len(totals), block):
+        part = totals[start : start + block]
+        cosines = (part / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)) @ index.vectors.T
+        rows, items = np.nonzero(cosines >= cosine)
+        pairs = max(1, CELLS // int(lengths.max()))
+        for first in range(0, len(rows), pairs):
+            row, item = rows[first : first + pairs], items[first : first + pairs]
+            size = lengths[item]
+            ends = np.cumsum(size)
+            word = flat[np.arange(ends[-1]) + np.repeat(begins[item] - ends + size, size)] * span
+            window = start + row
+            after = word + np.repeat(np.maximum(low[window] - size, 0), size)
+            before = word + np.repeat(np.minimum(high[window] + size, span), size)
+            there = spots[np.searchsorted(spots, after)] < before
+            near = np.add.reduceat(there.astype(np.int64), ends - size) / size >= share
+            yield from zip(window[near].tolist(), item[near].tolist(), cosines[row[near], item[near]].tolist(), strict=True)
+
+
+def _search(run: tx.Run, index: Index, words: tx.Lookup, terms: tx.Lookup, cosine: float, overlap: float, with_answer: float) -> Iterator[tuple[int, int, float, float, bool]]:
     """Text, item, cosine, share of the item's words in order, and whether its answer is there, for each leak."""
     found, keys = tx.plain_words(run)
-    there, word = known.find(keys)
-    weighty = index.directions[word].any(axis=1) if len(word) else np.empty(0, bool)
+    there, word = words.find(keys)
+    at, kind = there, word
+    if index.width > 1:
+        first, runs = _terms(found.text, keys, index.width)
+        at, kind = terms.find(runs)
+        at = first[at]
+    weighty = index.directions.any(axis=1)[kind]
+    at, kind = at[weighty], kind[weighty]
+    if not len(at):
+        return
     counts = np.bincount(found.text, minlength=run.last - run.first)
     steps = -(-counts // STEP)
     starts, first_step = np.cumsum(counts) - counts, np.cumsum(steps) - steps
-    at, kind = there[weighty], word[weighty]
     owner = found.text[at]
     step = first_step[owner] + (at - starts[owner]) // STEP
-    used, place = np.unique(step, return_inverse=True)
-    if not len(used):
-        return
-    sums = np.zeros((len(used), index.directions.shape[1]), np.float32)
-    ends = np.flatnonzero(np.diff(place, prepend=-1))
-    sums[:] = np.add.reduceat(index.directions[kind], ends)
-    hits = np.bincount(place)
-    texts = owner[ends]
-    total, number = sums.copy(), hits.copy()
+    used, place = np.unique(step, return_index=True)
+    sums = np.add.reduceat(index.directions[kind], place)
+    texts = owner[place]
+    totals = [sums]
     for back in range(1, WINDOW_STEPS):
         where = np.searchsorted(used, used + back).clip(0, len(used) - 1)
         near = (used[where] == used + back) & (texts[where] == texts)
+        total = totals[-1].copy()
         total[near] += sums[where[near]]
-        number[near] += hits[where[near]]
-    rich = np.flatnonzero(number >= 3)
-    latent = total[rich] / np.maximum(np.linalg.norm(total[rich], axis=1, keepdims=True), 1e-9)
-    cosines = latent @ index.vectors.T
-    rows, items = np.nonzero(cosines >= cosine)
+        totals.append(total)
     numbers = np.full(len(keys), -1)
     numbers[there] = word
+    span = len(keys) + 1
+    spots = np.append(np.sort(word * span + there), np.iinfo(np.int64).max)
+    middle = starts[texts] + (used - first_step[texts]) * STEP
     best: dict[tuple[int, int], tuple[float, float, bool]] = {}
-    for row, item in zip(rows, items, strict=True):
-        text, wanted = int(texts[rich[row]]), index.items[item]
-        if best.get((text, item), (0, 0.0, False))[1] == 1:
-            continue
-        middle = starts[text] + (used[rich[row]] - first_step[text]) * STEP
-        low = max(starts[text], middle - len(wanted))
-        part = numbers[low : min(starts[text] + counts[text], middle + WINDOW_STEPS * STEP + len(wanted))]
-        if np.isin(wanted, part).mean() < with_answer:
-            continue
-        share = common_words(wanted, part) / len(wanted)
-        answer = wanted[len(wanted) - index.answers[item] :]
-        whole = common_words(answer, part) == len(answer)
-        if share >= overlap or (share >= with_answer and whole):
-            best[text, item] = max(best.get((text, item), (0, 0.0, False)), (float(cosines[row, item]), share, whole), key=lambda leak: leak[1])
+    for total in totals[index.steps - 1 :]:
+        for row, item, likeness in _candidates(index, total, middle, middle + WINDOW_STEPS * STEP, spots, span, cosine, with_answer):
+            text, wanted = int(texts[row]), index.items[item]
+            if best.get((text, item), (0, 0.0, False))[1] == 1:
+                continue
+            low = max(starts[text], middle[row] - len(wanted))
+            part = numbers[low : min(starts[text] + counts[text], middle[row] + WINDOW_STEPS * STEP + len(wanted))]
+            share = common_words(wanted, part) / len(wanted)
+            answer = wanted[len(wanted) - index.answers[item] :]
+            whole = common_words(answer, part) == len(answer)
+            if share >= overlap or (share >= with_answer and whole):
+                best[text, item] = max(best.get((text, item), (0, 0.0, False)), (likeness, share, whole), key=lambda leak: leak[1])
     for (text, item), leak in best.items():
         yield text, item, *leak
 
@@ -209,10 +278,11 @@ def leaks_in(text: Column, index: Index, spark, cosine: float = 0.5, overlap: fl
     @F.arrow_udf("array<struct<item_id long, cosine double, overlap double, answer_found boolean>>")
     def find(texts: pa.Array) -> pa.Array:
         index = shared.value
-        known = tx.Lookup(index.words)
+        words = tx.Lookup(index.words)
+        terms = tx.Lookup(index.terms) if index.width > 1 else words
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         for run in tx.runs(texts):
-            for row, item, *leak in _search(run, index, known, cosine, overlap, with_answer):
+            for row, item, *leak in _search(run, index, words, terms, cosine, overlap, with_answer):
                 found[run.first + row].append(dict(zip(kinds.names, [int(index.ids[item]), *leak], strict=True)))
         return pa.array(found, pa.list_(kinds))
 

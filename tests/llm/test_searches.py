@@ -29,6 +29,18 @@ def test_leaks_are_found_also_when_rephrased(spark):
     assert table.limit(0).select(leaks_of(table.limit(0), bench).alias("leaks")).count() == 0
 
 
+def test_widely_copied_passages_are_found(spark):
+    rng = random.Random(6)
+    words = [f"term{k}" for k in range(5000)]
+    text = lambda size: " ".join(rng.choices(words, k=size))
+    items = [(k, f"{text(20)}. {text(4)}.") for k in range(40)]
+    docs = [(k, f"{text(60)} {items[0][1]} {text(60)}" if k < 40 else text(150)) for k in range(400)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = table.select("doc_id", leaks_of(table, bench).alias("leaks")).select("doc_id", F.inline("leaks")).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(k, 0) for k in range(40)}
+
+
 def test_common_words_keep_their_order():
     assert common_words(np.array([1, 2, 3, 4]), np.array([2, 1, 3, 9, 4, 1])) == 3
     assert common_words(np.array([1, 1, 1]), np.array([1])) == 1
