@@ -29,7 +29,7 @@ WINDOW_STEPS = 4
 #: Items that one index holds; tasks keep an index in memory.  Larger benchmarks take an index for each so many.
 INDEX_ITEMS = 20_000
 #: Items with fewer different words that are rare in the corpus are found by their word pairs.
-LEAST_RARE = 1
+LEAST_RARE = 3
 #: Numbers in the largest array of one comparison.
 CELLS = 1 << 21
 

@@ -41,6 +41,19 @@ def test_widely_copied_passages_are_found(spark):
     assert {(row.doc_id, row.item_id) for row in found} == {(k, 0) for k in range(40)}
 
 
+def test_passages_of_plain_words_are_found(spark):
+    rng = random.Random(8)
+    plain = [f"plain{k}" for k in range(40)]
+    text = lambda size: " ".join(rng.choices(plain, k=size))
+    items = [(0, f"{text(9)}. {text(2)}."), (1, f"{text(8)} seldom. {text(2)}."), (2, f"{text(6)} hardly ever {text(3)}."), (3, f"one two three {text(9)}.")]
+    changed = items[3][1].replace("two", "other")
+    docs = [(k, text(100)) for k in range(300)] + [(1000 + k, f"{text(70)} {item} {text(70)}") for k, (_, item) in enumerate(items)] + [(1004, changed)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = table.select("doc_id", leaks_of(table, bench).alias("leaks")).select("doc_id", F.inline("leaks")).where("overlap > 0.9").collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(1000, 0), (1001, 1), (1002, 2), (1003, 3), (1004, 3)}
+
+
 def test_common_words_keep_their_order():
     assert common_words(np.array([1, 2, 3, 4]), np.array([2, 1, 3, 9, 4, 1])) == 3
     assert common_words(np.array([1, 1, 1]), np.array([1])) == 1
