@@ -14,7 +14,7 @@ from ledgerlens.llm.decontamination import leaks_of
 from ledgerlens.llm.language import UNKNOWN, language_of, learn_profiles
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_duplicates import near_duplicates
-from ledgerlens.llm.sharding import even_tree, shard_documents
+from ledgerlens.llm.sharding import even_tree, shard_in_order
 from ledgerlens.session import materialize, table_path
 
 #: Texts less like every known language than this are noise.
@@ -59,8 +59,10 @@ def order_by_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document a shard and its place there."""
-    return shard_documents(docs, even_tree(SHARDS))
+    """Give every document a shard and a slot there; the slots of each shard follow the mixture."""
+    rows = docs.drop("shard", "slot").select("doc_id", "source", F.expr("struct(*)").alias("whole"))
+    placed = mix_sources(rows).select("doc_id", "whole", "position")
+    return shard_in_order(placed, even_tree(SHARDS), "position").select("whole.*", "shard", "slot")
 
 
 STAGES = [

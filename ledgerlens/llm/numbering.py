@@ -26,3 +26,20 @@ def number_within(rows: DataFrame, group: str, keys: DataFrame, key: Column, num
     placed = rows.withColumn("_part", part).withColumn("_place", place)
     joined = placed.join(starts, placed[group].eqNullSafe(starts["_group"]) & (placed["_part"] == starts["_of"]), "left")
     return joined.withColumn(number, (F.col("_start") + F.col("_place")).cast("long")).drop("_part", "_place", "_group", "_of", "_start")
+
+
+def number_in_order(rows: DataFrame, group: str, groups: int, place: str, number: str) -> DataFrame:
+    """Add ``number``, gapless from 0 within each value of ``group`` in the order of ``place``, and order the rows so.
+
+    ``place`` is a whole number from 0 that no two rows share, and the about ``groups`` groups are spread evenly over
+    it.  Each stretch of places is numbered by itself, so no task holds a whole group.
+    """
+    parted = rows.withColumn("_part", F.floor(F.col(place) / (PART_ROWS * groups)))
+    sizes = parted.groupBy(group, "_part").count()
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(F.col(group).alias("_group"), F.col("_part").alias("_of"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    # The window needs no other exchange than this one, and a broadcast join keeps the order.
+    dealt = parted.repartitionByRange(group, "_part")
+    placed = dealt.withColumn("_place", F.row_number().over(Window.partitionBy(group, "_part").orderBy(place)) - 1)
+    joined = placed.join(F.broadcast(starts), placed[group].eqNullSafe(starts["_group"]) & (placed["_part"] == starts["_of"]), "left")
+    return joined.withColumn(number, (F.col("_start") + F.col("_place")).cast("long")).drop("_part", "_place", "_group", "_of", "_start")

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.numbering import number_within
+from ledgerlens.llm.numbering import number_in_order, number_within
 
 
 class Shard(NamedTuple):
@@ -78,3 +78,12 @@ def shard_documents(docs: DataFrame, tree: list[Shard]) -> DataFrame:
     placed = lambda rows: rows.withColumn("shard", shard_of(F.col("doc_id"), tree))
     rows = placed(rest.select("doc_id", F.expr("struct(*)").alias("row")))
     return number_within(rows, "shard", placed(docs.select("doc_id")), F.col("doc_id"), "slot", [F.col("doc_id")]).select("row.*", "shard", "slot")
+
+
+def shard_in_order(docs: DataFrame, tree: list[Shard], place: str) -> DataFrame:
+    """Like ``shard_documents``, but slots follow the column ``place``, a whole number from 0 of each row's own.
+
+    Rows come out in the order of shards and slots.
+    """
+    rows = docs.select(F.col(place).alias("_at"), shard_of(F.col("doc_id"), tree).alias("shard"), F.struct(*(docs[name] for name in docs.columns if name not in ("shard", "slot", place))).alias("row"))
+    return number_in_order(rows, "shard", len(tree), "_at", "slot").select("row.*", "shard", "slot")

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from ledgerlens.llm.mixing import mix_sources
 
 
 def test_pipeline_keeps_clean_documents(spark, scratch):
@@ -24,3 +25,17 @@ def test_stages_take_empty_tables(spark, scratch):
     spark.createDataFrame([(1, "some words")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, scratch).count() == 0
+
+
+def test_slots_of_every_shard_follow_the_mixture(spark, scratch):
+    rows = [(k, f"text {k}", "en", "large" if k % 10 else f"small{k % 3}") for k in range(8000)]
+    docs = spark.createDataFrame([*rows, (None, "a", "en", "large"), (None, "b", "en", None)], "doc_id long, text string, lang string, source string")
+    found = corpus_pipeline.assign_shards(spark, docs, scratch).toPandas()
+    assert len(found) == 8002
+    assert found["text"].is_unique
+    position = mix_sources(docs).toPandas().set_index("text")["position"]
+    for _, shard in found.groupby("shard", sort=False):
+        assert list(shard["slot"]) == list(range(len(shard)))
+        assert position[shard["text"]].is_monotonic_increasing
+    early = found[found["slot"] < 40]
+    assert (early["source"] == "large").mean() < 0.75
