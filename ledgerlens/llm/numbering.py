@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
+
 #: Rows of a group that one task numbers, on average.
 PART_ROWS = 20_000
 
@@ -43,3 +45,20 @@ def number_in_order(rows: DataFrame, group: str, groups: int, place: str, number
     placed = dealt.withColumn("_place", F.row_number().over(Window.partitionBy(group, "_part").orderBy(place)) - 1)
     joined = placed.join(F.broadcast(starts), placed[group].eqNullSafe(starts["_group"]) & (placed["_part"] == starts["_of"]), "left")
     return joined.withColumn(number, (F.col("_start") + F.col("_place")).cast("long")).drop("_part", "_place", "_group", "_of", "_start")
+
+
+def number_by_order(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add ``place``, gapless from 0 within each value of ``group`` in the given order, and ``total``, the group's rows.
+
+    ``group`` must not be null.  Rows are dealt into ranges of group and order, and the numbers of a range start where
+    the one before ends, so no task holds a whole group.  Rows equal in all of ``order`` may swap numbers.
+    """
+    parts = max(1, -(-rows.count() // PART_ROWS))
+    dealt = materialize(rows.repartitionByRange(parts, group, *order).withColumn("_part", F.spark_partition_id()), "ranges")
+    sizes = dealt.groupBy(group, "_part").count()
+    whole = Window.partitionBy(group)
+    before = F.sum("count").over(whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select(group, "_part", F.coalesce(before, F.lit(0)).alias("_start"), F.sum("count").over(whole).alias("total"))
+    inside = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order)) - 1
+    joined = dealt.withColumn("_inside", inside).join(starts, [group, "_part"])
+    return joined.withColumn("place", F.col("_start") + F.col("_inside")).drop("_part", "_inside", "_start")

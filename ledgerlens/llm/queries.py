@@ -17,6 +17,7 @@ from ledgerlens.llm.quality_model import fit_quality, quality_of
 from ledgerlens.llm.quality_rules import judge_quality
 from ledgerlens.llm.sharding import even_tree, grown, shard_documents, shard_of
 from ledgerlens.llm.toxicity import fit_toxicity, toxicity_of
+from ledgerlens.llm.vector_search import top_products
 from ledgerlens.session import table_path
 
 SHARDS = 40
@@ -84,3 +85,12 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _documents(spark, sf_dir)
     found = leaks_of(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
     return docs.select("doc_id", found.alias("leaks")).select("doc_id", F.inline("leaks"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the largest inner products for every 50th vector, in steps of 1/256."""
+    vectors = spark.read.parquet(table_path(sf_dir, "embeddings"))
+    number = lambda x: x.cast("double")
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(number(x)) < float("inf"), F.lit(False)))
+    steps = F.when(finite, F.transform("embedding", lambda x: F.floor(256 * number(x))))
+    return top_products(vectors.select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0, 5)
