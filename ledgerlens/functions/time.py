@@ -12,17 +12,27 @@ from pyspark.sql import functions as F
 INVOICE_DATE_PATTERN = "M/d/yyyy H:mm"
 
 
-def parse_invoice_ts(text: Column | str, pattern: str = INVOICE_DATE_PATTERN) -> Column:
+def _try_ntz(text: Column, pattern: str) -> Column:
+    """Text as a zone-less time, or null if it does not fit the pattern."""
+    # Read as a time in UTC and counted from 1970, so that the session's zone has no say.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def parse_invoice_ts(text: Column | str, *patterns: str) -> Column:
     """Zone-less sale time from invoice date text.
 
     Null text gives a null time.  Text that does not match the pattern fails
     the job rather than turning into a null that would silently drop the
-    line from every period.
+    line from every period.  Of several patterns, the first that fits counts.
     """
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.to_timestamp_ntz(text, F.lit(pattern))
+    if len(patterns) < 2:
+        parsed = [F.to_timestamp_ntz(text, F.lit(patterns[0] if patterns else INVOICE_DATE_PATTERN))]
+    else:
+        parsed = [_try_ntz(text, pattern) for pattern in patterns]
     failure = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("invoice date does not parse: "), text)))
-    return F.coalesce(parsed, failure.cast("timestamp_ntz"))
+    return F.coalesce(*parsed, failure.cast("timestamp_ntz"))
 
 
 def ts_literal(value: str | dt.date | dt.datetime) -> Column:

@@ -78,6 +78,11 @@ def _whole_number(text: Column) -> Column:
     return F.when(dec == F.floor(dec), dec.cast("decimal(38,0)").try_cast("bigint"))
 
 
+def typed_input(text: Column, name: str) -> Column:
+    """An uploaded cell as a whole number or double, as its column asks; null if it is neither."""
+    return _whole_number(text) if name in INTEGER_INPUTS else text.try_cast("double")
+
+
 def _field(fields: Column, header: Column, name: str) -> Column:
     idx = F.array_position(header, name).cast("int")
     return F.when(idx > 0, F.element_at(fields, F.greatest(idx, F.lit(1))))
@@ -110,10 +115,6 @@ def parse_uploads(
         fields.alias("fields"),
     )
     ident = F.coalesce(*[_field(F.col("fields"), F.col("header"), c) for c in UPLOAD_ID_COLUMNS])
-    typed = [
-        (_whole_number(_field(F.col("fields"), F.col("header"), c)) if c in INTEGER_INPUTS
-         else _field(F.col("fields"), F.col("header"), c).try_cast("double")).alias(c)
-        for c in inputs
-    ]
+    typed = [typed_input(_field(F.col("fields"), F.col("header"), c), c).alias(c) for c in inputs]
     extra = ["line"] if keep_line else []
     return rows.select("upload_id", "row_no", _whole_number(ident).alias("customer_id"), *typed, *extra)

@@ -8,10 +8,13 @@ being built; the rest runs when the caller acts on the result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import ts_literal
+from ledgerlens.functions.time import parse_invoice_ts
 from ledgerlens.operators import cleaning, features, gaps, periods
 from ledgerlens.operators.features import DEFAULT_HORIZON_DAYS
 from ledgerlens.operators.periods import DEFAULT_CUTOFF, DEFAULT_RECENT_DAYS
@@ -63,6 +66,19 @@ def import_invoices(spark: SparkSession, csv_path: str, out_dir: str | None = No
     return spark.read.parquet(out_dir)
 
 
+def load_invoice_exports(spark: SparkSession, folder: str, date_patterns: Sequence[str], out_dir: str | None = None) -> DataFrame:
+    """Load a folder of shop exports whose files write dates in different ways into one typed table, and return it.
+
+    Each date is read by the first of ``date_patterns`` that fits; one that fits none fails the job, as does a quantity,
+    price or customer id that is no number.  Columns are matched by each file's own header.
+    """
+    out_dir = out_dir or run_dir(spark, "loaded_exports")
+    ts = parse_invoice_ts("invoice_date", *date_patterns).alias("ts")
+    names = [ts if name == "invoice_date" else F.col(name) for name in SHOP_HEADERS.values()]
+    read_invoice_lines(spark, folder, "csv").select(*names).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def quarantine_invoice_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every raw line cleaning drops, with the first rule it fails, written to its own table.
 

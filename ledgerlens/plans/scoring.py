@@ -21,6 +21,7 @@ from ledgerlens.session import materialize, run_dir, table_path
 from ledgerlens.sources.files import read_csv, read_features, write_features, write_predictions
 from ledgerlens.sources.invoices import read_feature_uploads, read_what_if_entries
 from ledgerlens.sources.model_store import load_model, save_model
+from ledgerlens.sources.records import cell, lacking, read_records
 
 PREDICTIONS_SCHEMA = T.StructType(
     [T.StructField("customer_id", T.LongType())]
@@ -116,18 +117,20 @@ def rescore_files(model: PipelineModel, files_dir: str, out_dir: str) -> DataFra
     """Score saved prediction files again and tell how far each file's predictions have moved.
 
     ``files_dir`` has a folder ``export_id=N`` for each export with its CSV
-    file.  Columns are matched by each file's own header.  Files that lack a
-    model input or the old prediction are written to ``rejected`` in
-    ``out_dir``, with the missing names, and left out.
+    files.  Columns are matched by each file's own header, and any number of
+    tasks read one file.  Files that lack a model input or the old prediction
+    are written to ``rejected`` in ``out_dir``, with the missing names, and
+    left out.  A cell that is no number counts as empty.
     """
-    spark, columns = SparkSession.active(), (*MODEL_INPUTS, "predicted_clv")
-    found = spark.read.text(files_dir, wholetext=True)
-    files = found.select(F.col("export_id").cast("long").alias("upload_id"), F.col("value").alias("content"))
-    width = uploads.max_header_width(files)
-    uploads.validate_uploads(files, columns, width).where(~F.col("accepted")).write.parquet(f"{out_dir}/rejected")
-    scored = scoring.score_customers(model, uploads.parse_uploads(files, columns, width), "rescored")
+    columns = (*MODEL_INPUTS, "predicted_clv")
+    files, rows = read_records(SparkSession.active(), files_dir)
+    missing = lacking(F.col("header"), columns)
+    files.select("export_id", "file", missing.alias("missing")).where(F.size("missing") > 0).write.parquet(f"{out_dir}/rejected")
+    typed = [uploads.typed_input(cell(F.col("cells"), F.col("header"), name), name).alias(name) for name in columns]
+    accepted = rows.where(F.size(missing) == 0).select(F.col("export_id").cast("long").alias("export_id"), *typed)
+    scored = scoring.score_customers(model, accepted, "rescored")
     change = F.abs(F.col("rescored") - F.col("predicted_clv"))
-    return scored.groupBy(F.col("upload_id").alias("export_id")).agg(
+    return scored.groupBy("export_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("predicted_clv").alias("exported_mean"),
         F.avg("rescored").alias("rescored_mean"),

@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from ledgerlens.schema import FEATURE_TABLE_SCHEMA, MODEL_INPUTS
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8"}
+#: How numbers are written; casts alone would take more, such as ``2.5f``.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _plain_columns(df: DataFrame) -> DataFrame:
@@ -47,16 +49,15 @@ def write_predictions(scored: DataFrame, path: str) -> None:
     write_csv(scored, path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, optional: Sequence[str] = (), multiline: bool = False
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, optional: Sequence[str] = ()) -> DataFrame:
     """Read CSV files with a header.
 
     With a schema, declared columns are cast by name and any other column in
-    the file is kept as text.  A column in ``optional`` may be missing.  With
-    ``multiline``, quoted fields may hold line breaks; each file is then one task.
+    the file is kept as text.  A column in ``optional`` may be missing.  All
+    files have the same columns and no line breaks inside fields; for others
+    see ``records.read_records``.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", multiline).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).csv(path)
     return raw if schema is None else cast_columns(raw, schema, optional)
 
 
@@ -77,14 +78,19 @@ def cast_columns(raw: DataFrame, schema: T.StructType, optional: Sequence[str] =
 
 
 def _cast_text(c: Column, dtype: T.DataType) -> Column:
+    """Text as another type; only empty text is null, and what cannot be read fails the job."""
     kind = dtype.simpleString()
+    if kind == "string":
+        return c
     read = c.try_cast(kind)
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         # Whole numbers may be written with a trailing ".0".
         number = c.try_cast("decimal(38,6)")
         read = F.when(number == F.floor(number), number.try_cast(kind))
+    if isinstance(dtype, T.NumericType):
+        read = F.when(c.rlike(NUMBER), read)
     failure = F.raise_error(F.concat(F.lit(f"not a value of type {kind}: "), c)).cast(kind)
-    return F.when(F.trim(c) != "", F.coalesce(read, failure)) if kind != "string" else c
+    return F.when(c != "", F.coalesce(read, failure))
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ledgerlens.schema import (
     WHAT_IF_SCHEMA,
 )
 from ledgerlens.sources.files import cast_columns, read_csv
+from ledgerlens.sources.records import cell, lacking, read_records
 
 #: Headers of the shop system's invoice export.
 SHOP_HEADERS = {
@@ -59,16 +60,19 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw invoice lines: one row per line, invoice date still text.
 
-    CSV files may have the shop system's own headers and lack the arrival time.
-    Their fields may hold line breaks; empty ones are null.
+    CSV files may have the shop system's own headers, in any order, and lack the arrival time; other columns are left
+    out.  Fields may hold line breaks; empty ones are null.  A file that lacks a column is an error that names it.
     """
     if fmt != "csv":
         return read_table(spark, path, INVOICE_LINES_SCHEMA, fmt)
-    raw = read_csv(spark, path, multiline=True).withColumnsRenamed(SHOP_HEADERS)
-    raw = raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
-    if "received_ts" not in raw.columns:
-        raw = raw.withColumn("received_ts", F.lit(None).cast("string"))
-    return _conform(cast_columns(raw, INVOICE_LINES_SCHEMA), INVOICE_LINES_SCHEMA)
+    shop = F.create_map(*[F.lit(text) for pair in SHOP_HEADERS.items() for text in pair])
+    renamed = F.transform("header", lambda name: F.coalesce(F.try_element_at(shop, name), name))
+    files, rows = (table.withColumn("header", renamed) for table in read_records(spark, path))
+    short = files.select("file", lacking(F.col("header"), list(SHOP_HEADERS.values())).alias("names")).where(F.size("names") > 0).first()
+    if short:
+        raise ValueError(f"{short.file} lacks columns: {short.names}")
+    text = rows.select(*[cell(F.col("cells"), F.col("header"), name).alias(name) for name in INVOICE_LINES_SCHEMA.fieldNames()])
+    return cast_columns(text, INVOICE_LINES_SCHEMA)
 
 
 def read_feature_uploads(spark: SparkSession, path: str) -> DataFrame:

@@ -108,10 +108,16 @@ def test_import_keeps_text_and_rejects_bad_numbers(spark, scratch):
     got = [tuple(r) for r in jobs.import_invoices(spark, f"{scratch}/shop.csv").orderBy("invoice_no").collect()]
     assert got[0] == ("T1", "S1", 'two\nlines, "quoted" ', 3, "1/2/2011 8:05", 0.125, 77, "NA")
     assert got[1] == ("T2", "S\\2", None, -1, None, 2.0, None, None)
-    with open(f"{scratch}/bad.csv", "w", encoding="utf-8") as out:
-        out.write(head + "S1,T1,,three,,1,,\n")
-    with pytest.raises(Exception, match="not a value of type"):
-        jobs.import_invoices(spark, f"{scratch}/bad.csv")
+    # Made-up numbers: a word, a blank, and texts that a plain cast would take.
+    for k, bad in enumerate(["three,,1", '" ",,1', "1,,2.5f", "1,,NaN", "1.5,,1"]):
+        with open(f"{scratch}/bad{k}.csv", "w", encoding="utf-8") as out:
+            out.write(head + f"S1,T1,,{bad},,\n")
+        with pytest.raises(Exception, match="not a value of type"):
+            jobs.import_invoices(spark, f"{scratch}/bad{k}.csv")
+    with open(f"{scratch}/short.csv", "w", encoding="utf-8") as out:
+        out.write(head.replace("Quantity", "Amount"))
+    with pytest.raises(ValueError, match="quantity"):
+        jobs.import_invoices(spark, f"{scratch}/short.csv")
 
 
 def test_rescoring_matches_columns_by_name_and_rejects_incomplete_files(spark, sf01, scratch):
@@ -128,4 +134,4 @@ def test_rescoring_matches_columns_by_name_and_rejects_incomplete_files(spark, s
     got = {r.export_id: r[1:] for r in scoring.rescore_files(model, f"{scratch}/files", scratch).collect()}
     assert set(got) == {1, 2} and got[1] == got[2] and got[1][0] == 1 and got[1][1] == 9.0
     rejected = spark.read.parquet(f"{scratch}/rejected").collect()
-    assert [(r.upload_id, r.missing) for r in rejected] == [(3, ["recency_days"])]
+    assert [(r.export_id, r.missing) for r in rejected] == [(3, ["recency_days"])]
