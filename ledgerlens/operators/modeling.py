@@ -1,8 +1,9 @@
 """Model training, evaluation and diagnostics with MLlib.
 
-Fits are MLlib pipelines (a ``VectorAssembler`` in front of the estimator),
+Linear fits are MLlib pipelines (a ``VectorAssembler`` in front of the estimator),
 so the fitted ``PipelineModel`` carries its ordered input names and can be
-saved, reloaded and applied to batch or streaming DataFrames.  Training
+saved, reloaded and applied to batch or streaming DataFrames.  Forests are fitted
+in ``forests``; the functions here take either.  Training
 statistics (means, deviations, counts) are one-row aggregates; no training
 table is collected to the driver.
 """
@@ -10,18 +11,20 @@ table is collected to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import TYPE_CHECKING
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import split_label
 from ledgerlens.schema import MODEL_INPUTS
 
+if TYPE_CHECKING:
+    from ledgerlens.operators.forests import Forest
+
 FEATURES_COL = "features"
 PREDICTION_COL = "prediction"
 
@@ -50,10 +53,6 @@ PRESETS = {
     ),
 }
 
-# Spark trees cannot grow deeper than this; it stands for "no depth limit".
-MAX_TREE_DEPTH = 30
-
-
 def with_split(df: DataFrame, key: str = "customer_id", seed: int = 42, test_percent: int = 20) -> DataFrame:
     """Add ``split`` ('train' or 'test'), a pure function of seed and key."""
     return df.withColumn("split", split_label(key, seed, test_percent))
@@ -154,69 +153,22 @@ def fit_ridge(train: DataFrame, features: Sequence[str], label: str, alpha: floa
     return Pipeline(stages=[assembler(features), lr]).fit(model_frame(train, features, label))
 
 
-def forest_estimator(
-    label: str,
-    trees: int = 100,
-    max_depth: int | None = None,
-    min_leaf: int = 1,
-    seed: int = 42,
-    max_bins: int = 32,
-    histogram_mb: int = 512,
-) -> RandomForestRegressor:
-    """Bootstrap random forest using every input at each split; ``max_depth=None`` means as deep as Spark allows.
-
-    ``histogram_mb`` bounds the split statistics gathered per pass: a larger
-    budget grows more nodes per pass over the data (fewer passes) without
-    changing the fitted trees.  Node ids are cached between levels, which
-    keeps deep trees from re-walking every tree for every row.
-    """
-    return RandomForestRegressor(
-        featuresCol=FEATURES_COL,
-        labelCol=label,
-        predictionCol=PREDICTION_COL,
-        numTrees=trees,
-        maxDepth=MAX_TREE_DEPTH if max_depth is None else max_depth,
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy="all",
-        subsamplingRate=1.0,
-        bootstrap=True,
-        maxBins=max_bins,
-        seed=seed,
-        maxMemoryInMB=histogram_mb,
-        cacheNodeIds=True,
-    )
-
-
-def fit_forest(
-    train: DataFrame,
-    features: Sequence[str],
-    label: str,
-    trees: int = 100,
-    max_depth: int | None = None,
-    min_leaf: int = 1,
-    seed: int = 42,
-    max_bins: int = 32,
-) -> PipelineModel:
-    """Random forest regression."""
-    rf = forest_estimator(label, trees, max_depth, min_leaf, seed, max_bins)
-    return Pipeline(stages=[assembler(features), rf]).fit(model_frame(train, features, label))
-
-
-def model_inputs(model: PipelineModel) -> list[str]:
-    """The ordered input names a fitted pipeline expects."""
+def model_inputs(model: PipelineModel | Forest) -> list[str]:
+    """The ordered input names a fitted model expects."""
+    if not isinstance(model, PipelineModel):
+        return list(model.inputs)
     for stage in model.stages:
         if isinstance(stage, VectorAssembler):
             return list(stage.getInputCols())
     raise ValueError("model has no input assembler")
 
 
-def predict(model: PipelineModel, df: DataFrame, out_col: str = PREDICTION_COL) -> DataFrame:
+def predict(model: PipelineModel | Forest, df: DataFrame, out_col: str = PREDICTION_COL) -> DataFrame:
     """Apply the model to every row; rows with a missing input get a null prediction."""
     inputs = model_inputs(model)
-    scoring = PipelineModel(
-        stages=[assembler(inputs, "keep") if isinstance(s, VectorAssembler) else s for s in model.stages]
-    )
-    scored = scoring.transform(df)
+    if isinstance(model, PipelineModel):
+        model = PipelineModel(stages=[assembler(inputs, "keep") if isinstance(s, VectorAssembler) else s for s in model.stages])
+    scored = model.transform(df)
     complete = F.lit(True)
     for c in inputs:
         complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c))
@@ -281,59 +233,9 @@ def standardized_coefficients(model: PipelineModel, train: DataFrame) -> DataFra
     return _terms(model, std, b, "coefficient")
 
 
-def feature_importances(model: PipelineModel) -> DataFrame:
-    """(feature, importance): a tree ensemble's impurity importances, which sum to 1."""
-    rf = model.stages[-1]
-    rows = [(n, float(v)) for n, v in zip(model_inputs(model), rf.featureImportances.toArray())]
+def feature_importances(forest: Forest) -> DataFrame:
+    """(feature, importance): a forest's impurity importances, which sum to 1."""
+    rows = list(zip(forest.inputs, forest.importances()))
     return _session().createDataFrame(rows, "feature string, importance double").orderBy(
         F.col("importance").desc(), "feature"
     )
-
-
-def forest_grid(label: str, trees=(100, 200), depths=(5, 10, None), min_leaves=(1, 2), seed: int = 42):
-    """Estimator and parameter grid over forest size, depth and leaf size."""
-    rf = forest_estimator(label, seed=seed)
-    grid = (
-        ParamGridBuilder()
-        .addGrid(rf.numTrees, list(trees))
-        .addGrid(rf.maxDepth, [MAX_TREE_DEPTH if d is None else d for d in depths])
-        .addGrid(rf.minInstancesPerNode, list(min_leaves))
-        .build()
-    )
-    return rf, grid
-
-
-def tune_forest(
-    train: DataFrame,
-    features: Sequence[str],
-    label: str,
-    folds: int = 3,
-    trees=(100, 200),
-    depths=(5, 10, None),
-    min_leaves=(1, 2),
-    seed: int = 42,
-    parallelism: int = 4,
-) -> tuple[PipelineModel, DataFrame]:
-    """K-fold grid search scored by R^2; returns the best candidate refitted on all training rows,
-    and one row per candidate with its mean fold R^2."""
-    rf, grid = forest_grid(label, trees, depths, min_leaves, seed)
-    evaluator = RegressionEvaluator(labelCol=label, predictionCol=PREDICTION_COL, metricName="r2")
-    cv = CrossValidator(
-        estimator=rf,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        numFolds=folds,
-        seed=seed,
-        parallelism=parallelism,
-    )
-    frame = assembler(features).transform(model_frame(train, features, label))
-    cv_model = cv.fit(frame)
-    rows = []
-    for params, score in zip(grid, cv_model.avgMetrics):
-        named = {p.name: v for p, v in params.items()}
-        rows.append((int(named["numTrees"]), int(named["maxDepth"]), int(named["minInstancesPerNode"]), float(score)))
-    results = _session().createDataFrame(
-        rows, "trees int, max_depth int, min_leaf int, mean_cv_r2 double"
-    )
-    best = PipelineModel(stages=[assembler(features), cv_model.bestModel])
-    return best, results

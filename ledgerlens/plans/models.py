@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import modeling as M
-from ledgerlens.operators import reports
+from ledgerlens.operators import forests, reports
 from ledgerlens.operators.features import holdout_training_set
+from ledgerlens.operators.forests import Forest
 from ledgerlens.plans.features import feature_table, invoice_totals
 from ledgerlens.schema import MODEL_INPUTS
 from ledgerlens.session import materialize, run_dir
@@ -69,10 +70,10 @@ def fit_ridge_clv(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> D
 def fit_forest_clv(spark: SparkSession, tables_dir: str, **forest) -> DataFrame:
     """Impurity feature importances of a forest of projected value, with its test metrics.
 
-    ``forest`` holds settings of ``modeling.fit_forest``.
+    ``forest`` holds settings of ``forests.fit_forest``.
     """
     train, test = split_features(spark, tables_dir)
-    model = M.fit_forest(train, PROJECTION_INPUTS, PROJECTION_LABEL, **forest)
+    model = forests.fit_forest(train, PROJECTION_INPUTS, PROJECTION_LABEL, **forest)
     metrics = M.regression_metrics(M.predict(model, test), PROJECTION_LABEL).first()
     return M.feature_importances(model).select(
         "feature", "importance", F.lit(metrics["r2"]).alias("test_r2"), F.lit(metrics["mse"]).alias("test_mse")
@@ -80,28 +81,20 @@ def fit_forest_clv(spark: SparkSession, tables_dir: str, **forest) -> DataFrame:
 
 
 def tune_clv_forest(spark: SparkSession, tables_dir: str, **grid) -> DataFrame:
-    """Three-fold grid search over trees, depth and leaf size, scored by R^2.
+    """Three-fold grid search over trees, depth, leaf size and split size, scored by R^2.
 
     One row per candidate with its mean fold R^2; the best candidate is
     refitted on all training customers and its test metrics are attached to
-    its row.  ``grid`` replaces the candidates of ``modeling.tune_forest``.
+    its row.  ``grid`` replaces the candidates of ``forests.tune_forest``.
     """
     train, test = split_features(spark, tables_dir)
-    best, results = M.tune_forest(train, PROJECTION_INPUTS, PROJECTION_LABEL, **grid)
+    best, results = forests.tune_forest(train, PROJECTION_INPUTS, PROJECTION_LABEL, **grid)
     metrics = M.regression_metrics(M.predict(best, test), PROJECTION_LABEL).first()
-    top = results.orderBy(F.col("mean_cv_r2").desc(), "trees", "max_depth", "min_leaf").first()
-    is_best = (
-        (F.col("trees") == top["trees"]) & (F.col("max_depth") == top["max_depth"]) & (F.col("min_leaf") == top["min_leaf"])
-    )
-    return results.select(
-        "*",
-        is_best.alias("best"),
-        F.when(is_best, F.lit(metrics["r2"])).alias("test_r2"),
-        F.when(is_best, F.lit(metrics["mse"])).alias("test_mse"),
-    )
+    tested = {name: F.when(F.col("best"), F.lit(metrics[name])).alias(f"test_{name}") for name in ("r2", "mse")}
+    return results.select("*", *tested.values())
 
 
-def _metrics_row(model_name: str, model: PipelineModel, test: DataFrame, label: str, n_train: int) -> DataFrame:
+def _metrics_row(model_name: str, model: PipelineModel | Forest, test: DataFrame, label: str, n_train: int) -> DataFrame:
     m = M.regression_metrics(M.predict(model, test), label)
     return m.select(
         F.lit(model_name).alias("model"),
@@ -121,17 +114,16 @@ def linear_test_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_models(
     train: DataFrame, test: DataFrame, features=PROJECTION_INPUTS, label: str = PROJECTION_LABEL, **forest
-) -> tuple[dict[str, PipelineModel], DataFrame]:
+) -> tuple[dict[str, PipelineModel | Forest], DataFrame]:
     """Fit linear, ridge and forest on one split; one metrics row per model.
 
-    ``forest`` holds settings of ``modeling.fit_forest``.  The forest's trees are held by Spark's driver and grow with
-    the training rows: with very many customers, give ``max_depth`` or ``min_leaf``.
+    ``forest`` holds settings of ``forests.fit_forest``.
     """
     n_train = train.count()
     models = {
         "linear": M.fit_linear(train, features, label),
         "ridge": M.fit_ridge(train, features, label),
-        "forest": M.fit_forest(train, features, label, **forest),
+        "forest": forests.fit_forest(train, features, label, **forest),
     }
     rows = [_metrics_row(name, model, test, label, n_train) for name, model in models.items()]
     table = rows[0]
@@ -148,7 +140,7 @@ def best_model(metrics: DataFrame) -> str:
 
 def train_value_model(
     feat: DataFrame, preset: str = "projection", keep: str = "linear", **forest
-) -> tuple[PipelineModel, DataFrame]:
+) -> tuple[PipelineModel | Forest, DataFrame]:
     """Split a feature table, compare linear, ridge and forest, and return the kept model with the metrics.
 
     ``keep='linear'`` keeps least squares whatever the metrics say;
@@ -240,7 +232,7 @@ def residual_histogram(spark: SparkSession, tables_dir: str, bins: int = 30) ->
     return reports.equal_width_histogram(resid, "residual", bins=bins, lo_col="lo", hi_col="hi")
 
 
-def model_report(model: PipelineModel, train: DataFrame, test: DataFrame, label: str, out_dir: str, bins: int = 30) -> DataFrame:
+def model_report(model: PipelineModel | Forest, train: DataFrame, test: DataFrame, label: str, out_dir: str, bins: int = 30) -> DataFrame:
     """(part, name, value) rows on a fitted model: test metrics, residuals, and every importance or coefficient.
 
     Label and prediction of every test row, and a histogram of the residuals,
@@ -257,10 +249,10 @@ def model_report(model: PipelineModel, train: DataFrame, test: DataFrame, label:
     residual = judged.agg(F.avg(r).alias("mean"), F.stddev_pop(r).alias("std"), F.min(r).alias("min"), F.max(r).alias("max")).first()
     rows = [("metric", name, value) for name, value in (("n_train", train.count()), ("n_test", metrics["n"]), ("r2", metrics["r2"]), ("mse", metrics["mse"]))]
     rows += [("residual", name, value) for name, value in residual.asDict().items()]
-    fitted = model.stages[-1]
-    if hasattr(fitted, "featureImportances"):
-        rows += [("importance", name, value) for name, value in zip(M.model_inputs(model), fitted.featureImportances.toArray())]
+    if isinstance(model, Forest):
+        rows += [("importance", name, value) for name, value in zip(model.inputs, model.importances())]
     else:
+        fitted = model.stages[-1]
         rows += [("coefficient", name, value) for name, value in zip(M.model_inputs(model), fitted.coefficients.toArray())]
         rows.append(("coefficient", "intercept", fitted.intercept))
     return spark.createDataFrame([(part, name, None if value is None else float(value)) for part, name, value in rows], "part string, name string, value double")
@@ -272,23 +264,22 @@ def forest_diagnostics_report(spark: SparkSession, tables_dir: str, trees: int =
     train, test = heuristic_split(spark, tables_dir)
     if train.isEmpty():
         return spark.createDataFrame([], "part string, name string, value double")
-    return model_report(M.fit_forest(train, inputs, label, trees=trees), train, test, label, out_dir or run_dir(spark, "forest_report"))
+    return model_report(forests.fit_forest(train, inputs, label, trees=trees), train, test, label, out_dir or run_dir(spark, "forest_report"))
 
 
 def select_clv_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **grid) -> DataFrame:
     """Model selection on the heuristic label: least squares against a forest tuned by cross-validation.
 
     For each model the rows of :func:`model_report`, and for the forest the settings chosen.  ``grid`` replaces the
-    candidates of ``modeling.tune_forest``.
+    candidates of ``forests.tune_forest``.
     """
     out_dir = out_dir or run_dir(spark, "model_selection")
     inputs, label = M.PRESETS["heuristic"]
     train, test = heuristic_split(spark, tables_dir)
     linear = M.fit_linear(train, inputs, label)
-    forest, _ = M.tune_forest(train, inputs, label, **grid)
-    tuned = forest.stages[-1]
-    settings = {"trees": tuned.getNumTrees, "max_depth": tuned.getOrDefault("maxDepth"), "min_leaf": tuned.getOrDefault("minInstancesPerNode")}
-    chosen = spark.createDataFrame([("setting", name, float(value)) for name, value in settings.items()], "part string, name string, value double")
+    forest, candidates = forests.tune_forest(train, inputs, label, **grid)
+    best = candidates.where("best").select("trees", "max_depth", "min_leaf", "min_split").first().asDict()
+    chosen = spark.createDataFrame([("setting", name, float(value)) for name, value in best.items()], "part string, name string, value double")
     found = {
         "linear": model_report(linear, train, test, label, f"{out_dir}/linear"),
         "tuned_forest": model_report(forest, train, test, label, f"{out_dir}/tuned_forest").union(chosen),

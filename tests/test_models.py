@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ledgerlens.operators import forests
 from ledgerlens.operators import modeling as M
 from ledgerlens.plans import models as jobs
 from ledgerlens.plans.features import feature_table
@@ -82,7 +83,7 @@ def test_heuristic_label_is_fit_exactly(spark, sf01):
 
 def test_forest_invariants(spark, sf01, split):
     train, test = split
-    model = M.fit_forest(spark.createDataFrame(train), MODEL_INPUTS, "projected_clv", trees=20, max_depth=8)
+    model = forests.fit_forest(spark.createDataFrame(train), MODEL_INPUTS, "projected_clv", trees=20, max_depth=8)
     imp = M.feature_importances(model).toPandas()
     assert imp.importance.sum() == pytest.approx(1.0)
     scored = M.predict(model, spark.createDataFrame(test))
@@ -91,13 +92,13 @@ def test_forest_invariants(spark, sf01, split):
 
 def test_tuning_picks_best_candidate(spark, sf01, split):
     train, _ = split
-    best, results = M.tune_forest(
-        spark.createDataFrame(train), MODEL_INPUTS, "projected_clv", trees=(5, 10), depths=(3,), min_leaves=(1,)
+    best, results = forests.tune_forest(
+        spark.createDataFrame(train), MODEL_INPUTS, "projected_clv", trees=(5, 10), depths=(3,), min_leaves=(1,), min_splits=(2,)
     )
     rows = results.collect()
     assert len(rows) == 2
     top = max(rows, key=lambda r: r.mean_cv_r2)
-    assert best.stages[-1].getNumTrees == top.trees
+    assert top.best and sum(best.groups) == top.trees
 
 
 def test_coefficients_are_ordered(spark, sf01):
