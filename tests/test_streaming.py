@@ -1,6 +1,7 @@
 """Streaming jobs: results after a stop and restart equal the batch results; nothing is counted twice."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,33 @@ def test_feature_refresh_resumes_without_double_counting(spark, scratch):
     assert_same_rows(again.toPandas(), batch.toPandas())
 
 
+def test_a_batch_reads_its_own_buckets_and_merging_changes_nothing(spark, scratch, capsys):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+
+    def land(rows):
+        ledger_df(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        scoring_stream.run_to_completion(features_stream.start_feature_refresh(spark, landing, work))
+
+    features_stream.merge_state(spark, work)
+    land(LEDGER[:6])
+    land(LEDGER[6:12])
+    before = features_stream.current_feature_table(spark, work).toPandas()
+    features_stream.merge_state(spark, work)
+    assert attempts.finished_batches(spark, f"{work}/state").count() == 1
+    assert_same_rows(features_stream.current_feature_table(spark, work).toPandas(), before)
+    # A merged batch that is replayed, and a new one.
+    features_stream.refresh_batch(ledger_df(spark, LEDGER[6:12]), 1, work)
+    land(LEDGER[12:])
+    batch = features.customer_features(features.compact_lines(cleaning.clean_transactions(ledger_df(spark, LEDGER))))
+    assert_same_rows(features_stream.current_feature_table(spark, work).toPandas(), batch.toPandas())
+
+    one = features_stream._compacted(spark, work).select("customer_id", "bucket").orderBy("customer_id").limit(1)
+    found = features_stream._rows_of(spark, work, one)
+    assert found.count() == features_stream._compacted(spark, work).join(one, "customer_id").count() > 0
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: .*bucket#\d+ (IN|=|INSET) \(?\d+", capsys.readouterr().out)
+
+
 def test_what_if_stream_scores_each_entry_once(spark, sf01, scratch):
     model, _, _ = jobs.deployed_model(spark, sf01)
     entries = spark.read.parquet(os.path.join(sf01, "what_if_entries.parquet"))
