@@ -4,6 +4,9 @@ Few corpora have texts that someone has confirmed as harmless.  Non-negative
 positive-unlabelled learning does without: with the share of toxic texts known,
 the loss over harmless texts is that over unlabelled texts less what toxic ones
 add to it, and an estimate below zero, a sign of overfitting, is pushed back up.
+
+Texts are judged by whole words, which catch insults made of harmless pieces, and by
+n-grams inside words, which catch other forms of an insult.
 """
 
 from __future__ import annotations
@@ -20,10 +23,12 @@ from ledgerlens.llm import text as tx
 from ledgerlens.session import materialize
 
 WIDTH = 5
+#: Marks the keys of whole words, which lie above those of all n-grams.
+WORD = np.uint64(1 << tx.KEY_BITS - 1)
 
 
 class Model(NamedTuple):
-    """Byte n-grams that tell toxic texts from others, in order, their weights, and the weight of any text."""
+    """Words and byte n-grams that tell toxic texts from others, in order, their weights, and the weight of any text."""
 
     grams: np.ndarray
     weights: np.ndarray
@@ -31,12 +36,14 @@ class Model(NamedTuple):
 
 
 def _grams(run: tx.Run) -> tuple[np.ndarray, np.ndarray]:
-    """Texts and values of the n-grams that lie in one word, or in one and the space beside it."""
+    """Texts and keys of all words, and of the n-grams that lie in one word, or in one and the space beside it."""
     text, values = tx.byte_ngrams(tx.PLAIN[run.data], run.offsets, WIDTH)
     inner = np.ones(len(values), bool)
     for place in range(1, WIDTH - 1):
         inner &= (values >> np.uint64(8 * place)).astype(np.uint8) != 32
-    return text[inner], values[inner]
+    words, keys = tx.plain_words(run)
+    keys = keys >> np.uint64(64 - tx.KEY_BITS + 1) | WORD
+    return np.concatenate([text[inner], words.text]), np.concatenate([values[inner], keys])
 
 
 def _found(run: tx.Run, grams: tx.Lookup) -> tuple[np.ndarray, np.ndarray]:
@@ -51,32 +58,39 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.05, decay: float = 1e-5) -> np.ndarray:
+def fit_non_negative(text: np.ndarray, feature: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.05, decay: float = 1e-5) -> np.ndarray:
     """Weights of the linear model with the least non-negative risk.
 
-    Rows are 0/1 features; a text without any has the probability ``prior``.  A text's loss is the probability that the model gives to the wrong side; it is bounded, so
-    a few odd texts cannot turn the estimate for harmless ones negative.  Steps are Adam's over all rows.
+    ``text`` and ``feature`` pair each text with the features that it has, and ``toxic`` tells for each text whether it
+    is a confirmed one.  A text without any feature has the probability ``prior``.  With the logistic loss the risk is
+    convex, so weak signs that only tell together find their weights too.  Steps are Adam's over all texts.
     """
-    weights, intercept = np.zeros(toxic.shape[1]), np.log(prior / (1 - prior))
+    weights, intercept = np.zeros(int(feature.max()) + 1), np.log(prior / (1 - prior))
     first, second = np.zeros_like(weights), np.zeros_like(weights)
+    confirmed, others = toxic.sum(), (~toxic).sum()
+    share = np.bincount(feature, toxic[text], len(weights)) / confirmed
     for step in range(1, steps + 1):
-        p, u = (_sigmoid(rows @ weights + intercept) for rows in (toxic, unlabelled))
-        rise_p, rise_u = ((q * (1 - q)) @ rows / len(rows) for q, rows in ((p, toxic), (u, unlabelled)))
-        harmless, rest = u.mean() - prior * p.mean(), rise_u - prior * rise_p
-        move = rest - prior * rise_p if harmless >= 0 else -rest
+        margin = np.bincount(text, weights[feature], len(toxic)) + intercept
+        q, loss = _sigmoid(margin), np.logaddexp(0, margin)
+        rise_p = np.bincount(feature, (q * toxic)[text], len(weights)) / confirmed
+        rise_u = np.bincount(feature, (q * ~toxic)[text], len(weights)) / others
+        harmless, rest = loss[~toxic].mean() - prior * loss[toxic].mean(), rise_u - prior * rise_p
+        move = rest + prior * (rise_p - share) if harmless >= 0 else -rest
         move += decay * weights
         first, second = 0.9 * first + 0.1 * move, 0.999 * second + 0.001 * move**2
-        weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        # Each feature was chosen because it speaks for toxicity, so none may speak against it.
+        weights = np.maximum(0, weights - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8))
     return weights
 
 
-def fit_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, texts: int = 4000, features: int = 1024) -> Model:
+def fit_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, texts: int = 4000, evidence: float = 5.0) -> Model:
     """Fit the model on up to ``texts`` confirmed toxic texts and twice as many others from ``docs``.
 
     ``docs`` has doc_id and text, ``toxic`` the doc_id of confirmed texts; ``prior`` is the share of toxic texts in
-    ``docs``.  The texts are those with the lowest hashes of doc_id.  Features are five-byte n-grams of
-    which, by ``prior``, over 60% of the texts are toxic, and that exceed other texts by at
-    least a third as many standard errors as the surest one.  Without toxic texts every score is near ``prior``.
+    ``docs``.  The texts are those with the lowest hashes of doc_id.  Features are words and five-byte n-grams of
+    which, by ``prior``, over 60% of the texts are toxic, and that are so much more frequent in toxic texts than in
+    others that chance has odds of under about 1 to exp(``evidence``).  Each is judged by itself, so an insult counts
+    however rare it is beside others.  Without toxic texts every score is near ``prior``.
     """
     prior = float(np.clip(prior, 1e-4, 0.9))
     ids = lambda rows, most: rows.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -92,25 +106,25 @@ def fit_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, texts: int = 4
             kinds = batch.column(1).to_numpy(zero_copy_only=False)
             for run in tx.runs(batch.column(0)):
                 text, values = _grams(run)
-                both = np.unique(text.astype(np.uint64) << np.uint64(8 * WIDTH) | values)
-                kind = kinds[run.first : run.last][(both >> np.uint64(8 * WIDTH)).astype(np.int64)]
-                grams, place = np.unique(both & np.uint64((1 << 8 * WIDTH) - 1), return_inverse=True)
+                both = np.unique(text.astype(np.uint64) << np.uint64(tx.KEY_BITS) | values)
+                kind = kinds[run.first : run.last][(both >> np.uint64(tx.KEY_BITS)).astype(np.int64)]
+                grams, place = np.unique(both & np.uint64((1 << tx.KEY_BITS) - 1), return_inverse=True)
                 yield pa.RecordBatch.from_pydict({"gram": grams.astype(np.int64), "toxic": np.bincount(place, kind, len(grams)).astype(np.int64), "other": np.bincount(place, ~kind, len(grams)).astype(np.int64)})
 
-    shares = [F.sum(name) / sizes[kind] for name, kind in (("toxic", True), ("other", False))]
-    excess = (shares[0] - shares[1]) / F.sqrt(shares[0] / sizes[True] + shares[1] / sizes[False] + F.lit(1e-9))
-    grams = sample.select("text", "toxic").mapInArrow(count, "gram long, toxic long, other long").groupBy("gram").agg(excess.alias("excess"), (prior * shares[0] > 0.6 * shares[1]).alias("telling"))
-    best = grams.where("telling and excess > 1.5").orderBy(F.desc("excess"), "gram").limit(features).toPandas()
-    best = best[best["excess"] > best["excess"].max() / 3]
-    if best.empty:
+    found, others = F.sum("toxic"), F.sum("other")
+    # What toxic texts would hold if they were like the others, and how unlikely more than that is.
+    usual = (others + 0.5) * (sizes[True] / sizes[False])
+    surprise = found * F.log(found / usual) - found + usual
+    telling = (found > usual) & (prior * found / sizes[True] > 0.6 * others / sizes[False]) & (surprise > evidence)
+    grams = sample.select("text", "toxic").mapInArrow(count, "gram long, toxic long, other long").groupBy("gram").agg(telling.alias("telling"))
+    grams = np.sort(grams.where("telling").select("gram").toPandas()["gram"].to_numpy(np.uint64))
+    if not len(grams):
         return empty
-    grams = np.sort(best["gram"].to_numpy(np.uint64))
-    found = sample.select("toxic", _feature_lists(F.col("text"), grams).alias("found")).toArrow()
-    rows = np.zeros((found.num_rows, len(grams)), np.float32)
-    for row, places in enumerate(found["found"]):
-        rows[row, places.values.to_numpy()] = 1
-    kind = found["toxic"].to_numpy()
-    return empty._replace(grams=grams, weights=fit_non_negative(rows[kind], rows[~kind], prior))
+    rows = sample.select("toxic", _feature_lists(F.col("text"), grams).alias("found")).toArrow()
+    lists = rows["found"].combine_chunks()
+    text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    weights = fit_non_negative(text, lists.flatten().to_numpy(), rows["toxic"].to_numpy(), prior)
+    return empty._replace(grams=grams[: len(weights)], weights=weights)
 
 
 def _feature_lists(text: Column, grams: np.ndarray) -> Column:

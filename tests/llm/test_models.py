@@ -28,7 +28,7 @@ def test_languages_are_told_apart(spark, data_root):
     assert found["score"].between(0, 1).all()
 
 
-@pytest.mark.parametrize(("job", "label", "least"), [(document_quality, "quality", 0.95), (document_toxicity, "toxic", 0.6)])
+@pytest.mark.parametrize(("job", "label", "least"), [(document_quality, "quality", 0.95), (document_toxicity, "toxic", 0.85)])
 def test_labels_are_predicted(spark, data_root, job, label, least):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -49,6 +49,14 @@ def test_toxic_words_are_learned_from_unlabelled_text(spark):
     assert scored[~toxic]["score"].max() < 0.5
 
 
+def test_most_toxic_texts_of_all_languages_are_found(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    found = document_toxicity(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+    assert found[found["toxic"] == 1]["predicted"].mean() > 0.8
+    assert found[found["predicted"] == 1]["toxic"].mean() > 0.9
+
+
 @pytest.mark.parametrize("rows", [ODD, []])
 def test_odd_texts_get_a_result(spark, rows):
     docs = spark.createDataFrame(rows, DOCS)
