@@ -49,14 +49,19 @@ def _symbols() -> np.ndarray:
 
 
 def _gram_counts(run: tx.Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, n-gram and count of each n-gram in a run; anything between words is one gap."""
+    """Text, n-gram and count of each n-gram in a run; anything between words is one gap, as is either end of a text."""
     codes = np.frombuffer(run.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     heads = np.concatenate([[0], np.cumsum((run.data & 0xC0) != 0x80)])[run.offsets]
     symbols = _symbols()[codes]
     text = np.repeat(np.arange(len(heads) - 1, dtype=np.int64), np.diff(heads))
     keep = symbols > 0
-    keep[1:] |= keep[:-1]
+    keep[1:] |= keep[:-1] & (text[1:] == text[:-1])
     symbols, text = symbols[keep].astype(np.int64), text[keep]
+    # With a gap at both ends, a single letter makes an n-gram.
+    first, last = np.append(True, text[1:] != text[:-1])[: len(text)], np.append(text[1:] != text[:-1], True)[: len(text)]
+    gaps = np.concatenate([np.flatnonzero(first), np.flatnonzero(last & (symbols > 0)) + 1])
+    owners = np.concatenate([text[first], text[last & (symbols > 0)]])
+    symbols, text = np.insert(symbols, gaps, 0), np.insert(text, gaps, owners)
     size = max(0, len(symbols) - WIDTH + 1)
     grams = text[:size] * GRAMS
     for place in range(WIDTH):

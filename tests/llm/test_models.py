@@ -11,7 +11,7 @@ from ledgerlens.llm.queries import document_languages, document_quality, documen
 from ledgerlens.llm.toxicity import fit_toxicity, toxicity_of
 
 DOCS = "doc_id long, text string, lang string, source string"
-ODD = [(1, None, "xx", None), (2, "", None, "a"), (3, " \n\t", "en", "a"), (4, "123 !?", "en", "a"), (4, "word " * 60_000, "en", "a")]
+ODD = [(5, "A.", "en", "a"), (6, "ok", "en", "a"), (7, "ß", None, "a"), (1, None, "xx", None), (2, "", None, "a"), (3, " \n\t", "en", "a"), (4, "123 !?", "en", "a"), (4, "word " * 60_000, "en", "a")]
 
 
 def _area(wanted, scores):

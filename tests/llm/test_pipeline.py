@@ -20,6 +20,14 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     assert sorted(row.doc_id for row in found.select("doc_id").collect()) == list(range(100))
 
 
+def test_short_texts_with_a_letter_stay(spark, scratch):
+    rows = [(k, f"the old house stands near river number {k} and nobody lives there", "en") for k in range(50)]
+    rows += [(100, "Erö.", "de"), (101, "ok", "en"), (102, "A.", None), (103, "...", "en"), (104, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert sorted(row.doc_id for row in found.collect()) == [*range(50), 100, 101, 102]
+
+
 def test_stages_take_empty_tables(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     spark.createDataFrame([(1, "some words")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
