@@ -17,8 +17,8 @@ from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.sharding import even_tree, shard_in_order
 from ledgerlens.session import materialize, table_path
 
-#: Texts less like every known language than this are noise.
-LEAST_LIKENESS = 0.05
+#: Texts of at least so many characters that are less like every known language than this are noise.
+LEAST_LIKENESS, JUDGED_CHARACTERS = 0.05, 50
 SHARDS = 40
 
 
@@ -28,9 +28,13 @@ def _with(docs: DataFrame, **found) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or unlike any language of the corpus; fill in languages that are null."""
+    """Drop texts without letters or unlike any language of the corpus; fill in languages that are null.
+
+    A text of a few words shares few n-grams with any language, so short ones stay if they have a letter.
+    """
     found = _with(docs, found=language_of(F.col("text"), learn_profiles(docs), spark))
-    kept = found.where((F.col("found.language") != UNKNOWN) & (F.col("found.score") >= LEAST_LIKENESS))
+    like = (F.col("found.score") >= LEAST_LIKENESS) | (F.char_length("row.text") < JUDGED_CHARACTERS)
+    kept = found.where((F.col("found.language") != UNKNOWN) & like)
     return kept.select("row.*", F.col("found.language").alias("_found")).withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
 
 
