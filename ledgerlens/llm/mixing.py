@@ -4,8 +4,9 @@ Documents of each source lie in blocks.  Block k of a source with weight w may
 not start before slot k/w of the mixture and must be placed by (k+1)/w.  Placing
 whichever released block has the earliest deadline keeps every source within one
 block of its share at every point, so a model that stops anywhere in the mixture
-has seen the intended weights.  Whole-number quotas make the schedule repeat, so
-one cycle is planned and every document finds its slot by a join.
+has seen the intended weights.  The schedule holds one entry for each block, and
+blocks grow with the data, so its length is bounded; every document finds its
+slot by a join.
 """
 
 from __future__ import annotations
@@ -13,71 +14,85 @@ from __future__ import annotations
 import heapq
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.numbering import number_within
 
+#: Weights are whole numbers of this fraction of their total, so that no rounding adds up over a schedule.
+WEIGHT_STEPS = 1 << 60
 
-class Slot(NamedTuple):
-    """Slot ``slot`` of a cycle goes to block ``turn`` of a source, which has to lie from ``release`` to before ``deadline``."""
+
+class Placed(NamedTuple):
+    """A block of a source, which has to lie from slot ``release`` to before ``deadline``, and its slot."""
 
     source: str | None
-    turn: int
-    quota: int
+    block: int
     release: int
     deadline: int
     slot: int
 
 
-def quotas(weights: dict[str | None, float], slots: int) -> dict[str | None, int]:
-    """Blocks of each source in a cycle of at least ``slots``: its share, rounded, but one at least."""
-    total = sum(weights.values())
-    return {source: max(1, round(slots * weight / total)) for source, weight in weights.items() if weight > 0}
-
+def schedule(blocks: dict[str | None, int], weights: dict[str | None, float]) -> list[Placed]:
+    """The slot of every block: of those released, the one with the earliest deadline comes first.
 
-def plan_cycle(blocks: dict[str | None, int]) -> list[Slot]:
-    """The order of one cycle's blocks: of those released, the one with the earliest deadline comes first."""
-    size = sum(blocks.values())
+    ``blocks`` says how many each source has.  Where a source has ended, slots that no other source may use yet stay
+    empty.  Sources without a weight above 0 follow after everything else, one after the other.
+    """
     names = sorted(blocks, key=lambda source: (source is not None, source))
-    window = lambda rank, turn: (turn * size // blocks[names[rank]], -(-(turn + 1) * size // blocks[names[rank]]))
-    waiting = [(0, rank, 0) for rank in range(len(names))]
-    released: list[tuple[int, int, int]] = []
-    plan = []
-    for slot in range(size):
+    total = sum(weights[name] for name in names if weights.get(name, 0) > 0)
+    steps = {name: max(1, int(WEIGHT_STEPS * (weights[name] / total))) for name in names if weights.get(name, 0) > 0}
+    whole = sum(steps.values())
+
+    def window(name: str | None, block: int) -> tuple[int, int]:
+        return block * whole // steps[name], -(-(block + 1) * whole // steps[name])
+
+    waiting = [(0, rank, 0) for rank, name in enumerate(names) if name in steps]
+    released: list[tuple[int, int, int, int]] = []
+    plan, slot = [], 0
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            _, rank, turn = heapq.heappop(waiting)
-            heapq.heappush(released, (window(rank, turn)[1], rank, turn))
-        deadline, rank, turn = heapq.heappop(released)
-        plan.append(Slot(names[rank], turn, blocks[names[rank]], window(rank, turn)[0], deadline, slot))
-        if turn + 1 < blocks[names[rank]]:
-            heapq.heappush(waiting, (window(rank, turn + 1)[0], rank, turn + 1))
+            release, rank, block = heapq.heappop(waiting)
+            heapq.heappush(released, (window(names[rank], block)[1], rank, block, release))
+        deadline, rank, block, release = heapq.heappop(released)
+        plan.append(Placed(names[rank], block, release, deadline, slot))
+        if block + 1 < blocks[names[rank]]:
+            heapq.heappush(waiting, (window(names[rank], block + 1)[0], rank, block + 1))
+        slot += 1
+    for name in names:
+        if name not in steps:
+            plan += [Placed(name, block, slot, slot + blocks[name], slot + block) for block in range(blocks[name])]
+            slot += blocks[name]
     return plan
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, temper: float = 0.5, block_rows: int = 64, slots: int = 1000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, temper: float = 0.5, block_rows: int = 64, most_blocks: int = 200_000) -> DataFrame:
     """``docs`` with ``position``, its place in the mixture, and the block, slot, release and deadline behind it.
 
     ``docs`` has doc_id and source.  Without ``weights`` a source weighs as its number of rows to the power
-    ``temper``.  Rows of a source come in random but repeatable order.  All rows are placed: where a source ends, its
-    later slots stay empty and the others keep their proportions.  Sources that ``weights`` leaves out, or gives 0,
-    come after everything else.  Columns of ``docs`` with the names of new ones are replaced.  The driver holds a number for each source and a cycle.
+    ``temper``.  Rows of a source come in random but repeatable order; a null source is one of its own, and rows that
+    repeat a doc_id, or lack one, each get a place.  All rows are placed: where a source ends, its later slots stay
+    empty and the others keep their proportions.  Sources that ``weights`` leaves out, or gives 0, come after everything else.
+    Columns of ``docs`` with the names of new ones are replaced.
+
+    A block has ``block_rows`` rows, or more where that would make over ``most_blocks`` blocks.  The driver holds one
+    entry for each block, so ``most_blocks`` and one for each source at most.
     """
     counted = {row["source"]: row["count"] for row in docs.groupBy("source").count().collect()}
     given = weights if weights is not None else {source: count**temper for source, count in counted.items()}
-    used = {source: weight for source, weight in given.items() if source in counted and weight > 0}
-    cycle = plan_cycle(quotas(used, slots)) if used else []
-    size = max(1, len(cycle))
-    last = max((-(-counted[s.source] // block_rows) // s.quota for s in cycle), default=-1) + 1
-    table = docs.sparkSession.createDataFrame(cycle, "_source string, _turn int, _quota int, _release long, _deadline long, _slot long")
-    quota = table.select("_source", "_quota").distinct().withColumnsRenamed({"_source": "_of"})
-
-    rows = docs.drop("block", "release", "deadline", "slot", "position").select("source", "doc_id", F.expr("struct(*)").alias("row"))
+    size = max(block_rows, -(-sum(counted.values()) // most_blocks))
+    plan = schedule({source: -(-count // size) for source, count in counted.items()}, given)
+    columns = zip(*plan, strict=True) if plan else [[]] * len(Placed._fields)
+    types = [pa.string(), *[pa.int64()] * 4]
+    planned = pa.table([pa.array(column, kind) for column, kind in zip(columns, types, strict=True)], names=[f"_{name}" for name in Placed._fields])
+    table = docs.sparkSession.createDataFrame(planned)
+
+    rows = docs.drop(*Placed._fields[1:], "position").select("source", "doc_id", F.expr("struct(*)").alias("row"))
     numbered = number_within(rows, "source", docs.select("source", "doc_id"), F.col("doc_id"), "_number", [F.col("doc_id")])
-    blocks = numbered.withColumn("block", F.floor(F.col("_number") / block_rows))
-    joined = blocks.join(F.broadcast(quota), F.col("source").eqNullSafe(F.col("_of")), "left")
-    joined = joined.join(F.broadcast(table.drop("_quota")), F.col("source").eqNullSafe(F.col("_source")) & (F.pmod("block", "_quota") == F.col("_turn")), "left")
-    start = F.coalesce(F.floor(F.col("block") / F.col("_quota")), last + F.col("block")) * size
-    placed = joined.withColumns({name: F.coalesce(F.col(f"_{name}"), F.lit(0)) + start for name in ("release", "deadline", "slot")})
-    position = F.col("slot") * block_rows + F.pmod("_number", F.lit(block_rows))
-    return placed.withColumn("position", position).select("row.*", "block", "release", "deadline", "slot", "position")
+    block = F.floor(F.col("_number") / size)
+    joined = numbered.join(table, F.col("source").eqNullSafe(F.col("_source")) & (block == F.col("_block")))
+    position = F.col("_slot") * size + F.pmod("_number", F.lit(size))
+    return joined.select("row.*", *(F.col(f"_{name}").alias(name) for name in Placed._fields[1:]), position.alias("position"))

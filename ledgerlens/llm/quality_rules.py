@@ -18,12 +18,13 @@ from ledgerlens.llm import text as tx
 from ledgerlens.session import materialize
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"]
-#: Shares that get limits, each with the least excess over the median that counts as unusual.
+#: Shares that get limits, each with the least excess over the median that counts as unusual.  The excess only decides
+#: where nine of ten documents have the same share, such as no symbols at all.
 SHARES = {
     "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.02),
-    "repeat_share": ("n_repeat_words / greatest(n_words, 1)", 0.35),
+    "repeat_share": ("n_repeat_words / greatest(n_words, 1)", 0.1),
     "dup_line_share": ("n_dup_lines / greatest(n_words, 1)", 0.02),
-    "capital_share": ("n_capitals / greatest(word_chars, 1)", 0.1),
+    "capital_share": ("n_capitals / greatest(word_chars, 1)", 0.02),
 }
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CAPITALS = (np.arange(256) >= 65) & (np.arange(256) <= 90)
@@ -70,11 +71,11 @@ def measures_of(text: Column) -> Column:
     return measure.asNondeterministic()(text)
 
 
-def adaptive_limits(shares: DataFrame, groups: list[str], least: int = 200, spread: float = 4.0) -> DataFrame:
+def adaptive_limits(shares: DataFrame, groups: list[str], least: int = 200, reach: float = 16.0) -> DataFrame:
     """A row for each combination of ``groups`` with an upper limit for each share.
 
-    The limit is the median plus ``spread`` times its distance to the upper quartile, and at least the excess in
-    ``SHARES``.  A combination with under ``least`` rows takes its limits from the merged sketches of the next wider
+    The limit is the median plus ``reach`` times its distance to the ninth decile, and at least the excess in
+    ``SHARES``.  Up to a tenth of a group may be junk without moving its limits.  A combination with under ``least`` rows takes its limits from the merged sketches of the next wider
     one (without the last group), and so on up to all rows.
     """
     names = list(SHARES)
@@ -85,8 +86,8 @@ def adaptive_limits(shares: DataFrame, groups: list[str], least: int = 200, spre
         merged = sketches.groupBy(*known).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in names))
         limits = []
         for name in names:
-            middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(at)) for at in (0.5, 0.75))
-            limits.append((middle + F.greatest(spread * (upper - middle), F.lit(SHARES[name][1]))).alias(name))
+            middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(at)) for at in (0.5, 0.9))
+            limits.append((middle + F.greatest(reach * (upper - middle), F.lit(SHARES[name][1]))).alias(name))
         level = merged.where(F.col("n") >= (least if depth else 0)).select(*(F.col(g).alias(f"_{g}") for g in known), F.struct(*limits).alias(f"limits{depth}"))
         match = F.lit(True)
         for group in known:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.mixing import mix_sources, plan_cycle, quotas
+from ledgerlens.llm.mixing import mix_sources, schedule
 from ledgerlens.llm.quality_rules import judge_quality, measures_of
 from ledgerlens.llm.sharding import Shard, even_tree, grown, shard_documents, shard_of
 
@@ -42,27 +42,46 @@ def test_slots_are_gapless(spark):
     assert shard_documents(docs.limit(0), even_tree(5)).count() == 0
 
 
-def test_every_source_stays_within_a_block_of_its_share():
-    blocks = quotas({"a": 5.0, "b": 1.0, None: 2.5, "c": 0.001, "gone": 0.0}, 100)
-    plan, size = plan_cycle(blocks), sum(blocks.values())
-    assert "gone" not in blocks
-    placed = dict.fromkeys(blocks, 0)
-    for slot in plan:
+def _deviation(blocks, weights):
+    """The largest distance of any source, until it ends, from its target share of the slots."""
+    total, placed, worst = sum(weights.values()), dict.fromkeys(blocks, 0), 0.0
+    for slot in schedule(blocks, weights):
         assert slot.release <= slot.slot < slot.deadline
+        assert slot.block == placed[slot.source]
+        worst = max(worst, abs(placed[slot.source] - slot.slot * weights[slot.source] / total))
         placed[slot.source] += 1
-        for source, count in placed.items():
-            assert abs(count - (slot.slot + 1) * blocks[source] / size) < 1
+        worst = max(worst, abs(placed[slot.source] - (slot.slot + 1) * weights[slot.source] / total))
+    assert placed == blocks
+    return worst
+
+
+def test_every_source_stays_within_a_block_of_its_target():
+    weights = {"a": 5.0, "b": 1.0, None: 2.5, "c": 0.0014 * 8.5}
+    assert _deviation({"a": 9000, "b": 1900, None: 4000, "c": 21}, weights) < 1
+    # Many sources, each with a weight of its own.
+    many = {f"s{k}": 1.0 + k % 97 + k / 5000 for k in range(5000)}
+    assert _deviation({name: int(weight) for name, weight in many.items()}, many) < 1
+
+
+def test_sources_without_weight_come_last():
+    plan = schedule({"a": 3, "b": 2, "gone": 2, None: 1}, {"a": 2.0, "b": 1.0, "gone": 0.0})
+    assert [slot.source for slot in plan[-3:]] == [None, "gone", "gone"]
+    assert len({slot.slot for slot in plan}) == 8
+    assert schedule({}, {}) == []
 
 
 def test_all_rows_get_a_place_of_their_own(spark):
     rows = [(k, ["a", "b", None][min(k % 10, 2)], "x") for k in range(3000)] + [(5, "b", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, block string")
-    found = mix_sources(docs, block_rows=8, slots=20).toPandas()
+    found = mix_sources(docs, block_rows=8).toPandas()
     assert len(found) == 3001
     assert found["position"].is_unique
     left_out = mix_sources(docs, {"a": 1.0}, block_rows=8).toPandas()
     assert len(left_out) == 3001
     assert left_out[left_out["source"] == "a"]["position"].max() < left_out[left_out["source"] != "a"]["position"].min()
+    assert left_out["position"].is_unique
+    # Larger blocks keep the schedule short.
+    assert mix_sources(docs, most_blocks=10).toPandas()["position"].is_unique
     assert mix_sources(docs.limit(0)).count() == 0
 
 
