@@ -39,14 +39,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word runs, and one row of each doc_id."""
-    judged = materialize(near_duplicates(docs).select("doc_id", "kept"), "judged")
-    again = judged.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    gone = judged.where("not kept").select("doc_id")
-    if again.isEmpty():
-        return docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
-    single = docs.join(gone.union(again).hint("shuffle_hash"), "doc_id", "left_anti")
-    return single.union(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    """Keep the document with the smallest doc_id of each group that shares 80% of its five-word runs.
+
+    Rows are told apart by doc_id and text together, so different texts that share a doc_id, or lack one, are judged
+    each by itself.  Of rows equal in both, one stays.
+    """
+    keyed = _with(docs, key=F.xxhash64("doc_id", "text"))
+    judged = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    groups = materialize(judged.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("group")), "groups")
+    ids = keyed.select("key", F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "key").alias("first"))
+    first = groups.join(ids, F.col("key") == groups["doc_id"]).groupBy("group").agg(F.min_by(F.struct("key", "rows"), "first").alias("kept"))
+    kept = materialize(first.select("kept.*"), "kept")
+    stay = lambda keys: keyed.join(keys.select("key").hint("shuffle_hash"), "key", "left_semi")
+    repeated = kept.where("rows > 1")
+    if repeated.isEmpty():
+        return stay(kept).select("row.*")
+    return stay(kept.where("rows = 1")).union(stay(repeated).dropDuplicates(["key"])).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
