@@ -28,6 +28,17 @@ def test_short_texts_with_a_letter_stay(spark, scratch):
     assert sorted(row.doc_id for row in found.collect()) == [*range(50), 100, 101, 102]
 
 
+def test_different_texts_with_one_id_are_judged_apart(spark, scratch):
+    # Made-up texts; ids 1 and 2 stand on several of them.
+    text = lambda k: " ".join(f"word{k}x{i}" for i in range(30))
+    rows = [(1, text(1)), (1, text(2)), (2, text(2)), (2, text(3)), (3, text(3)), (4, text(4)), (4, text(4)), (None, text(5)), (None, text(6)), (5, text(6)), (6, ""), (7, None), (7, None)]
+    docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, key string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    assert found.columns == docs.columns
+    kept = sorted(((row.doc_id or 0, row.text or "-") for row in found.collect()))
+    assert kept == sorted([(1, text(1)), (1, text(2)), (2, text(3)), (4, text(4)), (0, text(5)), (5, text(6)), (6, "-"), (7, "-")])
+
+
 def test_stages_take_empty_tables(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     spark.createDataFrame([(1, "some words")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
