@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from typing import TYPE_CHECKING
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -153,6 +154,28 @@ def fit_ridge(train: DataFrame, features: Sequence[str], label: str, alpha: floa
     return Pipeline(stages=[assembler(features), lr]).fit(model_frame(train, features, label))
 
 
+def fit_logistic(train: DataFrame, features: Sequence[str], label: str, alpha: float = 1.0) -> PipelineModel:
+    """Logistic regression of a label that is 0 or 1, on inputs standardized by mean and population deviation.
+
+    Minimizes the sum of log losses plus ``alpha / 2 * |w|^2``, with the
+    intercept unpenalized.  MLlib takes the mean of the losses and penalizes
+    weights on sample deviations, which ``regParam`` makes up for; the fitted
+    model applies to raw inputs.  Constant inputs get no weight.  If all
+    labels agree, every probability is that label.
+    """
+    n = train.count()
+    lr = LogisticRegression(
+        featuresCol=FEATURES_COL,
+        labelCol=label,
+        predictionCol=PREDICTION_COL,
+        regParam=alpha * (n - 1) / n**2 if n else 0.0,
+        standardization=True,
+        maxIter=1000,
+        tol=1e-12,
+    )
+    return Pipeline(stages=[assembler(features), lr]).fit(model_frame(train, features, label))
+
+
 def model_inputs(model: PipelineModel | Forest) -> list[str]:
     """The ordered input names a fitted model expects."""
     if not isinstance(model, PipelineModel):

@@ -56,3 +56,19 @@ def number_in_order(df: DataFrame, order: Sequence[Column], name: str = "positio
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
     placed = ranges.withColumn(name, within).join(F.broadcast(offsets), "_range")
     return placed.withColumn(name, F.col(name) + F.col("_start")).drop("_range", "_start")
+
+
+def band_by_rank(df: DataFrame, measures: dict[str, Column], key: str, bands: int = 5) -> DataFrame:
+    """Add, for each measure, a whole number from 1 to ``bands``: 1 plus the full ``bands``-ths of rows with a smaller value.
+
+    Equal values are in one band.  A row is above a band if its value exceeds that of the row at the band's end in the
+    order of the measure, so a few values decide all bands.  ``key`` tells rows apart.  Measures must not be null.
+    """
+    rows = df.count()
+    ends = [-(-band * rows // bands) - 1 for band in range(1, bands)] if rows else []
+    scored = {}
+    for name, measure in measures.items():
+        placed = number_in_order(df.select(measure.alias("value"), key), [F.col("value"), F.col(key)])
+        found = {row["position"]: row["value"] for row in placed.where(F.col("position").isin(ends)).collect()} if ends else {}
+        scored[name] = sum(((measure > found[end]).cast("int") for end in ends), F.lit(1)).cast("int")
+    return df.withColumns(scored)

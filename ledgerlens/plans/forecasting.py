@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from ledgerlens.operators.periods import DEFAULT_CUTOFF
 from ledgerlens.plans.features import invoice_totals
 from ledgerlens.plans.models import compare_models, holdout_split
 from ledgerlens.schema import MODEL_INPUTS
-from ledgerlens.session import run_dir
+from ledgerlens.session import materialize, run_dir
 from ledgerlens.sources.model_store import save_model
 
 
@@ -47,6 +48,30 @@ def forecast_next_90_days(
     return M.predict(model, now, "forecast_value").select("customer_id", "forecast_value")
 
 
+def churn_risk(
+    spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF, days: int = DEFAULT_HORIZON_DAYS, model_dir: str | None = None
+) -> DataFrame:
+    """Each customer's probability of buying again within ``days`` of the latest sale.
+
+    Logistic regression learns from features known at the cutoff and who bought
+    in the ``days`` after it.  The model is saved with its ordered inputs.
+    Without sales before the cutoff there is nothing to learn from, and no rows.
+    """
+    totals = invoice_totals(spark, tables_dir)
+    features = lambda until: customer_features(totals, until, history="calibration", columns=("customer_id", *MODEL_INPUTS))
+    span = totals.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).first()
+    start = dt.datetime.fromisoformat(cutoff)
+    if span["first"] is None or span["first"] >= start:
+        return spark.createDataFrame([], "customer_id long, buy_probability double")
+    later = totals.where((F.col("ts") >= ts_literal(start)) & (F.col("ts") < ts_literal(start + dt.timedelta(days))))
+    buyers = later.select("customer_id", F.lit(1).alias("bought")).distinct()
+    train = materialize(features(cutoff).join(buyers, "customer_id", "left").fillna({"bought": 0}), "churn_training")
+    model = M.fit_logistic(train, MODEL_INPUTS, "bought")
+    save_model(model, model_dir or run_dir(spark, "churn_model"))
+    scored = model.transform(features(span["last"] + dt.timedelta(seconds=1)))
+    return scored.select("customer_id", vector_to_array("probability")[1].alias("buy_probability"))
+
+
 def holdout_forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test R^2 and squared error of linear, ridge and forest models of observed later spend."""
     inputs, label = M.PRESETS["holdout"]

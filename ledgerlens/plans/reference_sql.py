@@ -486,3 +486,61 @@ SELECT entry_id, CASE WHEN negative THEN 'rejected' ELSE 'accepted' END AS statu
        CASE WHEN NOT negative THEN recent_monetary END::DOUBLE AS recent_monetary
 FROM judged
 """
+
+RFM_SEGMENTS_SQL = f"""
+WITH {_CLEAN},
+customers AS (
+    SELECT customer_id, date_sub('day', max(ts), (SELECT max(ts) FROM dated)) AS recency_days,
+           count(DISTINCT invoice_no) AS frequency, CAST(round(sum(spend), 4) AS DOUBLE) AS monetary
+    FROM dated GROUP BY customer_id
+),
+scored AS (
+    SELECT *,
+           CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INTEGER) AS r_score,
+           CAST(1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER () AS INTEGER) AS f_score,
+           CAST(1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER () AS INTEGER) AS m_score
+    FROM customers
+)
+SELECT *, CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+               WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal'
+               WHEN r_score >= 3 THEN 'Other'
+               WHEN f_score >= 3 THEN 'At Risk' ELSE 'Lost' END AS segment
+FROM scored
+"""
+
+COHORT_VALUE_CURVES_SQL = f"""
+WITH {_CLEAN},
+starts AS (SELECT customer_id, date_trunc('month', min(ts)) AS cohort FROM dated GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS customers FROM starts GROUP BY cohort),
+grid AS (
+    SELECT cohort, customers, CAST(unnest(range(0, date_diff('month', cohort, (SELECT max(ts) FROM dated)) + 1)) AS INTEGER) AS month_no
+    FROM sizes
+),
+sales AS (SELECT cohort, date_diff('month', cohort, ts) AS since, customer_id, spend FROM dated JOIN starts USING (customer_id))
+SELECT CAST(g.cohort AS DATE) AS cohort, month_no, customers,
+       count(DISTINCT customer_id) FILTER (WHERE since = month_no) AS active_customers,
+       count(DISTINCT customer_id) FILTER (WHERE since = month_no) / customers AS retention,
+       coalesce(CAST(sum(spend) FILTER (WHERE since = month_no) AS DOUBLE), 0) AS spend,
+       CAST(sum(spend) AS DOUBLE) / customers AS value_per_customer
+FROM grid g JOIN sales s ON s.cohort = g.cohort AND s.since <= g.month_no
+GROUP BY g.cohort, month_no, customers
+"""
+
+ENTRY_PRODUCT_VALUE_SQL = f"""
+WITH {_CLEAN},
+entries AS (
+    SELECT customer_id, min(ts) AS entry FROM dated GROUP BY customer_id
+    HAVING min(ts) + INTERVAL 90 DAY <= (SELECT max(ts) FROM dated)
+),
+followed AS (
+    SELECT e.customer_id, entry, count(spend) > 0 AS again, coalesce(sum(spend), 0) AS value
+    FROM entries e LEFT JOIN dated d ON d.customer_id = e.customer_id AND ts > entry AND ts < entry + INTERVAL 90 DAY
+    GROUP BY e.customer_id, entry
+),
+bought AS (
+    SELECT DISTINCT f.customer_id, stock_code, again, value
+    FROM followed f JOIN dated d ON d.customer_id = f.customer_id AND d.ts = f.entry
+)
+SELECT stock_code, count(*) AS customers, avg(CAST(again AS INTEGER)) AS repeat_rate, CAST(sum(value) AS DOUBLE) / count(*) AS mean_later_value
+FROM bought GROUP BY stock_code
+"""

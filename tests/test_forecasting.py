@@ -135,3 +135,20 @@ def test_rescoring_matches_columns_by_name_and_rejects_incomplete_files(spark, s
     assert set(got) == {1, 2} and got[1] == got[2] and got[1][0] == 1 and got[1][1] == 9.0
     rejected = spark.read.parquet(f"{scratch}/rejected").collect()
     assert [(r.export_id, r.missing) for r in rejected] == [(3, ["recency_days"])]
+
+
+def test_churn_risk_matches_newton_steps(spark, sf01):
+    totals = jobs.invoice_totals(spark, sf01)
+    of = lambda until: features.customer_features(totals, until, history="calibration").toPandas()
+    known, now = of("2011-06-01"), of("2012-06-01")
+    buyers = {row[0] for row in totals.where("ts >= '2011-06-01' and ts < '2011-08-30'").select("customer_id").distinct().collect()}
+    x, y = known[list(MODEL_INPUTS)].to_numpy(float), known["customer_id"].isin(buyers).to_numpy(float)
+    mean, deviation = x.mean(0), x.std(0)
+    scaled = lambda rows: np.column_stack([np.ones(len(rows)), (rows - mean) / deviation])
+    z, w, penalty = scaled(x), np.zeros(len(MODEL_INPUTS) + 1), np.diag([0.0] + [1.0] * len(MODEL_INPUTS))
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-z @ w))
+        w -= np.linalg.solve(z.T @ (z * (p * (1 - p))[:, None]) + penalty, z.T @ (p - y) + penalty @ w)
+    want = dict(zip(now["customer_id"], 1 / (1 + np.exp(-scaled(now[list(MODEL_INPUTS)].to_numpy(float)) @ w)), strict=True))
+    got = forecasting.churn_risk(spark, sf01).toPandas()
+    assert dict(zip(got["customer_id"], got["buy_probability"], strict=True)) == pytest.approx(want, abs=1e-5)

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
+from ledgerlens.plans import customers, models, reports, scoring
 from ledgerlens.plans import features as jobs
-from ledgerlens.plans import models, reports, scoring
 from ledgerlens.plans import reference_sql as sql
 
 from .compare import assert_same_rows, duckdb_result
@@ -68,6 +68,9 @@ PAIRS = [
     ("lines_per_country", reports.lines_per_country, sql.LINES_PER_COUNTRY_SQL, True),
     ("lines_per_invoice", reports.lines_per_invoice, sql.LINES_PER_INVOICE_SQL, True),
     ("feature_correlation_matrix", reports.feature_correlation_matrix, sql.FEATURE_CORRELATION_MATRIX_SQL, False),
+    ("rfm_segments", customers.rfm_segments, sql.RFM_SEGMENTS_SQL, False),
+    ("cohort_value_curves", customers.cohort_value_curves, sql.COHORT_VALUE_CURVES_SQL, False),
+    ("entry_product_value", customers.entry_product_value, sql.ENTRY_PRODUCT_VALUE_SQL, False),
 ]
 
 
