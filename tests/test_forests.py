@@ -85,3 +85,24 @@ def test_scores_do_not_depend_on_partitions_and_equal_separate_fits(spark, rows)
         forest = forests.fit_forest(rows.where(fold != number), ["a", "b"], "y", trees=4, max_depth=3, min_split=9)
         scores.append(M.regression_metrics(M.predict(forest, rows.where(fold == number)), "y").first().r2)
     assert found[0][4, 3, 1, 9] == pytest.approx(sum(scores) / 2)
+
+
+def test_large_nodes_are_split_over_all_blocks(spark, rows, scratch, monkeypatch):
+    """Trees are the same whether one task grows them whole or only what lies below their large nodes."""
+    whole = forests.fit_forest(rows, ["a", "b"], "y", trees=3)
+    monkeypatch.setattr(forests, "TASK_ROWS", 60)
+    monkeypatch.setattr(forests, "SCORED_ROWS", 150)
+    parted = forests.fit_forest(rows, ["a", "b"], "y", trees=3)
+    assert not parted.nodes().where("left < 0 and id >= 1L << 32").isEmpty()
+    assert parted.nodes().count() == whole.nodes().count()
+    assert predictions(parted, rows) == pytest.approx(predictions(whole, rows))
+    assert parted.importances() == pytest.approx(whole.importances())
+
+
+def test_no_machine_holds_a_forest(spark, rows, monkeypatch):
+    """Trees are grown and applied in tasks; a fit brings nothing but a bounded sample to the driver."""
+    brought = []
+    to_pandas = type(rows).toPandas
+    monkeypatch.setattr(type(rows), "toPandas", lambda frame: brought.append(len(found := to_pandas(frame))) or found)
+    forest = forests.fit_forest(rows, ["a", "b"], "y", trees=20)
+    assert forest.nodes().count() > 4000 and max(brought) <= 400
