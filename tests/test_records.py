@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import parse_invoice_ts
 from ledgerlens.plans import features as jobs
+from ledgerlens.sources import records
 from ledgerlens.sources.records import cell, read_records
 
 NAMES = ["id", "note", "amount"]
@@ -86,3 +87,14 @@ def test_exports_with_their_own_date_formats(spark, scratch):
     assert str(second.ts) == "2011-06-01 08:00:00" and second.unit_price == 2.0 and second.country == "Malta"
     with pytest.raises(Exception, match="does not parse: 01.06.2011"):
         jobs.load_invoice_exports(spark, f"{scratch}/in", ["M/d/yyyy H:mm", "yyyy-MM-dd"])
+
+
+def test_only_records_across_blocks_are_written(spark, scratch, monkeypatch):
+    """Whole records stay in the task that reads them, so large files are neither copied nor shuffled."""
+    os.makedirs(f"{scratch}/files")
+    with open(f"{scratch}/files/long.csv", "w") as out:
+        out.write("id,note\n" + "".join(f'{k},"made-up, text"\n' for k in range(3000)))
+    written, materialize = [], records.materialize
+    monkeypatch.setattr(records, "materialize", lambda frame, purpose: written.append(materialize(frame, purpose)) or written[-1])
+    assert read_records(spark, f"{scratch}/files").rows.count() == 3000
+    assert max(table.count() for table in written) < 20
