@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.features import day_steps, mean_gap
 from ledgerlens.session import materialize
 
+#: Lines of a timeline that are sorted in one task, on average.
+RANGE_LINES = 250_000
+
 
 def customer_timeline(clean: DataFrame) -> DataFrame:
     """Dated clean lines ordered by customer, then sale time.
 
     Range partitioning on (customer, time) gives a total order across
     partitions, and a hot customer's lines are cut by time into several
-    ranges instead of landing in one task.
+    ranges instead of landing in one task.  There are more ranges for more
+    lines, so the memory of a task does not grow with the table.  Invoices part
+    the lines of a busy minute.
     """
     dated = clean.where(F.col("ts").isNotNull()).select("customer_id", "ts", "invoice_no", "line_total")
-    return dated.orderBy("customer_id", "ts")
+    order = "customer_id", "ts", "invoice_no"
+    return dated.repartitionByRange(max(1, -(-clean.count() // RANGE_LINES)), *order).sortWithinPartitions(*order)
 
 
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = 1024) -> DataFrame:
