@@ -169,3 +169,9 @@ def test_actual_vs_predicted_range(spark, sf01):
     lo = min(r.actual for r in rows)
     assert all(r.label_min == lo for r in rows)
     assert all(r.residual == pytest.approx(r.actual - r.predicted) for r in rows)
+
+
+def test_heuristic_rows_are_worked_out_once(spark, sf001):
+    """Fits, metrics and counts read the rows again, but not the invoice lines."""
+    for rows in jobs.heuristic_split(spark, sf001):
+        assert rows.inputFiles() and all("heuristic_rows" in path for path in rows.inputFiles())
