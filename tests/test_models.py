@@ -175,3 +175,10 @@ def test_heuristic_rows_are_worked_out_once(spark, sf001):
     """Fits, metrics and counts read the rows again, but not the invoice lines."""
     for rows in jobs.heuristic_split(spark, sf001):
         assert rows.inputFiles() and all("heuristic_rows" in path for path in rows.inputFiles())
+
+
+def test_models_are_judged_once(spark, sf001):
+    """Choosing the best model and returning the metrics apply each model to the test rows once."""
+    found = jobs.select_best_model(spark, sf001, trees=2, max_depth=3)
+    assert found.inputFiles() and all("model_metrics" in path for path in found.inputFiles())
+    assert found.where("selected").count() == 1
