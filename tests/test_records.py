@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.time import parse_invoice_ts
+from ledgerlens.functions.time import _may_fit, parse_invoice_ts
 from ledgerlens.plans import features as jobs
 from ledgerlens.sources import records
 from ledgerlens.sources.records import cell, read_records
@@ -98,3 +98,14 @@ def test_only_records_across_blocks_are_written(spark, scratch, monkeypatch):
     monkeypatch.setattr(records, "materialize", lambda frame, purpose: written.append(materialize(frame, purpose)) or written[-1])
     assert read_records(spark, f"{scratch}/files").rows.count() == 3000
     assert max(table.count() for table in written) < 20
+
+
+def test_dates_are_only_parsed_by_patterns_with_their_separators(spark):
+    """Failed attempts to parse cost far more than a look at the separators."""
+    texts = {"6/1/2011 9:05": "M/d/yyyy H:mm", "2011-06-01 09:05:00": "yyyy-MM-dd HH:mm:ss", "01.06.2011 09:05": "dd.MM.yyyy HH:mm"}
+    dates = spark.createDataFrame([(text,) for text in texts], "text string")
+    for pattern in texts.values():
+        found = dates.where(_may_fit(F.col("text"), pattern)).collect()
+        assert [texts[row.text] for row in found] == [pattern]
+    # Quoted letters and optional parts are left to the parser.
+    assert dates.where(_may_fit(F.col("text"), "yyyy-MM-dd['T'HH:mm]")).count() == 3
