@@ -1,5 +1,8 @@
 """Pruned, grouped and tuned forests against trees worked out by hand and separate fits."""
 
+from itertools import count
+from threading import Barrier
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -87,6 +90,16 @@ def test_scores_do_not_depend_on_partitions_and_equal_separate_fits(spark, rows)
     assert found[0][4, 3, 1, 9] == pytest.approx(sum(scores) / 2)
 
 
+def test_forests_of_a_grid_search_are_fitted_at_a_time(spark, rows, monkeypatch):
+    """The first two fits wait for each other, so neither ends if they come one by one."""
+    grid = {"folds": 2, "trees": (2,), "depths": (4,), "min_leaves": (1, 2), "min_splits": (2,)}
+    _, alone = forests.tune_forest(rows, ["a", "b"], "y", parallelism=1, **grid)
+    both, calls, fit = Barrier(2, timeout=60), count(), forests.fit_forest
+    monkeypatch.setattr(forests, "fit_forest", lambda *args, **settings: (next(calls) < 2 and both.wait(), fit(*args, **settings))[1])
+    _, found = forests.tune_forest(rows, ["a", "b"], "y", **grid)
+    assert found.count() == 2 and sorted(found.collect()) == sorted(alone.collect())
+
+
 def test_large_nodes_are_split_over_all_blocks(spark, rows, scratch, monkeypatch):
     """Trees are the same whether one task grows them whole or only what lies below their large nodes."""
     whole = forests.fit_forest(rows, ["a", "b"], "y", trees=3)
